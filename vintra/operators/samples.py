@@ -80,3 +80,22 @@ def feature_moments(wine: DataFrame, columns=(*MEASUREMENTS, LABEL)) -> DataFram
                         F.col(f"hi{i}").alias("max_value"))
                for i, c in enumerate(columns)]
     return wide.select(F.inline(F.array(*structs)))
+
+
+def approx_feature_quantiles(wine: DataFrame, features=MEASUREMENTS,
+                             probabilities=(0.01, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99),
+                             accuracy: int = 10_000) -> DataFrame:
+    """Approximate quantiles of each measurement, one row per (feature, p).
+
+    ``percentile_approx`` keeps a bounded sketch per column and partition, so
+    all columns are profiled in one pass whatever the table size; each value
+    is a real measurement whose rank is within n/accuracy of the exact one.
+    """
+    qs = distinct_samples(wine).agg(*[
+        F.percentile_approx(c, list(probabilities), accuracy).alias(f"q{i}")
+        for i, c in enumerate(features)])
+    ps = F.array(*[F.lit(float(p)) for p in probabilities])
+    structs = [F.struct(F.lit(c).alias("feature"), F.col(f"q{i}").alias("values"))
+               for i, c in enumerate(features)]
+    return (qs.select(F.inline(F.array(*structs)))
+            .select("feature", F.inline(F.arrays_zip(ps.alias("p"), F.col("values").alias("value")))))

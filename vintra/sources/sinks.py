@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 
-def read_if_exists(df: DataFrame, path: str) -> DataFrame | None:
+def read_if_exists(source: DataFrame | SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing has been written there yet."""
+    spark = source if isinstance(source, SparkSession) else source.sparkSession
     try:
-        return df.sparkSession.read.parquet(path)
+        return spark.read.parquet(path)
     except AnalysisException:
         return None
 
