@@ -143,6 +143,10 @@ def elastic_net_quality_job(spark, folder):
     return linear_jobs.elastic_net_quality_job(spark, wine)
 
 
+def hashed_elastic_net_job(spark, folder):
+    return linear_jobs.hashed_elastic_net_job(spark, _t(spark, folder).wine_samples)
+
+
 def linear_model_study_job(spark, folder):
     return linear_jobs.linear_model_study_job(spark, _t(spark, folder).wine_samples)
 

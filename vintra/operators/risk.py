@@ -27,9 +27,14 @@ from vintra.operators.drives import current_scores, drive_table
 RISK_DIVISOR = 2e10
 
 
-def unique_files(files: DataFrame) -> DataFrame:
-    """One row per file_id (repeated registrations are identical copies)."""
-    return files.dropDuplicates(["file_id"])
+def unique_files(files: DataFrame, columns=None) -> DataFrame:
+    """One row per file_id, keeping ``columns`` (default: all).
+
+    Repeated registrations are identical copies, so ``distinct`` over the
+    kept columns is one row per file; it plans as a hash aggregate on the
+    projected columns only.
+    """
+    return (files.select(*columns) if columns else files).distinct()
 
 
 def eligible_files(files: DataFrame, drives: DataFrame, scores: DataFrame,
@@ -38,9 +43,8 @@ def eligible_files(files: DataFrame, drives: DataFrame, scores: DataFrame,
     per_drive = (drive_table(drives, scores, models)
                  .where(F.col("known") & F.col("score").isNotNull())
                  .select("drive_id", "model", "outcome", "calibrated"))
-    return (unique_files(files)
+    return (unique_files(files, ["file_id", "batch_id", "workload", "drive_id", "size_blocks"])
             .where(F.col("size_blocks").isNotNull() & F.col("drive_id").isNotNull())
-            .select("file_id", "batch_id", "workload", "drive_id", "size_blocks")
             .join(per_drive, "drive_id")
             .withColumn("risk", F.col("calibrated") * F.col("size_blocks") / F.lit(divisor)))
 
@@ -65,7 +69,7 @@ def orphan_files(files: DataFrame, drives: DataFrame, scores: DataFrame,
               .when(F.col("_in_fleet").isNull(), "unknown_drive")
               .when(~F.col("_scored"), "no_score")
               .when(~F.col("_known"), "unknown_model"))
-    return (unique_files(files).select("file_id", "batch_id", "drive_id", "size_blocks")
+    return (unique_files(files, ["file_id", "batch_id", "drive_id", "size_blocks"])
             .join(per_drive, "drive_id", "left")
             .select("file_id", "batch_id", "drive_id", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
@@ -74,7 +78,7 @@ def orphan_files(files: DataFrame, drives: DataFrame, scores: DataFrame,
 def attach_scores(files: DataFrame, scores: DataFrame) -> DataFrame:
     """Each file with its drive's current score, its date and the drive's outcome."""
     scored = current_scores(scores).where(F.col("score").isNotNull())
-    return (unique_files(files).select("file_id", "batch_id", "drive_id")
+    return (unique_files(files, ["file_id", "batch_id", "drive_id"])
             .join(scored.select("drive_id", "score", "score_date", "outcome"), "drive_id", "left")
             .select("file_id", "batch_id", "drive_id", "score", "score_date", "outcome",
                     F.col("score").isNotNull().alias("matched")))
@@ -84,7 +88,8 @@ def batch_totals(files: DataFrame, scores: DataFrame) -> DataFrame:
     """Size, file count and failed-file count of each batch, late registrations included."""
     failed = current_scores(scores).where(F.col("outcome") == 1).select(
         "drive_id", F.lit(1).alias("_failed"))
-    return (unique_files(files).join(failed, "drive_id", "left")
+    columns = ["file_id", "batch_id", "workload", "drive_id", "size_blocks", "block_bytes"]
+    return (unique_files(files, columns).join(failed, "drive_id", "left")
             .groupBy("batch_id")
             .agg(F.min("workload").alias("workload"),
                  F.count(F.lit(1)).alias("n_files"),

@@ -36,6 +36,16 @@ DEFAULT_CHUNKS = 64
 _SUMS = ("_log_keep", "_odds", "_certain", "size_blocks", "_failed")
 
 
+def hot_groups(rows: DataFrame, group: str, chunk_rows: int) -> list:
+    """Groups with more than ``chunk_rows`` rows.
+
+    Their number is at most total rows / chunk_rows, which bounds what this
+    brings to the Spark driver.
+    """
+    sizes = rows.groupBy(group).agg(F.count(F.lit(1)).alias("_rows"))
+    return [r[group] for r in sizes.where(F.col("_rows") > chunk_rows).select(group).collect()]
+
+
 def risk_walk(eligible: DataFrame, group: str = "batch_id", chunk_rows: int = DEFAULT_CHUNK_ROWS,
               n_chunks: int = DEFAULT_CHUNKS) -> DataFrame:
     """Each eligible file with its walk position and running sums within its batch.
@@ -44,19 +54,51 @@ def risk_walk(eligible: DataFrame, group: str = "batch_id", chunk_rows: int = DE
     batch's file count and total size), rank = n - pos + 1 (1 = riskiest), the
     running exactly-one probability ``e_walk`` of the first pos files, and the
     running size ``walk_blocks`` and failed-file count ``walk_failed``.
+
+    When no batch has more than ``chunk_rows`` files this is one window pass
+    (one shuffle on the batch key).  Otherwise the hot batches are cut into
+    ``n_chunks`` risk ranges and walked chunk by chunk, see the module notes.
     """
     terms = error_terms()
     rows = eligible.select("*", *[v.alias(k) for k, v in terms.items()],
                            F.when(F.col("outcome") == 1, 1).otherwise(0).cast("long")
                            .alias("_failed"))
+    hot = hot_groups(rows, group, chunk_rows)
+    if not hot:
+        return _walk_whole(rows, group, terms)
+    return _walk_chunked(rows, group, hot, n_chunks, terms)
+
+
+def _finish(walked: DataFrame, total: dict, terms) -> DataFrame:
+    return (walked
+            .withColumn("rank", F.col("n") - F.col("pos") + 1)
+            .withColumn("e_walk", exactly_one(total["_log_keep"], total["_odds"],
+                                              total["_certain"]))
+            .withColumn("walk_blocks", total["size_blocks"])
+            .withColumn("walk_failed", total["_failed"]))
+
+
+def _walk_whole(rows: DataFrame, group: str, terms) -> DataFrame:
+    order = Window.partitionBy(group).orderBy(F.asc("risk"), F.desc("file_id"))
+    walk = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    walked = rows.select("*", F.row_number().over(order).alias("pos"),
+                         F.count(F.lit(1)).over(whole).alias("n"),
+                         F.sum("size_blocks").over(whole).alias("T"),
+                         *[F.sum(c).over(walk).alias(f"_r{c}") for c in _SUMS])
+    total = {c: F.col(f"_r{c}") for c in _SUMS}
+    return (_finish(walked, total, terms)
+            .drop(*terms, "_failed", *[f"_r{c}" for c in _SUMS]))
+
+
+def _walk_chunked(rows: DataFrame, group: str, hot: list, n_chunks: int, terms) -> DataFrame:
     cuts = [i / n_chunks for i in range(1, n_chunks)]
-    sizes = (rows.groupBy(group)
-             .agg(F.count(F.lit(1)).alias("_rows"),
-                  F.percentile_approx("risk", cuts, 1000).alias("_bounds"))
-             .where(F.col("_rows") > chunk_rows)
-             .select(group, "_bounds"))
+    hot_keys = rows.sparkSession.createDataFrame([(k,) for k in hot], [group])
+    bounds = (rows.join(F.broadcast(hot_keys), group, "left_semi")
+              .groupBy(group).agg(F.percentile_approx("risk", cuts, 1000).alias("_bounds")))
     chunk = F.coalesce(F.size(F.filter("_bounds", lambda b: b < F.col("risk"))), F.lit(0))
-    tagged = rows.join(sizes, group, "left").withColumn("_chunk", chunk).drop("_bounds")
+    tagged = rows.join(F.broadcast(bounds), group, "left").withColumn("_chunk", chunk) \
+        .drop("_bounds")
 
     stats = tagged.groupBy(group, "_chunk").agg(
         F.count(F.lit(1)).alias("_c_n"), *[F.sum(c).alias(f"_c{c}") for c in _SUMS])
@@ -74,15 +116,10 @@ def risk_walk(eligible: DataFrame, group: str = "batch_id", chunk_rows: int = DE
     walk = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     walked = tagged.select("*", F.row_number().over(order).alias("_r_n"),
                            *[F.sum(c).over(walk).alias(f"_r{c}") for c in _SUMS])
-    joined = walked.join(offsets, [group, "_chunk"])
+    joined = (walked.join(offsets, [group, "_chunk"])
+              .withColumn("pos", F.col("_o_n") + F.col("_r_n")))
     total = {c: F.col(f"_o{c}") + F.col(f"_r{c}") for c in _SUMS}
-    return (joined
-            .withColumn("pos", F.col("_o_n") + F.col("_r_n"))
-            .withColumn("rank", F.col("n") - F.col("pos") + 1)
-            .withColumn("e_walk", exactly_one(total["_log_keep"], total["_odds"],
-                                              total["_certain"]))
-            .withColumn("walk_blocks", total["size_blocks"])
-            .withColumn("walk_failed", total["_failed"])
+    return (_finish(joined, total, terms)
             .drop("_chunk", "_r_n", "_o_n", *terms, "_failed",
                   *[f"_r{c}" for c in _SUMS], *[f"_o{c}" for c in _SUMS]))
 

@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pyspark.ml import Pipeline
+from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.regression import LinearRegression
+
 from vintra.functions.columns import round_half_away
+from vintra.operators.features import HASH_WIDTH
 from vintra.operators.linear import Penalty, fit_from_moments, fit_linear, moments, merged
 from vintra.operators.linear import score_from_moments
 from vintra.operators.metrics import weighted_f1
@@ -110,3 +116,31 @@ def linear_model_study_job(spark: SparkSession, wine: DataFrame, k: int = 5,
                            T.StructField("test_mse", T.DoubleType()),
                            T.StructField("best", T.BooleanType())])
     return spark.createDataFrame(rows, schema)
+
+
+def hashed_elastic_net_job(spark: SparkSession, wine: DataFrame, width: int = HASH_WIDTH,
+                           max_iter: int = 1250) -> DataFrame:
+    """The same question answered with MLlib end to end on hashed features.
+
+    A ``Pipeline`` of ``FeatureHasher`` (2^18 slots by default) and MLlib's
+    ``LinearRegression`` (penalty 0.03, L1 share 0.8, up to 1250 iterations)
+    is fitted on the training split, as a team already running that pipeline
+    would; with this many slots MLlib optimizes iteratively (OWL-QN) over the
+    cluster rather than from one moments pass.  Reports held-out R^2 (MLlib's
+    evaluator) and the weighted F1 of rounded predictions.
+    """
+    split = random_split(graded_samples(wine)).cache()
+    train = split.where(F.col("split") == "train")
+    test = split.where(F.col("split") == "test")
+    pipeline = Pipeline(stages=[
+        FeatureHasher(inputCols=list(MEASUREMENTS), outputCol="features", numFeatures=width),
+        LinearRegression(labelCol=LABEL, maxIter=max_iter, regParam=ELASTIC_NET.alpha,
+                         elasticNetParam=ELASTIC_NET.l1_ratio)])
+    scored = pipeline.fit(train).transform(test).select(LABEL, "prediction").cache()
+    r2 = RegressionEvaluator(labelCol=LABEL, metricName="r2").evaluate(scored)
+    f1 = weighted_f1(scored).first()["weighted_f1"]
+    n_train, n_test = train.count(), scored.count()
+    scored.unpersist()
+    split.unpersist()
+    return spark.createDataFrame([(n_train, n_test, float(r2), f1)],
+                                 "n_train bigint, n_test bigint, r2 double, weighted_f1 double")
