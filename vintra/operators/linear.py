@@ -2,13 +2,14 @@
 
 Every linear model here is quadratic in the data, so it is fully described by
 the row count, the means and the population covariance matrix of the
-features and the label.  :func:`moments` gets those in **one** aggregation
-(Spark's numerically stable ``avg`` / ``covar_pop`` with partial aggregation,
-optionally grouped, e.g. by fold), and only that (p+1)x(p+1) summary reaches
-the Spark driver.  Grouped moments merge exactly (Chan et al.'s pairwise
-update), so k-fold cross-validation of any number of models needs a single
-pass over the data: the training moments of fold f are the merge of all other
-folds, and the fold's squared error follows from its own moments.
+features and the label.  :func:`moments` gets those from a cheap means pass
+and one aggregation of centred sums of products (partial aggregation inside
+whole-stage code generation, optionally grouped, e.g. by fold); only that
+(p+1)x(p+1) summary reaches the Spark driver.  Grouped moments merge exactly
+(Chan et al.'s pairwise update), so k-fold cross-validation of any number of
+models reads the data once more, not once per fit: the training moments of
+fold f are the merge of all other folds, and the fold's squared error follows
+from its own moments.
 
 This is the same sufficient-statistics approach MLlib's ``LinearRegression``
 takes with ``solver="normal"``; solving the tiny penalized system ourselves
@@ -67,25 +68,37 @@ class Moments:
 
 def moments(df: DataFrame, features=MEASUREMENTS, label: str = LABEL,
             by: str | None = None) -> dict:
-    """Moments of ``features + [label]``, per value of ``by`` (or under key None)."""
+    """Moments of ``features + [label]``, per value of ``by`` (or under key None).
+
+    Two aggregations, both inside whole-stage code generation: the overall
+    means, then count, sums and sums of products of the values centred on
+    those means (per group).  Centring keeps the products small, so the
+    co-moments do not suffer the cancellation of raw sums of squares (a
+    measurement like density has a mean about 300 standard deviations away
+    from zero).
+    """
     cols = [*features, label]
     p = len(cols)
+    values = [F.col(c).cast("double") for c in cols]
+    centre = df.agg(*[F.avg(v) for v in values]).first()
+    c = np.array([0.0 if x is None else float(x) for x in centre])
+    d = [v - F.lit(float(ci)) for v, ci in zip(values, c)]
     aggs = [F.count(F.lit(1)).alias("_n")]
-    aggs += [F.avg(F.col(c).cast("double")).alias(f"_m{i}") for i, c in enumerate(cols)]
-    aggs += [F.covar_pop(F.col(cols[i]).cast("double"), F.col(cols[j]).cast("double"))
-             .alias(f"_c{i}_{j}") for i in range(p) for j in range(i, p)]
+    aggs += [F.sum(d[i]).alias(f"_s{i}") for i in range(p)]
+    aggs += [F.sum(d[i] * d[j]).alias(f"_p{i}_{j}") for i in range(p) for j in range(i, p)]
     rows = (df.groupBy(by).agg(*aggs) if by else df.agg(*aggs)).collect()
     out = {}
     for row in rows:
         n = float(row["_n"])
         if n == 0:
             continue
-        mean = np.array([row[f"_m{i}"] for i in range(p)], dtype=float)
-        cov = np.zeros((p, p))
+        s = np.array([row[f"_s{i}"] for i in range(p)], dtype=float)
+        prod = np.zeros((p, p))
         for i in range(p):
             for j in range(i, p):
-                cov[i, j] = cov[j, i] = row[f"_c{i}_{j}"]
-        out[row[by] if by else None] = Moments(n, mean, cov * n)
+                prod[i, j] = prod[j, i] = row[f"_p{i}_{j}"]
+        shift = s / n
+        out[row[by] if by else None] = Moments(n, c + shift, prod - np.outer(s, shift))
     return out
 
 
