@@ -73,7 +73,8 @@ def assign_folds(spark, folder):
 
 
 def validate_wine_samples(spark, folder):
-    return samples.incomplete_samples(_t(spark, folder).wine_samples)
+    return samples.quarantine_incomplete(_t(spark, folder).wine_samples,
+                                         f"{run_dir(spark, 'incomplete-samples')}/quarantine")
 
 
 def grade_counts(spark, folder):
@@ -135,7 +136,8 @@ def cv_summary(spark, folder):
 
 
 def lasso_grid_search(spark, folder):
-    return tuning.lasso_grid_search(spark, _t(spark, folder).wine_samples)
+    return tuning.lasso_grid_search(spark, _t(spark, folder).wine_samples,
+                                    coefficients_path=f"{run_dir(spark, 'lasso')}/coefficients")
 
 
 def elastic_net_quality_job(spark, folder):
@@ -143,6 +145,13 @@ def elastic_net_quality_job(spark, folder):
     return linear_jobs.elastic_net_quality_job(spark, wine)
 
 
+def prediction_preview(spark, folder):
+    split = splits.random_split(samples.graded_samples(_t(spark, folder).wine_samples))
+    fit = linear_jobs.fit_linear(split.where("split = 'train'"), linear_jobs.ELASTIC_NET)
+    test = split.where("split = 'test'")
+    return metrics.preview(test.withColumn("prediction", fit.prediction()))
+
+
 def hashed_elastic_net_job(spark, folder):
     return linear_jobs.hashed_elastic_net_job(spark, _t(spark, folder).wine_samples)
 

@@ -95,3 +95,13 @@ def weighted_f1(df: DataFrame, label: str = "quality", prediction: str = "predic
                   / (F.col("support") + F.col("predicted")))
     return classes.agg(F.sum("support").alias("n"),
                        F.try_divide(F.sum(term), F.sum("support")).alias("weighted_f1"))
+
+
+def preview(df: DataFrame, n: int = 10, key: str = "sample_id", label: str = "quality",
+            prediction: str = "prediction") -> DataFrame:
+    """The first ``n`` (key, prediction, label) rows in key order, for a quick look.
+
+    The order makes the preview stable; Spark plans it as a top-n sort, so
+    each partition keeps only its own first n rows.
+    """
+    return df.select(key, prediction, label).orderBy(key).limit(n)

@@ -50,6 +50,12 @@ def incomplete_samples(wine: DataFrame, features=MEASUREMENTS, label: str = LABE
                     F.col(label).isNotNull().alias("graded")))
 
 
+def quarantine_incomplete(wine: DataFrame, path: str) -> DataFrame:
+    """Write the incomplete-sample list to ``path`` (replacing it) and return it."""
+    incomplete_samples(wine).write.mode("overwrite").parquet(path)
+    return wine.sparkSession.read.parquet(path)
+
+
 def grade_counts(wine: DataFrame, label: str = LABEL) -> DataFrame:
     """Valid samples per grade, ungraded ones as their own row, with each grade's share."""
     counts = valid_samples(wine).groupBy(label).agg(F.count(F.lit(1)).alias("n"))

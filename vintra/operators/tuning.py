@@ -1,9 +1,10 @@
-"""Cross-validation and grid search of linear models from one pass of fold moments.
+"""Cross-validation and grid search of linear models from per-fold moments.
 
-The data is read once: :func:`vintra.operators.linear.moments` grouped by
-fold.  Each (model, fold) fit then merges the other folds' moments and is
-scored on the held-out fold's moments, so a 7-value lasso grid over 5 folds
-costs one aggregation instead of 35 passes.
+The rows are summarized once by :func:`vintra.operators.linear.moments`
+grouped by fold.  Each (model, fold) fit then merges the other folds'
+moments and is scored on the held-out fold's moments, so a 7-value lasso
+grid over 5 folds costs one grouped aggregation instead of 35 fits over the
+data.
 """
 
 from __future__ import annotations
@@ -105,17 +106,18 @@ def lasso_grid(per_fold: dict, alphas=LASSO_ALPHAS) -> tuple[list[GridResult], f
 
 
 def lasso_grid_search(spark: SparkSession, wine: DataFrame, k: int = 5, alphas=LASSO_ALPHAS,
-                      refit: dict | None = None) -> DataFrame:
+                      coefficients_path: str | None = None) -> DataFrame:
     """Tune lasso alpha by k-fold R^2; the winner is refitted on all graded samples.
 
-    When ``refit`` is a dict, the refitted :class:`LinearFit` is stored in it
-    under ``"fit"`` so a caller can keep or save its coefficients.
+    The refit needs no further pass: all graded samples are the merge of the
+    folds.  With ``coefficients_path`` its (term, estimate) table is written
+    there.
     """
     per_fold = fold_moments(graded_folds(wine, k))
     results, best = lasso_grid(per_fold, alphas)
     fit: LinearFit = fit_from_moments(merged(per_fold.values()), Penalty.lasso(best))
-    if refit is not None:
-        refit["fit"] = fit
+    if coefficients_path:
+        fit.table(spark).write.mode("overwrite").parquet(coefficients_path)
     rows = [(r.alpha, r.mean_r2, r.std_r2, r.alpha == best) for r in results]
     schema = T.StructType([T.StructField("alpha", T.DoubleType()),
                            T.StructField("mean_r2", T.DoubleType()),
