@@ -97,20 +97,23 @@ def random_rows(seed, batches=6, max_files=30):
 
 
 @pytest.mark.parametrize("seed", range(4))
-def test_matches_exhaustive_search(spark, seed):
+@pytest.mark.parametrize("chunk_rows", [selection.DEFAULT_CHUNK_ROWS, 7])
+def test_matches_exhaustive_search(spark, seed, chunk_rows):
     rows = random_rows(seed)
     for factor in (1e-12, 1.0, 2.0, 1e6):
         want = {b: ids for b, ids in brute_force(rows, factor).items() if ids}
-        assert selected(spark, rows, factor) == want
+        assert selected(spark, rows, factor, chunk_rows=chunk_rows) == want
 
 
 def test_chunked_walk_equals_single_task_walk(spark):
     rows = random_rows(11, batches=3, max_files=60)
     df = spark.createDataFrame(rows, SCHEMA)
     cols = ["file_id", "pos", "rank", "n", "T", "e_walk", "walk_blocks", "walk_failed"]
-    whole = selection.risk_walk(df).select(*cols).orderBy("file_id").collect()
-    split = selection.risk_walk(df, chunk_rows=5, n_chunks=6).select(*cols).orderBy(
-        "file_id").collect()
+    whole_walk = selection.risk_walk(df)
+    split_walk = selection.risk_walk(df, chunk_rows=5, n_chunks=6)
+    assert not whole_walk.chunked and split_walk.chunked
+    whole = whole_walk.rows.select(*cols).orderBy("file_id").collect()
+    split = split_walk.rows.select(*cols).orderBy("file_id").collect()
     for a, b in zip(whole, split):
         assert a[:5] == b[:5] and a[6:] == b[6:]
         assert math.isclose(a["e_walk"], b["e_walk"], rel_tol=1e-12, abs_tol=1e-300)

@@ -8,7 +8,7 @@ measurements are present and *graded* when it also has a quality grade.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vintra.functions.columns import all_not_null
@@ -57,9 +57,13 @@ def quarantine_incomplete(wine: DataFrame, path: str) -> DataFrame:
 
 
 def grade_counts(wine: DataFrame, label: str = LABEL) -> DataFrame:
-    """Valid samples per grade, ungraded ones as their own row, with each grade's share."""
+    """Valid samples per grade, ungraded ones as their own row, with each grade's share.
+
+    The share's denominator is a window over the per-grade count table (one
+    row per grade), so the samples are read once.
+    """
     counts = valid_samples(wine).groupBy(label).agg(F.count(F.lit(1)).alias("n"))
-    graded_total = counts.where(F.col(label).isNotNull()).select(F.sum("n")).scalar()
+    graded_total = F.sum(F.when(F.col(label).isNotNull(), F.col("n"))).over(Window.partitionBy())
     return counts.select(
         F.col(label), "n",
         F.when(F.col(label).isNotNull(), F.try_divide(F.col("n"), graded_total))

@@ -23,6 +23,8 @@ totals of the preceding chunks, which come from a small per-chunk table.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,8 +48,23 @@ def hot_groups(rows: DataFrame, group: str, chunk_rows: int) -> list:
     return [r[group] for r in sizes.where(F.col("_rows") > chunk_rows).select(group).collect()]
 
 
+@dataclass(frozen=True)
+class RiskWalk:
+    """Walked files of every batch, and whether hot batches were cut into chunks.
+
+    On the single-window path each batch sits in one partition after the walk,
+    so per-batch values (the kept prefix of a factor) are windows over that
+    same partitioning: no further shuffle, and the walk is computed once.
+    On the chunked path they come from a per-batch aggregate joined back.
+    """
+
+    rows: DataFrame
+    chunked: bool
+    group: str = "batch_id"
+
+
 def risk_walk(eligible: DataFrame, group: str = "batch_id", chunk_rows: int = DEFAULT_CHUNK_ROWS,
-              n_chunks: int = DEFAULT_CHUNKS) -> DataFrame:
+              n_chunks: int = DEFAULT_CHUNKS) -> RiskWalk:
     """Each eligible file with its walk position and running sums within its batch.
 
     Adds: pos (1-based, risk ascending then file_id descending), n and T (the
@@ -65,8 +82,8 @@ def risk_walk(eligible: DataFrame, group: str = "batch_id", chunk_rows: int = DE
                            .alias("_failed"))
     hot = hot_groups(rows, group, chunk_rows)
     if not hot:
-        return _walk_whole(rows, group, terms)
-    return _walk_chunked(rows, group, hot, n_chunks, terms)
+        return RiskWalk(_walk_whole(rows, group, terms), False, group)
+    return RiskWalk(_walk_chunked(rows, group, hot, n_chunks, terms), True, group)
 
 
 def _finish(walked: DataFrame, total: dict, terms) -> DataFrame:
@@ -137,35 +154,44 @@ def passes(factor: float, bits_per_unit: int = 8):
     return (F.col("T") == 0) | (residual_rate(bits_per_unit) <= F.lit(bound))
 
 
-def rank_by_risk(walked: DataFrame) -> DataFrame:
-    return walked.select("batch_id", "file_id", "risk", "rank")
+def rank_by_risk(walk: RiskWalk) -> DataFrame:
+    return walk.rows.select("batch_id", "file_id", "risk", "rank")
+
 
+def residual_risk(walk: RiskWalk) -> DataFrame:
+    """Residual per-bit error after verifying the top k files, for every k = 0..n.
+
+    Each walked file gives k = n - pos; the first file of the walk also gives
+    the extra row k = n (everything verified), in the same pass.
+    """
+    group = walk.group
+    own = F.struct((F.col("n") - F.col("pos")).alias("k"), residual_rate().alias("residual"))
+    everything = F.struct(F.col("n").alias("k"),
+                          F.when(F.col("T") != 0, F.lit(0.0)).alias("residual"))
+    rows = F.when(F.col("pos") == 1, F.array(own, everything)).otherwise(F.array(own))
+    return walk.rows.select(group, F.inline(rows))
 
-def residual_risk(walked: DataFrame, group: str = "batch_id") -> DataFrame:
-    """Residual per-bit error after verifying the top k files, for every k = 0..n."""
-    after_k = walked.select(group, (F.col("n") - F.col("pos")).alias("k"),
-                            residual_rate().alias("residual"))
-    all_verified = (walked.where(F.col("pos") == 1)
-                    .select(group, F.col("n").alias("k"),
-                            F.when(F.col("T") != 0, F.lit(0.0)).alias("residual")))
-    return after_k.unionByName(all_verified)
 
+def _keep_at(factor) -> "F.Column":
+    return F.when(passes(factor), F.col("pos"))
 
-def keep_counts(walked: DataFrame, factors, group: str = "batch_id") -> DataFrame:
+
+def keep_counts(walk: RiskWalk, factors) -> DataFrame:
     """Per batch and factor: how many low-risk files may stay unverified, and their totals.
 
     One aggregation for all factors: ``keep`` is the largest passing walk
     position (0 if none), ``kept_blocks`` / ``kept_failed`` the running size
     and failed count at that position.
     """
+    group = walk.group
     aggs = [F.first("n").alias("n"), F.first("T").alias("T"),
             F.sum("_failed_row").alias("failures"), F.min("workload").alias("workload")]
     for i, f in enumerate(factors):
-        at = F.when(passes(f), F.col("pos"))
+        at = _keep_at(f)
         aggs += [F.coalesce(F.max(at), F.lit(0)).alias(f"_keep{i}"),
                  F.coalesce(F.max_by("walk_blocks", at), F.lit(0)).alias(f"_kb{i}"),
                  F.coalesce(F.max_by("walk_failed", at), F.lit(0)).alias(f"_kf{i}")]
-    per_batch = (walked.withColumn("_failed_row", F.when(F.col("outcome") == 1, 1).otherwise(0))
+    per_batch = (walk.rows.withColumn("_failed_row", F.when(F.col("outcome") == 1, 1).otherwise(0))
                  .groupBy(group).agg(*aggs))
     rows = F.array(*[F.struct(F.lit(int(f) if float(f).is_integer() else f).alias("factor"),
                               F.col(f"_keep{i}").alias("keep"),
@@ -175,14 +201,14 @@ def keep_counts(walked: DataFrame, factors, group: str = "batch_id") -> DataFram
     return per_batch.select(group, "workload", "n", "T", "failures", F.inline(rows))
 
 
-def batch_selection_summary(walked: DataFrame, factors=(2,), group: str = "batch_id") -> DataFrame:
+def batch_selection_summary(walk: RiskWalk, factors=(2,)) -> DataFrame:
     """Per batch and factor: files and blocks selected, captured failures, overhead, capture rate."""
-    kept = keep_counts(walked, factors, group)
+    kept = keep_counts(walk, factors)
     n_sel = F.col("n") - F.col("keep")
     sel_blocks = F.col("T") - F.col("kept_blocks")
     captured = F.col("failures") - F.col("kept_failed")
     return kept.select(
-        F.col("factor").cast("int").alias("factor"), "workload", group,
+        F.col("factor").cast("int").alias("factor"), "workload", walk.group,
         F.col("n").cast("long").alias("n_files"), F.col("T").cast("long").alias("total_blocks"),
         n_sel.cast("long").alias("n_selected"), sel_blocks.cast("long").alias("selected_blocks"),
         F.col("failures").cast("long").alias("failures"), captured.cast("long").alias("captured"),
@@ -191,23 +217,28 @@ def batch_selection_summary(walked: DataFrame, factors=(2,), group: str = "batch
         .alias("capture_rate"))
 
 
-def selected_files(walked: DataFrame, factor: float = 2, group: str = "batch_id") -> DataFrame:
-    """The files to verify: per batch, the top-risk files above the kept walk prefix."""
-    keep = keep_counts(walked, [factor], group).select(group, "keep")
-    return (walked.join(keep, group)
-            .where(F.col("pos") > F.col("keep"))
-            .select(group, "file_id", "rank", "risk", "size_blocks"))
-
-
-def selection_flags(walked: DataFrame, factor: float = 2, group: str = "batch_id") -> DataFrame:
+def selection_flags(walk: RiskWalk, factor: float = 2) -> DataFrame:
     """Every walked file with a boolean ``selected`` for ``factor``."""
-    keep = keep_counts(walked, [factor], group).select(group, "keep")
-    return walked.join(keep, group).withColumn("selected", F.col("pos") > F.col("keep"))
+    group = walk.group
+    if walk.chunked:
+        keep = keep_counts(walk, [factor]).select(group, "keep")
+        flagged = walk.rows.join(keep, group)
+    else:
+        batch = Window.partitionBy(group)
+        flagged = walk.rows.withColumn("keep", F.coalesce(F.max(_keep_at(factor)).over(batch),
+                                                          F.lit(0)))
+    return flagged.withColumn("selected", F.col("pos") > F.col("keep"))
+
+
+def selected_files(walk: RiskWalk, factor: float = 2) -> DataFrame:
+    """The files to verify: per batch, the top-risk files above the kept walk prefix."""
+    return (selection_flags(walk, factor).where("selected")
+            .select(walk.group, "file_id", "rank", "risk", "size_blocks"))
 
 
-def capture_rate_by_model(walked: DataFrame, factor: float = 2) -> DataFrame:
+def capture_rate_by_model(walk: RiskWalk, factor: float = 2) -> DataFrame:
     """Per drive model: eligible, selected and failed files, and the failures captured."""
-    flagged = selection_flags(walked, factor)
+    flagged = selection_flags(walk, factor)
     failed = F.col("outcome") == 1
     return (flagged.groupBy("model")
             .agg(F.count(F.lit(1)).alias("eligible_files"),

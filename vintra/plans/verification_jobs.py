@@ -38,12 +38,12 @@ def selective_verification_job(files: DataFrame, drives: DataFrame, scores: Data
     eligible = eligible_files(files, drives, scores, models)
     if output_dir:
         eligible = eligible.checkpoint()
-    walked = risk_walk(eligible)
-    results = batch_selection_summary(walked, [factor])
+    walk = risk_walk(eligible)
+    results = batch_selection_summary(walk, [factor])
     if output_dir:
         orphan_files(files, drives, scores, models).write.mode("overwrite").parquet(
             f"{output_dir}/quarantine")
-        (selected_files(walked, factor).repartition("batch_id")
+        (selected_files(walk, factor).repartition("batch_id")
          .sortWithinPartitions("batch_id", "rank")
          .write.mode("overwrite").parquet(f"{output_dir}/selected"))
         append_once(results, f"{output_dir}/results", keys=["factor", "batch_id"],

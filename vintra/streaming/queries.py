@@ -159,8 +159,8 @@ class BatchSelectionSink:
         seen = spark.read.parquet(f"{self.root}/seen").where(F.col("epoch") <= epoch).drop("epoch")
         touched = spark.read.parquet(f"{self.root}/seen/epoch={epoch}").select("batch_id").distinct()
         files = seen.join(touched, "batch_id", "left_semi")
-        walked = risk_walk(eligible_files(files, self.drives, self.scores, self.models))
-        summary = batch_selection_summary(walked, [self.factor])
+        walk = risk_walk(eligible_files(files, self.drives, self.scores, self.models))
+        summary = batch_selection_summary(walk, [self.factor])
         summary.write.mode("overwrite").parquet(f"{self.root}/lists/epoch={epoch}")
 
     def current(self, spark: SparkSession) -> DataFrame:
