@@ -56,9 +56,10 @@ def test_current_scores_stream_and_restart(spark, small_folder, scratch, arrivin
     table, ck = f"{scratch}/t", f"{scratch}/c"
     # first run sees only the first two increments, the restart sees the rest
     first = q.folder_stream(spark, f"{folder}/drive_scores-[01]", "drive_scores", 1)
-    run_stream(spark, q.current_scores_stream(first), table, ck)
+    q.run_available(q.write_changes(q.current_scores_stream(first), table, ck))
     whole = q.folder_stream(spark, f"{folder}/drive_scores-*", "drive_scores", 1)
-    got = q.current_scores_table(run_stream(spark, q.current_scores_stream(whole), table, ck))
+    q.run_available(q.write_changes(q.current_scores_stream(whole), table, ck))
+    got = q.current_scores_table(q.latest_rows(spark, table, "drive_id"))
     want = upsert_summary(read_table(spark, small_folder, "drive_scores")).drop("n_rows")
     assert mismatches(got.toPandas(), want.toPandas(), ["drive_id"]) == []
 

@@ -32,6 +32,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -79,14 +80,19 @@ def moments(df: DataFrame, features=MEASUREMENTS, label: str = LABEL,
     """
     cols = [*features, label]
     p = len(cols)
-    values = [F.col(c).cast("double") for c in cols]
-    centre = df.agg(*[F.avg(v) for v in values]).first()
-    c = np.array([0.0 if x is None else float(x) for x in centre])
-    d = [v - F.lit(float(ci)) for v, ci in zip(values, c)]
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    aggs += [F.sum(d[i]).alias(f"_s{i}") for i in range(p)]
-    aggs += [F.sum(d[i] * d[j]).alias(f"_p{i}_{j}") for i in range(p) for j in range(i, p)]
-    rows = (df.groupBy(by).agg(*aggs) if by else df.agg(*aggs)).collect()
+    values = [F.col(c).cast("double").alias(c) for c in cols]
+    # both passes read the same projected rows; keep them for the second one
+    data = df.select(*values, *([by] if by else [])).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        centre = data.agg(*[F.avg(c) for c in cols]).first()
+        c = np.array([0.0 if x is None else float(x) for x in centre])
+        d = [F.col(name) - F.lit(float(ci)) for name, ci in zip(cols, c)]
+        aggs = [F.count(F.lit(1)).alias("_n")]
+        aggs += [F.sum(d[i]).alias(f"_s{i}") for i in range(p)]
+        aggs += [F.sum(d[i] * d[j]).alias(f"_p{i}_{j}") for i in range(p) for j in range(i, p)]
+        rows = (data.groupBy(by).agg(*aggs) if by else data.agg(*aggs)).collect()
+    finally:
+        data.unpersist()
     out = {}
     for row in rows:
         n = float(row["_n"])

@@ -32,8 +32,8 @@ def stream_batch_totals(spark: SparkSession, folder: str, root: str) -> DataFram
 
 def stream_current_scores(spark: SparkSession, folder: str, root: str) -> DataFrame:
     current = q.current_scores_stream(q.table_stream(spark, folder, "drive_scores"))
-    q.run_available(q.write_state(current, f"{root}/table", f"{root}/checkpoint"))
-    return q.current_scores_table(spark.read.parquet(f"{root}/table"))
+    q.run_available(q.write_changes(current, f"{root}/table", f"{root}/checkpoint"))
+    return q.current_scores_table(q.latest_rows(spark, f"{root}/table", "drive_id"))
 
 
 def stream_quality_scoring(spark: SparkSession, folder: str, root: str) -> DataFrame:

@@ -3,10 +3,13 @@
 Every query keeps its progress in a checkpoint folder, so a restart resumes
 from the last committed micro-batch and applies no row twice:
 
-* running aggregates (grade counts, batch totals, current drive scores) are
-  stateful aggregations whose full result is written by ``foreachBatch`` on
-  each trigger (the output table always equals the state; replaying a batch
+* small running aggregates (grade counts, batch totals) are stateful
+  aggregations whose full result is written by ``foreachBatch`` on each
+  trigger (the output table always equals the state; replaying a batch
   rewrites the same rows);
+* the per-drive current score is upserted: update mode hands each trigger
+  only the drives it changed, stored per epoch, and the keyed table is each
+  drive's latest stored row;
 * per-row outputs (scored samples, quarantined files) go to the Parquet file
   sink, which is exactly-once with a checkpoint;
 * repeated rows are removed by ``dropDuplicates`` on the key.  No watermark
@@ -67,6 +70,28 @@ def write_state(result: DataFrame, table: str, checkpoint: str, mode: str = "com
             .foreachBatch(replace))
 
 
+def write_changes(result: DataFrame, root: str, checkpoint: str):
+    """Writer that upserts a keyed aggregate: each trigger stores only the changed keys.
+
+    In update mode a micro-batch holds the full new value of every key it
+    changed.  It is written to ``root/epoch=N`` (replaced if the epoch is
+    replayed), so the cost of a trigger follows the number of changed keys,
+    not the size of the table; :func:`latest_rows` reads the keyed table.
+    """
+    def store(batch: DataFrame, epoch: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{root}/epoch={epoch}")
+    return (result.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+            .foreachBatch(store))
+
+
+def latest_rows(spark: SparkSession, root: str, key: str) -> DataFrame:
+    """The keyed table written by :func:`write_changes`: each key's row from its latest epoch."""
+    changes = spark.read.parquet(root)
+    values = [c for c in changes.columns if c not in (key, "epoch")]
+    latest = F.max_by(F.struct(*values), F.col("epoch"))
+    return changes.groupBy(key).agg(latest.alias("_v")).select(key, "_v.*")
+
+
 def write_rows(rows: DataFrame, table: str, checkpoint: str):
     """Exactly-once append of new rows to the Parquet table at ``table``."""
     return (rows.writeStream.outputMode("append").format("parquet")
