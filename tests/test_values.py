@@ -88,7 +88,7 @@ def test_hash_features_rows(spark):
     assert got == want
 
 
-def test_murmur_reference_vectors():
+def test_murmur_published_vectors():
     # published MurmurHash3 x86_32 test vectors
     assert features.murmur3_32(b"", 0) == 0
     assert features.murmur3_32(b"", 1) == 0x514E28B7

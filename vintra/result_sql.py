@@ -1,4 +1,4 @@
-"""Reference SQL for jobs whose result plain SQL can state.
+"""SQL statements of the results of jobs that plain SQL can express.
 
 Each ``<job>.sql`` file sits beside the module that computes the job and
 reads the input tables as views of the same names.  The SQL is portable
@@ -20,4 +20,4 @@ def sql_for(name: str) -> str:
         candidate = resources.files(package).joinpath(f"{name}.sql")
         if candidate.is_file():
             return candidate.read_text(encoding="utf-8")
-    raise KeyError(f"no reference SQL named {name!r}")
+    raise KeyError(f"no result SQL named {name!r}")
