@@ -63,8 +63,10 @@ def test_registration_merge_is_idempotent(spark, small_folder, scratch):
     files = read_table(spark, small_folder, "files")
     first = registrations.load_file_registrations(spark, files, scratch)
     n = first.count()
-    assert registrations.merge_registrations(files, scratch) == 0
+    quarantined = spark.read.parquet(f"{scratch}/quarantine").count()
+    registrations.merge_registrations(files, scratch)
     assert spark.read.parquet(f"{scratch}/files").count() == n
+    assert spark.read.parquet(f"{scratch}/quarantine").count() == quarantined
     assert n == files.select("file_id").distinct().count()
 
 

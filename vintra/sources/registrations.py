@@ -20,25 +20,32 @@ COLUMNS = FILES.fieldNames()
 
 
 def clean_registrations(files: DataFrame) -> DataFrame:
-    """One row per file_id with the ``usable`` flag."""
-    return (files.select(*COLUMNS).dropDuplicates(["file_id"])
+    """One row per file_id with the ``usable`` flag (copies are identical, so ``distinct``)."""
+    return (files.select(*COLUMNS).distinct()
             .withColumn("usable", F.col("drive_id").isNotNull() & F.col("size_blocks").isNotNull()))
 
 
-def merge_registrations(increment: DataFrame, output_dir: str) -> int:
-    """Append the increment's new files to ``output_dir/files``; returns how many were new."""
-    table = f"{output_dir}/files"
-    fresh = clean_registrations(increment)
-    existing = read_if_exists(increment, table)
+def _append_new(rows: DataFrame, path: str, partition_by=()) -> None:
+    """Append the rows whose file_id is not yet stored at ``path``."""
+    existing = read_if_exists(rows, path)
     if existing is not None:
-        fresh = fresh.join(existing.select("file_id"), "file_id", "left_anti")
-    fresh = fresh.select(*COLUMNS, "usable").cache()
-    n = fresh.count()
-    if n:
-        fresh.write.mode("append").partitionBy("workload").parquet(table)
-        fresh.where(~F.col("usable")).write.mode("append").parquet(f"{output_dir}/quarantine")
-    fresh.unpersist()
-    return n
+        rows = rows.join(existing.select("file_id"), "file_id", "left_anti")
+    writer = rows.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
+def merge_registrations(increment: DataFrame, output_dir: str) -> None:
+    """Merge an increment into ``output_dir/files`` and its quarantine on file_id.
+
+    Each of the two appends skips files its table already holds, so loading
+    an increment again, or resuming after a stop between the two writes,
+    adds no repeats.
+    """
+    fresh = clean_registrations(increment).select(*COLUMNS, "usable")
+    _append_new(fresh, f"{output_dir}/files", partition_by=["workload"])
+    _append_new(fresh.where(~F.col("usable")), f"{output_dir}/quarantine")
 
 
 def increment_bounds(files: DataFrame, column: str = "registered_at") -> list:
