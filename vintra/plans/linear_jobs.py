@@ -130,7 +130,10 @@ def hashed_elastic_net_job(spark: SparkSession, wine: DataFrame, width: int = HA
     evaluator) and the weighted F1 of rounded predictions.
     """
     split = random_split(graded_samples(wine)).cache()
-    train = split.where(F.col("split") == "train")
+    # every optimizer iteration is one pass over the training rows: spread
+    # them over the cores once and keep them
+    parallelism = spark.sparkContext.defaultParallelism
+    train = split.where(F.col("split") == "train").repartition(parallelism).cache()
     test = split.where(F.col("split") == "test")
     pipeline = Pipeline(stages=[
         FeatureHasher(inputCols=list(MEASUREMENTS), outputCol="features", numFeatures=width),
@@ -140,7 +143,7 @@ def hashed_elastic_net_job(spark: SparkSession, wine: DataFrame, width: int = HA
     r2 = RegressionEvaluator(labelCol=LABEL, metricName="r2").evaluate(scored)
     f1 = weighted_f1(scored).first()["weighted_f1"]
     n_train, n_test = train.count(), scored.count()
-    scored.unpersist()
-    split.unpersist()
+    for frame in (scored, train, split):
+        frame.unpersist()
     return spark.createDataFrame([(n_train, n_test, float(r2), f1)],
                                  "n_train bigint, n_test bigint, r2 double, weighted_f1 double")
