@@ -165,24 +165,37 @@ def orphan_files_stream(files: DataFrame, drives: DataFrame, scores: DataFrame,
 class BatchSelectionSink:
     """``foreachBatch`` sink that keeps every batch's verification list current.
 
-    Each micro-batch's registrations are stored under ``seen/epoch=N`` (an
-    overwrite, so a replayed epoch stores the same rows).  The batches it
-    touches are then re-selected over all their files seen so far, and their
-    new summaries are stored under ``lists/epoch=N``; a batch's current list
-    is the one from its latest epoch, replacing earlier ones.
+    Each micro-batch's registrations are stored under
+    ``seen/epoch=N/bucket=B``, B a hash bucket of batch_id (an overwrite, so a
+    replayed epoch stores the same rows).  The batches it touches are then
+    re-selected over all their files seen so far, reading only the buckets
+    those batches hash to (partition pruning), and their new summaries are
+    stored under ``lists/epoch=N``; a batch's current list is the one from
+    its latest epoch, replacing earlier ones.
     """
 
     def __init__(self, root: str, drives: DataFrame, scores: DataFrame, models: DataFrame,
-                 factor: float = 2):
+                 factor: float = 2, buckets: int = 256):
         self.root = root
         self.drives, self.scores, self.models = drives, scores, models
         self.factor = factor
+        self.buckets = buckets
+
+    def _bucket(self):
+        return F.pmod(F.xxhash64("batch_id"), F.lit(self.buckets)).cast("int")
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{self.root}/seen/epoch={epoch}")
-        seen = spark.read.parquet(f"{self.root}/seen").where(F.col("epoch") <= epoch).drop("epoch")
-        touched = spark.read.parquet(f"{self.root}/seen/epoch={epoch}").select("batch_id").distinct()
+        stored = f"{self.root}/seen/epoch={epoch}"
+        batch.withColumn("bucket", self._bucket()).write.mode("overwrite") \
+            .partitionBy("bucket").parquet(stored)
+        arrived = spark.read.parquet(stored)
+        touched = arrived.select("batch_id").distinct()
+        # at most `buckets` values: which bucket folders hold the touched batches
+        hit = [r[0] for r in arrived.select("bucket").distinct().collect()]
+        seen = (spark.read.parquet(f"{self.root}/seen")
+                .where((F.col("epoch") <= epoch) & F.col("bucket").isin(hit))
+                .drop("epoch", "bucket"))
         files = seen.join(touched, "batch_id", "left_semi")
         walk = risk_walk(eligible_files(files, self.drives, self.scores, self.models))
         summary = batch_selection_summary(walk, [self.factor])
