@@ -10,11 +10,11 @@ State under ``output_dir``:
 Merging increment i drops rows already seen (null-safe anti join on the
 whole row, reading only the buckets of the drives the increment touches),
 summarizes the new rows per drive and combines that with the previous
-table: the current row is the
-greatest (score_date, loaded_at, score) struct, the failure flag the greater
-flag, the row count the sum.  A restart skips committed increments and
-redoes the first uncommitted one, whose outputs are overwritten, so nothing
-is counted twice.  Merging in any split by loaded_at equals one full pass.
+table: the current row is the greatest (score_date, loaded_at, score)
+struct, the failure flag the greater flag, the row count the sum.  A restart
+skips committed increments and redoes the first uncommitted one, whose
+outputs are overwritten, so nothing is counted twice.  Merging in any split
+by loaded_at equals one full pass.
 """
 
 from __future__ import annotations
