@@ -144,3 +144,42 @@ def test_summary_matches_selected_files(spark):
     for r in summary.values():
         if r["failures"] == 0:
             assert r["capture_rate"] == 1.0
+
+
+@pytest.mark.parametrize("job", ["selective_verification_job", "verification_factor_sweep"])
+def test_chunked_jobs_on_real_tables(spark, small_folder, scratch, job):
+    """Cut every batch of the real tables into chunks and compare with the result SQL."""
+    from compare import duck_result, mismatches
+    from vintra.plans import verification_jobs
+    from vintra.result_sql import sql_for
+    from vintra.sources.tables import read_table
+
+    t = lambda name: read_table(spark, small_folder, name)
+    args = (t("files"), t("drives"), t("drive_scores"), t("drive_models"))
+    if job == "selective_verification_job":
+        got = verification_jobs.selective_verification_job(*args, output_dir=scratch, chunk_rows=3)
+        key = ["factor", "batch_id"]
+    else:
+        got = verification_jobs.verification_factor_sweep(*args, chunk_rows=3)
+        key = ["factor", "workload"]
+    want = duck_result(small_folder, sql_for(job))
+    assert mismatches(got.toPandas(), want, key) == []
+
+
+def test_rerun_appends_no_batch_twice(spark, small_folder, scratch):
+    from vintra.plans import verification_jobs
+    from vintra.sources.tables import read_table
+
+    t = lambda name: read_table(spark, small_folder, name)
+    args = (t("files"), t("drives"), t("drive_scores"), t("drive_models"))
+    first = verification_jobs.selective_verification_job(*args, output_dir=scratch).count()
+    verification_jobs.selective_verification_job(*args, output_dir=scratch)
+    verification_jobs.selective_verification_job(*args, factor=10, output_dir=scratch)
+    log = verification_jobs.read_log(spark, scratch)
+    assert log.where(F.col("factor") == 2).count() == first
+    assert log.groupBy("factor", "batch_id").count().where(F.col("count") > 1).count() == 0
+    assert {r["factor"] for r in log.select("factor").distinct().collect()} == {2, 10}
+    with pytest.raises(ValueError):
+        verification_jobs.selective_verification_job(*args, factor=-1, output_dir=scratch)
+    selected = spark.read.parquet(f"{scratch}/selected")
+    assert selected.count() > 0

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintra.operators.risk import eligible_files, error_bound, orphan_files
-from vintra.operators.selection import batch_selection_summary, risk_walk, selected_files
+from vintra.operators.selection import (DEFAULT_CHUNK_ROWS, batch_selection_summary, risk_walk,
+                                       selected_files)
 from vintra.sources.sinks import append_once
 
 # Factors compared by the sweep: how much lower than the base target the
@@ -25,7 +26,8 @@ SWEEP_FACTORS = (1, 2, 10, 100)
 
 def selective_verification_job(files: DataFrame, drives: DataFrame, scores: DataFrame,
                                models: DataFrame, factor: float = 2,
-                               output_dir: str | None = None) -> DataFrame:
+                               output_dir: str | None = None,
+                               chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Pick, per batch, the fewest riskiest files to re-read and report overhead and capture.
 
     One row per batch with an eligible file.  With ``output_dir`` the run also
@@ -38,7 +40,7 @@ def selective_verification_job(files: DataFrame, drives: DataFrame, scores: Data
     eligible = eligible_files(files, drives, scores, models)
     if output_dir:
         eligible = eligible.checkpoint()
-    walk = risk_walk(eligible)
+    walk = risk_walk(eligible, chunk_rows=chunk_rows)
     results = batch_selection_summary(walk, [factor])
     if output_dir:
         orphan_files(files, drives, scores, models).write.mode("overwrite").parquet(
@@ -52,14 +54,15 @@ def selective_verification_job(files: DataFrame, drives: DataFrame, scores: Data
 
 
 def verification_factor_sweep(files: DataFrame, drives: DataFrame, scores: DataFrame,
-                              models: DataFrame, factors=SWEEP_FACTORS) -> DataFrame:
+                              models: DataFrame, factors=SWEEP_FACTORS,
+                              chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Mean overhead and capture rate over batches, per factor and workload.
 
     All factors come out of one walk and one aggregation: each factor's
     selection is the walk prefix above its own largest passing position.
     """
-    per_batch = batch_selection_summary(risk_walk(eligible_files(files, drives, scores, models)),
-                                        factors)
+    eligible = eligible_files(files, drives, scores, models)
+    per_batch = batch_selection_summary(risk_walk(eligible, chunk_rows=chunk_rows), factors)
     return (per_batch.groupBy("factor", "workload")
             .agg(F.count(F.lit(1)).alias("n_batches"),
                  F.avg("overhead").alias("mean_overhead"),
