@@ -57,6 +57,7 @@ def test_current_scores_stream_and_restart(spark, small_folder, scratch, arrivin
     # first run sees only the first two increments, the restart sees the rest
     first = q.folder_stream(spark, f"{folder}/drive_scores-[01]", "drive_scores", 1)
     q.run_available(q.write_changes(q.current_scores_stream(first), table, ck))
+    q.compact_changes(spark, table, "drive_id")
     whole = q.folder_stream(spark, f"{folder}/drive_scores-*", "drive_scores", 1)
     q.run_available(q.write_changes(q.current_scores_stream(whole), table, ck))
     got = q.current_scores_table(q.latest_rows(spark, table, "drive_id"))

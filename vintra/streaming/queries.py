@@ -32,6 +32,7 @@ from vintra.operators.drives import drive_table
 from vintra.operators.linear import LinearFit
 from vintra.operators.selection import batch_selection_summary, risk_walk
 from vintra.operators.risk import eligible_files
+from vintra.sources.sinks import read_if_exists
 from vintra.sources.tables import LABEL, MEASUREMENTS, SCHEMAS
 
 
@@ -84,14 +85,43 @@ def write_changes(result: DataFrame, root: str, checkpoint: str):
             .foreachBatch(store))
 
 
+def _snapshot(spark: SparkSession, root: str):
+    """The newest compacted snapshot of a change log and the epoch it covers, if any."""
+    snapshots = read_if_exists(spark, f"{root}-compacted")
+    if snapshots is None:
+        return None, -1
+    upto = snapshots.agg(F.max("upto")).first()[0]
+    return snapshots.where(F.col("upto") == upto).drop("upto"), int(upto)
+
+
 def latest_rows(spark: SparkSession, root: str, key: str) -> DataFrame:
-    """The keyed table written by :func:`write_changes`: each key's row from its latest epoch."""
-    changes = spark.read.parquet(root)
+    """The keyed table written by :func:`write_changes`: each key's row from its latest epoch.
+
+    Reads the newest compacted snapshot (see :func:`compact_changes`) and only
+    the epochs after it; older epoch folders are pruned by partition.
+    """
+    snapshot, upto = _snapshot(spark, root)
+    changes = spark.read.parquet(root).where(F.col("epoch") > upto)
+    if snapshot is not None:
+        changes = snapshot.withColumn("epoch", F.lit(upto)).unionByName(changes)
     values = [c for c in changes.columns if c not in (key, "epoch")]
     latest = F.max_by(F.struct(*values), F.col("epoch"))
     return changes.groupBy(key).agg(latest.alias("_v")).select(key, "_v.*")
 
 
+def compact_changes(spark: SparkSession, root: str, key: str) -> int:
+    """Fold every stored epoch into one snapshot row per key; returns the epoch covered.
+
+    The snapshot goes to ``<root>-compacted/upto=N``; later reads start from it.
+    """
+    upto = spark.read.parquet(root).agg(F.max("epoch")).first()[0]
+    if upto is None:
+        return -1
+    rows = latest_rows(spark, root, key)
+    rows.write.mode("overwrite").parquet(f"{root}-compacted/upto={upto}")
+    return int(upto)
+
+
 def write_rows(rows: DataFrame, table: str, checkpoint: str):
     """Exactly-once append of new rows to the Parquet table at ``table``."""
     return (rows.writeStream.outputMode("append").format("parquet")
