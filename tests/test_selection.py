@@ -183,3 +183,17 @@ def test_rerun_appends_no_batch_twice(spark, small_folder, scratch):
         verification_jobs.selective_verification_job(*args, factor=-1, output_dir=scratch)
     selected = spark.read.parquet(f"{scratch}/selected")
     assert selected.count() > 0
+
+
+def test_chunks_stay_balanced_when_all_risks_tie(spark):
+    rows = [("hot", i, "small", "M", 1e-12, 1, 0) for i in range(4000)]
+    rows += [("cold", 10_000 + i, "small", "M", 1e-12 * i, 1, 0) for i in range(50)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    n_chunks = 8
+    bounds = selection._chunk_bounds(df, "batch_id", [("hot", 4000)], n_chunks).collect()
+    cuts = sorted(b["file_id"] for b in bounds[0]["_bounds"])
+    assert len(bounds) == 1 and len(cuts) == n_chunks - 1
+    # with equal risks the walk order is file_id descending, so chunks are id ranges
+    edges = [-1] + cuts + [4000]
+    sizes = [b - a for a, b in zip(edges, edges[1:])]
+    assert max(sizes) < 2.5 * 4000 / n_chunks

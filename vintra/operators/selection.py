@@ -16,9 +16,10 @@ large risks, filtering rows on the predicate would be wrong; the maximum is.
 
 A window over a whole batch would hand a hot batch (one may hold a third of
 all files) to a single task.  :func:`risk_walk` therefore cuts every batch
-larger than ``chunk_rows`` into contiguous risk ranges at approximate
-quantiles of its risk, runs the window per (batch, chunk), and adds the
-totals of the preceding chunks, which come from a small per-chunk table.
+larger than ``chunk_rows`` into contiguous ranges of the walk order, at cut
+points taken from a hash sample of the batch, runs the window per (batch,
+chunk), and adds the totals of the preceding chunks, which come from a small
+per-chunk table.
 """
 
 from __future__ import annotations
@@ -39,13 +40,13 @@ _SUMS = ("_log_keep", "_odds", "_certain", "size_blocks", "_failed")
 
 
 def hot_groups(rows: DataFrame, group: str, chunk_rows: int) -> list:
-    """Groups with more than ``chunk_rows`` rows.
+    """(group, row count) of the groups with more than ``chunk_rows`` rows.
 
     Their number is at most total rows / chunk_rows, which bounds what this
     brings to the Spark driver.
     """
     sizes = rows.groupBy(group).agg(F.count(F.lit(1)).alias("_rows"))
-    return [r[group] for r in sizes.where(F.col("_rows") > chunk_rows).select(group).collect()]
+    return [(r[group], r["_rows"]) for r in sizes.where(F.col("_rows") > chunk_rows).collect()]
 
 
 @dataclass(frozen=True)
@@ -108,12 +109,39 @@ def _walk_whole(rows: DataFrame, group: str, terms) -> DataFrame:
             .drop(*terms, "_failed", *[f"_r{c}" for c in _SUMS]))
 
 
+def _chunk_bounds(rows: DataFrame, group: str, hot: list, n_chunks: int,
+                  sample_per_chunk: int = 64) -> DataFrame:
+    """Per hot group, ``n_chunks - 1`` cut points in walk order (risk, then file_id descending).
+
+    Cut points come from a deterministic hash sample of each hot group's rows
+    (about ``sample_per_chunk`` rows per chunk), ordered by the full walk key,
+    as a range partitioner samples its input.  Because file_id breaks ties,
+    chunks stay balanced even when many files share one risk value.  The
+    result has at most (hot groups x n_chunks) rows.
+    """
+    spark = rows.sparkSession
+    want = n_chunks * sample_per_chunk
+    rates = spark.createDataFrame([(k, min(1.0, want / n)) for k, n in hot],
+                                  [group, "_rate"])
+    draw = F.pmod(F.xxhash64(F.col("file_id")), F.lit(1 << 31)) / F.lit(float(1 << 31))
+    sample = (rows.select(group, "risk", "file_id").join(F.broadcast(rates), group)
+              .where(draw < F.col("_rate")))
+    order = Window.partitionBy(group).orderBy(F.asc("risk"), F.desc("file_id"))
+    ranked = sample.select(group, "risk", "file_id",
+                           F.row_number().over(order).alias("_i"),
+                           F.count(F.lit(1)).over(Window.partitionBy(group)).alias("_m"))
+    step = F.greatest(F.floor(F.col("_m") / n_chunks), F.lit(1))
+    cuts = ranked.where((F.col("_i") % step == 0) & (F.col("_i") < F.col("_m")))
+    return cuts.groupBy(group).agg(
+        F.collect_list(F.struct("risk", "file_id")).alias("_bounds"))
+
+
 def _walk_chunked(rows: DataFrame, group: str, hot: list, n_chunks: int, terms) -> DataFrame:
-    cuts = [i / n_chunks for i in range(1, n_chunks)]
-    hot_keys = rows.sparkSession.createDataFrame([(k,) for k in hot], [group])
-    bounds = (rows.join(F.broadcast(hot_keys), group, "left_semi")
-              .groupBy(group).agg(F.percentile_approx("risk", cuts, 1000).alias("_bounds")))
-    chunk = F.coalesce(F.size(F.filter("_bounds", lambda b: b < F.col("risk"))), F.lit(0))
+    bounds = _chunk_bounds(rows, group, hot, n_chunks)
+    # a row's chunk is the number of cut points it comes after in walk order
+    after = lambda b: (b["risk"] < F.col("risk")) | (
+        (b["risk"] == F.col("risk")) & (b["file_id"] > F.col("file_id")))
+    chunk = F.coalesce(F.size(F.filter("_bounds", after)), F.lit(0))
     tagged = rows.join(F.broadcast(bounds), group, "left").withColumn("_chunk", chunk) \
         .drop("_bounds")
 
