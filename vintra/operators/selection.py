@@ -130,8 +130,10 @@ def _chunk_bounds(rows: DataFrame, group: str, hot: list, n_chunks: int,
     ranked = sample.select(group, "risk", "file_id",
                            F.row_number().over(order).alias("_i"),
                            F.count(F.lit(1)).over(Window.partitionBy(group)).alias("_m"))
-    step = F.greatest(F.floor(F.col("_m") / n_chunks), F.lit(1))
-    cuts = ranked.where((F.col("_i") % step == 0) & (F.col("_i") < F.col("_m")))
+    # a cut wherever the sample position crosses a multiple of m / n_chunks
+    share = lambda i: F.floor(i * n_chunks / F.col("_m"))
+    cuts = ranked.where((share(F.col("_i")) != share(F.col("_i") - 1))
+                        & (F.col("_i") < F.col("_m")))
     return cuts.groupBy(group).agg(
         F.collect_list(F.struct("risk", "file_id")).alias("_bounds"))
 
