@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vintra.functions.columns import SPLIT_SEED, seeded_uniform
-from vintra.operators.samples import graded_samples
 from vintra.sources.tables import LABEL
 
 DEFAULT_BUCKETS = 1024
@@ -120,8 +119,3 @@ def assign_folds(samples: DataFrame, k: int = 5, seed: int = SPLIT_SEED, key: st
                           rank="_rank", total="_n")
     return (ranked.withColumn(fold, contiguous_fold(F.col("_rank"), F.col("_n"), k))
             .drop("_rank", "_n"))
-
-
-def graded_split(wine: DataFrame, test_share: float = 0.2, seed: int = SPLIT_SEED) -> DataFrame:
-    """Graded valid samples with their draw and an about-80/20 split label."""
-    return random_split(graded_samples(wine), test_share, seed)

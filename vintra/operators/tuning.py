@@ -15,8 +15,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from vintra.operators.linear import (LinearFit, Moments, Penalty, Score, fit_from_moments,
-                                     merged, moments, score_from_moments)
+from vintra.operators.linear import (LinearFit, Penalty, Score, fit_from_moments, merged,
+                                     moments, score_from_moments)
 from vintra.operators.samples import graded_samples
 from vintra.operators.splits import assign_folds
 from vintra.sources.tables import LABEL, MEASUREMENTS
@@ -124,7 +124,3 @@ def lasso_grid_search(spark: SparkSession, wine: DataFrame, k: int = 5, alphas=L
                            T.StructField("std_r2", T.DoubleType()),
                            T.StructField("best", T.BooleanType())])
     return spark.createDataFrame(rows, schema)
-
-
-def all_moments(per_fold: dict) -> Moments:
-    return merged(per_fold.values())
