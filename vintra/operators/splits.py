@@ -27,12 +27,12 @@ def with_draw(df: DataFrame, key: str = "sample_id", seed: int = SPLIT_SEED,
     return df.withColumn(name, seeded_uniform(key, seed))
 
 
-def uniform_rank(df: DataFrame, u: str = "u", tie: str = "sample_id", groups=(),
-                 n_buckets: int = DEFAULT_BUCKETS, rank: str = "rank",
-                 total: str | None = None) -> DataFrame:
-    """Add the 1-based position of each row in ``(u, tie)`` order within ``groups``.
+def bucket_offsets(df: DataFrame, u: str = "u", groups=(), n_buckets: int = DEFAULT_BUCKETS):
+    """Rows tagged with their draw bucket, and the small per-(group, bucket) offset table.
 
-    ``u`` must lie in [0, 1).  With ``total`` set, also add the group's row count.
+    The offset table holds, for every group and bucket, the number of rows of
+    the group in earlier buckets (``_offset``) and the group's size
+    (``_total``); it has at most (groups x n_buckets) rows.
     """
     groups = list(groups)
     bucket = F.least(F.floor(F.col(u) * n_buckets), F.lit(n_buckets - 1)).cast("int")
@@ -43,9 +43,27 @@ def uniform_rank(df: DataFrame, u: str = "u", tie: str = "sample_id", groups=(),
     offsets = counts.select(*groups, "_bucket",
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
                             F.sum("_n").over(Window.partitionBy(*groups)).alias("_total"))
+    return tagged, offsets
+
+
+def rank_in_buckets(tagged: DataFrame, offsets: DataFrame, u: str = "u", tie: str = "sample_id",
+                    groups=(), rank: str = "rank") -> DataFrame:
+    """Position in ``(u, tie)`` order within ``groups``: bucket offset plus rank inside the bucket."""
+    groups = list(groups)
     inside = Window.partitionBy(*groups, "_bucket").orderBy(u, tie)
-    ranked = (tagged.join(offsets, [*groups, "_bucket"])
-              .withColumn(rank, F.col("_offset") + F.row_number().over(inside)))
+    return (tagged.join(offsets, [*groups, "_bucket"])
+            .withColumn(rank, F.col("_offset") + F.row_number().over(inside)))
+
+
+def uniform_rank(df: DataFrame, u: str = "u", tie: str = "sample_id", groups=(),
+                 n_buckets: int = DEFAULT_BUCKETS, rank: str = "rank",
+                 total: str | None = None) -> DataFrame:
+    """Add the 1-based position of each row in ``(u, tie)`` order within ``groups``.
+
+    ``u`` must lie in [0, 1).  With ``total`` set, also add the group's row count.
+    """
+    tagged, offsets = bucket_offsets(df, u, groups, n_buckets)
+    ranked = rank_in_buckets(tagged, offsets, u, tie, groups, rank)
     if total:
         ranked = ranked.withColumnRenamed("_total", total)
     return ranked.drop("_bucket", "_offset", "_total")
@@ -91,9 +109,10 @@ def stratified_split(samples: DataFrame, label: str = LABEL, test_share: float =
     with a single row is allowed.
     """
     with_u = with_draw(samples, key, seed)
-    per_label = with_u.groupBy(label).agg(F.count(F.lit(1)).alias("_nc"))
-    # Quotas are worked out on the per-label count table, one row per label,
-    # with integer arithmetic so that equal remainders really tie.
+    tagged, offsets = bucket_offsets(with_u, "u", [label], n_buckets)
+    # Quotas are worked out on the per-label sizes, taken from the small
+    # offset table, with integer arithmetic so that equal remainders tie.
+    per_label = offsets.select(label, F.col("_total").alias("_nc")).distinct()
     whole = Window.partitionBy()
     quotas = (per_label
               .withColumn("_n", F.sum("_nc").over(whole))
@@ -105,11 +124,11 @@ def stratified_split(samples: DataFrame, label: str = LABEL, test_share: float =
                   whole.orderBy(F.desc("_rem"), F.asc(label))))
               .select(label, (F.col("_base") + F.when(F.col("_order") <= F.col("_left"), 1)
                               .otherwise(0)).alias("_quota")))
-    ranked = uniform_rank(with_u, "u", key, groups=[label], n_buckets=n_buckets, rank="_rank")
-    return (ranked.join(quotas, label)
-            .withColumn("split", F.when(F.col("_rank") <= F.col("_quota"), "test")
-                        .otherwise("train"))
-            .drop("_rank", "_quota"))
+    with_quota = offsets.join(quotas, label)
+    ranked = rank_in_buckets(tagged, with_quota, "u", key, [label], "_rank")
+    return (ranked.withColumn("split", F.when(F.col("_rank") <= F.col("_quota"), "test")
+                              .otherwise("train"))
+            .drop("_rank", "_quota", "_bucket", "_offset", "_total"))
 
 
 def assign_folds(samples: DataFrame, k: int = 5, seed: int = SPLIT_SEED, key: str = "sample_id",
