@@ -110,21 +110,24 @@ def stratified_split(samples: DataFrame, label: str = LABEL, test_share: float =
     """
     with_u = with_draw(samples, key, seed)
     tagged, offsets = bucket_offsets(with_u, "u", [label], n_buckets)
-    # Quotas are worked out on the per-label sizes, taken from the small
-    # offset table, with integer arithmetic so that equal remainders tie.
-    per_label = offsets.select(label, F.col("_total").alias("_nc")).distinct()
+    # Quotas are worked out with windows on the small offset table (one row
+    # per label and bucket; ``_total`` is the label's size), with integer
+    # arithmetic so that equal remainders really tie.
     whole = Window.partitionBy()
-    quotas = (per_label
-              .withColumn("_n", F.sum("_nc").over(whole))
-              .withColumn("_m", F.ceil(F.col("_n") * F.lit(test_share)))
-              .withColumn("_base", F.expr("(_nc * _m) div _n"))
-              .withColumn("_rem", F.col("_nc") * F.col("_m") - F.col("_base") * F.col("_n"))
-              .withColumn("_left", F.col("_m") - F.sum("_base").over(whole))
-              .withColumn("_order", F.row_number().over(
-                  whole.orderBy(F.desc("_rem"), F.asc(label))))
-              .select(label, (F.col("_base") + F.when(F.col("_order") <= F.col("_left"), 1)
-                              .otherwise(0)).alias("_quota")))
-    with_quota = offsets.join(quotas, label)
+    first = F.row_number().over(Window.partitionBy(label).orderBy("_bucket")) == 1
+    once = lambda c: F.when(F.col("_first"), c)
+    with_quota = (offsets
+                  .withColumn("_first", first)
+                  .withColumn("_n", F.sum(once(F.col("_total"))).over(whole))
+                  .withColumn("_m", F.ceil(F.col("_n") * F.lit(test_share)))
+                  .withColumn("_base", F.expr("(_total * _m) div _n"))
+                  .withColumn("_rem", F.col("_total") * F.col("_m") - F.col("_base") * F.col("_n"))
+                  .withColumn("_left", F.col("_m") - F.sum(once(F.col("_base"))).over(whole))
+                  .withColumn("_order", F.dense_rank().over(
+                      whole.orderBy(F.desc("_rem"), F.asc(label))))
+                  .withColumn("_quota", F.col("_base") + F.when(F.col("_order") <= F.col("_left"),
+                                                                 1).otherwise(0))
+                  .select(label, "_bucket", "_offset", "_total", "_quota"))
     ranked = rank_in_buckets(tagged, with_quota, "u", key, [label], "_rank")
     return (ranked.withColumn("split", F.when(F.col("_rank") <= F.col("_quota"), "test")
                               .otherwise("train"))
