@@ -2,19 +2,18 @@
 
 State under ``output_dir``:
 
-* ``rows/increment=i/bucket=b`` the distinct score rows first seen in
-  increment i, in hash buckets of drive_id;
+* ``rows/increment=i``   the distinct score rows first seen in increment i;
 * ``current/increment=i`` the per-drive table after merging increment i;
 * ``commits``             one row per finished increment, appended last.
 
 Merging increment i drops rows already seen (null-safe anti join on the
-whole row, reading only the buckets of the drives the increment touches),
-summarizes the new rows per drive and combines that with the previous
-table: the current row is the greatest (score_date, loaded_at, score)
-struct, the failure flag the greater flag, the row count the sum.  A restart
-skips committed increments and redoes the first uncommitted one, whose
-outputs are overwritten, so nothing is counted twice.  Merging in any split
-by loaded_at equals one full pass.
+whole row, against the earlier rows of the drives it touches), summarizes
+the new rows per drive and combines that with the previous table: the
+current row is the greatest (score_date, loaded_at, score) struct, the
+failure flag the greater flag, the row count the sum.  A restart skips
+committed increments and redoes the first uncommitted one, whose outputs are
+overwritten, so nothing is counted twice.  Merging in any split by loaded_at
+equals one full pass.
 """
 
 from __future__ import annotations
@@ -61,28 +60,20 @@ def committed(spark: SparkSession, output_dir: str) -> int:
     return -1 if last is None else int(last)
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("drive_id"), F.lit(buckets)).cast("int")
-
-
-def merge_increment(spark: SparkSession, increment: DataFrame, i: int, output_dir: str,
-                    buckets: int = 256) -> None:
-    distinct = increment.select(*ROW_COLUMNS).dropDuplicates().withColumn("bucket", _bucket(buckets))
+def merge_increment(spark: SparkSession, increment: DataFrame, i: int, output_dir: str) -> None:
+    distinct = increment.select(*ROW_COLUMNS).dropDuplicates()
     previous = None
     if i > 0:
-        # at most `buckets` values: the bucket folders holding the touched drives
-        hit = [r[0] for r in distinct.select("bucket").distinct().collect()]
         seen = (spark.read.parquet(f"{output_dir}/rows")
-                .where((F.col("increment") < i) & F.col("bucket").isin(hit)))
+                .where(F.col("increment") < i).select(*ROW_COLUMNS))
         touched = seen.join(distinct.select("drive_id").distinct(), "drive_id", "left_semi")
         same = reduce(lambda a, b: a & b,
                       [F.col(f"n.{c}").eqNullSafe(F.col(f"s.{c}")) for c in ROW_COLUMNS])
         distinct = distinct.alias("n").join(touched.alias("s"), same, "left_anti").select("n.*")
         previous = (spark.read.parquet(f"{output_dir}/current")
                     .where(F.col("increment") == i - 1).drop("increment"))
-    distinct.write.mode("overwrite").partitionBy("bucket").parquet(
-        f"{output_dir}/rows/increment={i}")
-    new_rows = spark.read.parquet(f"{output_dir}/rows/increment={i}").drop("bucket")
+    distinct.write.mode("overwrite").parquet(f"{output_dir}/rows/increment={i}")
+    new_rows = spark.read.parquet(f"{output_dir}/rows/increment={i}")
     combine(previous, summarize_rows(new_rows)).write.mode("overwrite").parquet(
         f"{output_dir}/current/increment={i}")
     spark.createDataFrame([(i,)], "increment int").write.mode("append").parquet(

@@ -205,7 +205,7 @@ class BatchSelectionSink:
     """
 
     def __init__(self, root: str, drives: DataFrame, scores: DataFrame, models: DataFrame,
-                 factor: float = 2, buckets: int = 256):
+                 factor: float = 2, buckets: int = 64):
         self.root = root
         self.drives, self.scores, self.models = drives, scores, models
         self.factor = factor
@@ -217,8 +217,8 @@ class BatchSelectionSink:
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         stored = f"{self.root}/seen/epoch={epoch}"
-        batch.withColumn("bucket", self._bucket()).write.mode("overwrite") \
-            .partitionBy("bucket").parquet(stored)
+        (batch.withColumn("bucket", self._bucket()).repartition("bucket")
+         .write.mode("overwrite").partitionBy("bucket").parquet(stored))
         arrived = spark.read.parquet(stored)
         touched = arrived.select("batch_id").distinct()
         # at most `buckets` values: which bucket folders hold the touched batches
