@@ -265,20 +265,26 @@ def approx_distinct_drives_per_batch(spark, folder):
     return risk.approx_distinct_drives(_t(spark, folder).files)
 
 
+def _walk(spark, folder) -> selection.RiskWalk:
+    """Risk walk of the eligible files; hot batches are found from raw registration counts."""
+    sizes = selection.group_sizes(_t(spark, folder).files)
+    return selection.risk_walk(_eligible(spark, folder), sizes=sizes)
+
+
 def rank_by_risk(spark, folder):
-    return selection.rank_by_risk(selection.risk_walk(_eligible(spark, folder)))
+    return selection.rank_by_risk(_walk(spark, folder))
 
 
 def residual_risk(spark, folder):
-    return selection.residual_risk(selection.risk_walk(_eligible(spark, folder)))
+    return selection.residual_risk(_walk(spark, folder))
 
 
 def select_for_verification(spark, folder, factor: float = 2):
-    return selection.selected_files(selection.risk_walk(_eligible(spark, folder)), factor)
+    return selection.selected_files(_walk(spark, folder), factor)
 
 
 def capture_rate_by_model(spark, folder):
-    return selection.capture_rate_by_model(selection.risk_walk(_eligible(spark, folder)))
+    return selection.capture_rate_by_model(_walk(spark, folder))
 
 
 def selective_verification_job(spark, folder, factor: float = 2):

@@ -39,13 +39,18 @@ DEFAULT_CHUNKS = 64
 _SUMS = ("_log_keep", "_odds", "_certain", "size_blocks", "_failed")
 
 
-def hot_groups(rows: DataFrame, group: str, chunk_rows: int) -> list:
-    """(group, row count) of the groups with more than ``chunk_rows`` rows.
+def group_sizes(rows: DataFrame, group: str = "batch_id") -> DataFrame:
+    """(group, _rows): row counts per group, or an upper bound on them when ``rows``
+    is a superset (e.g. the raw registrations of the eligible files)."""
+    return rows.groupBy(group).agg(F.count(F.lit(1)).alias("_rows"))
+
+
+def hot_groups(sizes: DataFrame, group: str, chunk_rows: int) -> list:
+    """(group, rows) of the groups with more than ``chunk_rows`` rows.
 
     Their number is at most total rows / chunk_rows, which bounds what this
     brings to the Spark driver.
     """
-    sizes = rows.groupBy(group).agg(F.count(F.lit(1)).alias("_rows"))
     return [(r[group], r["_rows"]) for r in sizes.where(F.col("_rows") > chunk_rows).collect()]
 
 
@@ -65,7 +70,7 @@ class RiskWalk:
 
 
 def risk_walk(eligible: DataFrame, group: str = "batch_id", chunk_rows: int = DEFAULT_CHUNK_ROWS,
-              n_chunks: int = DEFAULT_CHUNKS) -> RiskWalk:
+              n_chunks: int = DEFAULT_CHUNKS, sizes: DataFrame | None = None) -> RiskWalk:
     """Each eligible file with its walk position and running sums within its batch.
 
     Adds: pos (1-based, risk ascending then file_id descending), n and T (the
@@ -75,13 +80,18 @@ def risk_walk(eligible: DataFrame, group: str = "batch_id", chunk_rows: int = DE
 
     When no batch has more than ``chunk_rows`` files this is one window pass
     (one shuffle on the batch key).  Otherwise the hot batches are cut into
-    ``n_chunks`` risk ranges and walked chunk by chunk, see the module notes.
+    ``n_chunks`` ranges of the walk order and walked chunk by chunk, see the
+    module notes.  ``sizes`` (see :func:`group_sizes`) may give upper bounds
+    on the batch sizes from a cheaper source, such as the raw registrations,
+    so that finding hot batches does not run the eligibility joins twice.
     """
     terms = error_terms()
     rows = eligible.select("*", *[v.alias(k) for k, v in terms.items()],
                            F.when(F.col("outcome") == 1, 1).otherwise(0).cast("long")
                            .alias("_failed"))
-    hot = hot_groups(rows, group, chunk_rows)
+    if sizes is None:
+        sizes = group_sizes(rows, group)
+    hot = hot_groups(sizes, group, chunk_rows)
     if not hot:
         return RiskWalk(_walk_whole(rows, group, terms), False, group)
     return RiskWalk(_walk_chunked(rows, group, hot, n_chunks, terms), True, group)

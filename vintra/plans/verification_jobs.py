@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintra.operators.risk import eligible_files, error_bound, orphan_files
-from vintra.operators.selection import (DEFAULT_CHUNK_ROWS, batch_selection_summary, risk_walk,
-                                       selected_files)
+from vintra.operators.selection import (DEFAULT_CHUNK_ROWS, batch_selection_summary,
+                                       group_sizes, risk_walk, selected_files)
 from vintra.sources.sinks import append_once
 
 # Factors compared by the sweep: how much lower than the base target the
@@ -62,7 +62,8 @@ def verification_factor_sweep(files: DataFrame, drives: DataFrame, scores: DataF
     selection is the walk prefix above its own largest passing position.
     """
     eligible = eligible_files(files, drives, scores, models)
-    per_batch = batch_selection_summary(risk_walk(eligible, chunk_rows=chunk_rows), factors)
+    walk = risk_walk(eligible, chunk_rows=chunk_rows, sizes=group_sizes(files))
+    per_batch = batch_selection_summary(walk, factors)
     return (per_batch.groupBy("factor", "workload")
             .agg(F.count(F.lit(1)).alias("n_batches"),
                  F.avg("overhead").alias("mean_overhead"),
