@@ -89,3 +89,32 @@ def test_batch_selection_stream_ends_equal_to_batch(spark, small_folder, scratch
     want = selection.batch_selection_summary(walked, [2]).select(
         "batch_id", "n_files", "n_selected", "selected_blocks", "overhead")
     assert mismatches(got.toPandas(), want.toPandas(), ["batch_id"]) == []
+
+
+def test_batch_totals_stream_restart_counts_each_file_once(spark, small_folder, scratch, arriving):
+    from compare import duck_result
+    from vintra.result_sql import sql_for
+
+    folder = arriving("files", "registered_at", parts=4)
+    table, ck = f"{scratch}/t", f"{scratch}/c"
+    first = q.folder_stream(spark, f"{folder}/files-[01]", "files", 1)
+    run_stream(spark, q.batch_totals_stream(first), table, ck)
+    whole = q.folder_stream(spark, f"{folder}/files-*", "files", 1)
+    got = run_stream(spark, q.batch_totals_stream(whole), table, ck).toPandas()
+    want = duck_result(small_folder, sql_for("stream_batch_totals"))
+    assert mismatches(got, want, ["batch_id"]) == []
+
+
+def test_orphan_stream_restart_writes_each_file_once(spark, small_folder, scratch, arriving):
+    folder = arriving("files", "registered_at", parts=4)
+    t = lambda name: read_table(spark, small_folder, name)
+    statics = (t("drives"), t("drive_scores"), t("drive_models"))
+    table, ck = f"{scratch}/t", f"{scratch}/c"
+    first = q.folder_stream(spark, f"{folder}/files-[01]", "files", 1)
+    run_stream(spark, q.orphan_files_stream(first, *statics), table, ck, complete=False)
+    whole = q.folder_stream(spark, f"{folder}/files-*", "files", 1)
+    got = run_stream(spark, q.orphan_files_stream(whole, *statics), table, ck,
+                     complete=False).toPandas()
+    assert not got.file_id.duplicated().any()
+    want = risk.orphan_files(t("files"), *statics).toPandas()
+    assert mismatches(got, want, ["file_id"]) == []
