@@ -118,3 +118,15 @@ def test_orphan_stream_restart_writes_each_file_once(spark, small_folder, scratc
     assert not got.file_id.duplicated().any()
     want = risk.orphan_files(t("files"), *statics).toPandas()
     assert mismatches(got, want, ["file_id"]) == []
+
+
+def test_grade_counts_stream_restart_counts_each_sample_once(spark, small_folder, scratch,
+                                                              arriving):
+    folder = arriving("wine_samples", "received_at", parts=4)
+    table, ck = f"{scratch}/t", f"{scratch}/c"
+    first = q.folder_stream(spark, f"{folder}/wine_samples-[01]", "wine_samples", 1)
+    run_stream(spark, q.grade_counts_stream(first), table, ck)
+    whole = q.folder_stream(spark, f"{folder}/wine_samples-*", "wine_samples", 1)
+    got = run_stream(spark, q.grade_counts_stream(whole), table, ck).toPandas()
+    want = grade_counts(read_table(spark, small_folder, "wine_samples")).drop("share").toPandas()
+    assert mismatches(got, want, ["quality"]) == []
