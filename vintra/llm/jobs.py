@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintra.llm import line_dedup, quality_rules
+from vintra.llm import line_dedup, packing, quality_rules, source_mix, token_counts
 from vintra.llm.tables import read_named
 
+TOKEN_LIMIT = 4096
+
 
 def check_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Text counts of every document, and whether the learned quality rules keep it."""
@@ -16,8 +18,29 @@ def check_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality_rules.apply_rules(documents, rules).select("doc_id", "quality_check.*")
 
 
+def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and subword tokens of every document, and whether they exceed the context length."""
+    text = F.coalesce("text", F.lit(""))
+    return (read_named(spark, folder, "documents")
+            .select("doc_id", F.octet_length(text).cast("bigint").alias("n_bytes"),
+                    token_counts.token_count("text", token_counts.model_path()).alias("n_tokens"))
+            .withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT))
+
+
 def drop_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines before, lines dropped and a digest of the rest for every document."""
     documents = read_named(spark, folder, "documents").select("doc_id", "text")
     return line_dedup.dedup_lines(documents).select(
         "doc_id", "line_check.*", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document the mix of sources takes."""
+    parts, _, sources = source_mix.plan_mix(read_named(spark, folder, "documents"))
+    return source_mix.taken_words(parts, sources)
+
+
+def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every piece of every document in fixed-length training sequences."""
+    pieces = packing.token_pieces(read_named(spark, folder, "documents"), packing.ranks_path())
+    return packing.pack(pieces.drop("ids"))
