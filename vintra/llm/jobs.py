@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintra.llm import line_dedup, packing, quality_rules, source_mix, token_counts
+from vintra.llm import line_dedup, ngram_join, packing, quality_rules, source_mix, token_counts
 from vintra.llm.tables import read_named
 
 TOKEN_LIMIT = 4096
@@ -34,6 +34,11 @@ def drop_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "line_check.*", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
 
 
+def link_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to, by shared three-word shingles."""
+    return ngram_join.near_duplicates(read_named(spark, folder, "documents"))
+
+
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document the mix of sources takes."""
     parts, _, sources = source_mix.plan_mix(read_named(spark, folder, "documents"))

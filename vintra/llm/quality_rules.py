@@ -230,7 +230,6 @@ def learn_rules(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX
     stats = F.col("stats")
     rows = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
             .select("doc_id", "quality", text_statistics("text").alias("stats"))
-            .where(~base_failed(stats))
             .select("doc_id", (F.col("quality") == 0).alias("bad"),
                     (F.pmod(F.xxhash64(F.lit(3), "doc_id"), F.lit(3)) == 0).alias("unseen"),
                     *[c.alias(name) for name, c in ratios(stats).items()]).toPandas())
