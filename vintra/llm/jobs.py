@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintra.llm import line_dedup, ngram_join, packing, quality_rules, source_mix, token_counts
+from vintra.llm import line_dedup, ngram_join, packing, quality_rules, repeated_text, source_mix, token_counts
 from vintra.llm.tables import read_named
 
 TOKEN_LIMIT = 4096
@@ -45,6 +45,16 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     return source_mix.taken_words(parts, sources)
 
 
+def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and passages removed from every document because they stand earlier in the corpus."""
+    documents = read_named(spark, folder, "documents").select("doc_id", "text")
+    removed = F.col("repeats.removed")
+    return repeated_text.remove_repeats(documents).select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
+        F.aggregate(removed, F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"]).alias("n_removed"),
+        F.size(removed).cast("bigint").alias("n_spans"), F.sha2("repeats.kept", 256).alias("kept_sha256"))
+
+
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every piece of every document in fixed-length training sequences."""
     pieces = packing.token_pieces(read_named(spark, folder, "documents"), packing.ranks_path())
