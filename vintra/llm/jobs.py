@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintra.llm import line_dedup, ngram_join, packing, quality_rules, repeated_text, source_mix, token_counts
+from vintra.llm import line_crf, line_dedup, ngram_join, packing, page_text, quality_rules, ranked_search, repeated_text, source_mix, token_counts
 from vintra.llm.tables import read_named
 
 TOKEN_LIMIT = 4096
+#: One document in this many is kept out of fitting, to measure the scores on.
+HELD_OUT = 5
+GOOD_SCORE = 0.3
+QUERY_STEP = 50
 
 
 def check_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,6 +22,21 @@ def check_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality_rules.apply_rules(documents, rules).select("doc_id", "quality_check.*")
 
 
+def find_similar(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches in the corpus for every document whose id is divisible by ``QUERY_STEP``."""
+    documents = read_named(spark, folder, "documents").select("doc_id", "text")
+    return ranked_search.search(documents, documents.where(F.col("doc_id") % QUERY_STEP == 0))
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, from a model that has not seen the held-out ones."""
+    documents = read_named(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % HELD_OUT == 0
+    model = line_crf.fit_line_model(documents, read_named(spark, folder, "labels").where(~held_out))
+    return (documents.select("doc_id", held_out.alias("held_out"), line_crf.quality_score("text", model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int")))
+
+
 def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and subword tokens of every document, and whether they exceed the context length."""
     text = F.coalesce("text", F.lit(""))
@@ -27,6 +46,12 @@ def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
             .withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT))
 
 
+def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return (read_named(spark, folder, "pages").select("page_id", "url", page_text.extract_text("html").alias("text"))
+            .withColumn("n_chars", F.length("text").cast("bigint")))
+
+
 def drop_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines before, lines dropped and a digest of the rest for every document."""
     documents = read_named(spark, folder, "documents").select("doc_id", "text")

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vintra.llm.text_arrays import Texts, mixed, texts_of, triples
+from vintra.llm.text_arrays import Texts, in_repeated_windows, mixed, repeated, texts_of
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
           "n_lines", "n_capitals", "n_exclamations", "n_echo_words")
@@ -41,31 +41,12 @@ CAPITALS = np.isin(np.arange(256), np.arange(ord("A"), ord("Z") + 1))
 FIRST_BYTES = (np.arange(256) & 0xC0) != 0x80  # one in each code point
 
 
-def repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Order that sorts ``keys``, and for each sorted key whether it equals the one before."""
-    order = np.argsort(keys)
-    values = keys[order]
-    again = np.zeros(len(keys), dtype=bool)
-    again[1:] = values[1:] == values[:-1]
-    return order, again
-
-
 def count_statistics(texts: Texts) -> dict[str, np.ndarray]:
     """The counts of ``COUNTS`` for each text."""
     n_words = np.diff(texts.word_offsets)
     owner = np.repeat(np.arange(len(texts)), n_words)
     words = texts.hashes(*texts.words)
-
-    in_window = np.zeros(len(words), dtype=bool)
-    if len(words) > 2:
-        start = np.flatnonzero(owner[:-2] == owner[2:])
-        keys = triples(words)[start] ^ mixed(owner[start])
-        order, again = repeated(keys)
-        twice = again.copy()
-        twice[:-1] |= again[1:]
-        found = start[order[twice]]
-        for step in range(3):
-            in_window[found + step] = True
+    in_window = in_repeated_windows(words, owner)
     echo = np.zeros(len(words), dtype=bool)
     echo[1:] = (words[1:] == words[:-1]) & (owner[1:] == owner[:-1])
 

@@ -9,7 +9,7 @@ only a single text longer than that needs more.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 import numpy as np
@@ -68,13 +68,14 @@ class Texts:
     first_row: int
     data: np.ndarray
     offsets: np.ndarray
+    separators: np.ndarray = field(default_factory=lambda: SPACE)  # which bytes end a word
 
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
     @cached_property
     def is_word(self) -> np.ndarray:
-        return ~SPACE[self.data]
+        return ~self.separators[self.data]
 
     @cached_property
     def _edges(self) -> np.ndarray:
@@ -126,7 +127,7 @@ class Texts:
         return np.diff(running_sum(flags)[self.offsets])
 
 
-def texts_of(column: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[Texts]:
+def texts_of(column: pa.Array, piece_bytes: int = PIECE_BYTES, separators: np.ndarray = SPACE) -> Iterator[Texts]:
     """The texts of a string column (null: empty), some at a time in row order."""
     column = column.cast(pa.large_string())
     if column.null_count:
@@ -139,7 +140,7 @@ def texts_of(column: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[Texts
     row = 0
     while row < len(column):
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + piece_bytes, side="right")) - 1)
-        yield Texts(row, data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row])
+        yield Texts(row, data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row], separators)
         row = end
 
 
@@ -147,3 +148,26 @@ def triples(hashes: np.ndarray) -> np.ndarray:
     """A hash of each word with its two successors, from the words' hashes."""
     a, b, c = hashes[:-2], hashes[1:-1], hashes[2:]
     return mixed(a * np.uint64(3) + mixed(b * np.uint64(5) + mixed(c)))
+
+
+def repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order that sorts ``keys``, and for each sorted key whether it equals the one before."""
+    order = np.argsort(keys)
+    values = keys[order]
+    again = np.zeros(len(keys), dtype=bool)
+    again[1:] = values[1:] == values[:-1]
+    return order, again
+
+
+def in_repeated_windows(words: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Which words (by hash and text) are in a three-word window that their text has more than once."""
+    out = np.zeros(len(words), dtype=bool)
+    if len(words) > 2:
+        start = np.flatnonzero(owner[:-2] == owner[2:])
+        order, again = repeated(triples(words)[start] ^ mixed(owner[start]))
+        twice = again.copy()
+        twice[:-1] |= again[1:]
+        found = start[order[twice]]
+        for step in range(3):
+            out[found + step] = True
+    return out
