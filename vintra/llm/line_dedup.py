@@ -59,13 +59,15 @@ def dedup_lines(documents: DataFrame, min_chars: int = MIN_CHARS,
     """
     found = dropped_lines(documents, min_chars, min_documents).withColumnsRenamed(
         {"doc_id": "_dropped_from", "dropped": "_dropped"})
-    lines = lines_of("text")
+    # The lines are a column of their own: inside transform() their text would be split for every line.
+    lines = F.col("_lines")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_dropped"))
     return (documents.drop("line_check")
             .join(found, F.col("doc_id") == F.col("_dropped_from"), "left")
+            .withColumn("_lines", lines_of("text"))
             .withColumn("line_check", F.struct(
                 F.size(lines).cast("bigint").alias("n_lines"),
                 F.coalesce(F.size("_dropped"), F.lit(0)).cast("bigint").alias("n_dropped")))
             .withColumn("text", F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(
                 F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")))
-            .drop("_dropped_from", "_dropped"))
+            .drop("_dropped_from", "_dropped", "_lines"))
