@@ -34,6 +34,8 @@ from vintra.llm.text_arrays import Texts, mixed, texts_of, triples
 BLOCK_ROWS = 1000
 #: Shingles whose incidence is multiplied at once.
 BLOCK_SHINGLES = 4096
+#: Cluster members, of some 50 bytes each, that are sent to every executor at most.
+BROADCAST_ROWS = 1_000_000
 
 #: Sizes up to which sets are cut into the same number of parts.
 BANDS = np.unique(np.floor(9 * 1.5 ** np.arange(60)).astype(np.int64))
@@ -206,6 +208,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
               .withColumn("block", F.least("own", "other") * F.col("n_blocks") + F.greatest("own", "other"))
               .withColumn("bucket", F.when(F.col("n_blocks") == 1, F.pmod(F.xxhash64("cluster"), F.lit(n_buckets)))
                           .otherwise(F.xxhash64("cluster", "block"))))
+    placed = stored(placed, "cluster-blocks")
+    if placed.count() <= BROADCAST_ROWS:
+        # Spares the shuffle of all texts that are in no cluster.
+        placed = F.broadcast(placed)
     members = (documents.select(F.col("doc_id").cast("bigint"), "text")
                .join(placed, F.col("doc_id") == F.col("member"))
                .select("doc_id", "text", "cluster", "block", "bucket"))
