@@ -39,7 +39,7 @@ WINDOW = 100
 ANCHOR = 32
 #: Passages compared in one index, about 150 bytes each.
 INDEX_ROWS = 8000
-#: Rows, of some 20 bytes each, that are sent to every executor at most.
+#: Rows, of some 50 bytes each, that are sent to every executor at most.
 BROADCAST_ROWS = 4_000_000
 #: Between passages in an index; no UTF-8 text has this byte.
 SEPARATOR = 255
@@ -76,14 +76,13 @@ def passages(texts: Texts) -> tuple[np.ndarray, ...]:
     """Runs of windows with one anchor.
 
     Returns text number, first window, windows, anchor hash, content hash, and
-    whether the anchor occurs more than once in the passage.
+    whether the anchor moves on in the passage, as it does where a window repeats there.
     """
     if len(texts.data) < WINDOW:
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, bool),)
     at = np.arange(len(texts.data) - ANCHOR + 1)
-    hashes = texts.hashes(at, at + ANCHOR) & ~PLACES
-    leftmost = lowest_in_window(hashes | at.astype(np.uint64))
-    rightmost = lowest_in_window(hashes | (PLACES - at.astype(np.uint64)))
+    # The place in the low bits makes the first of equal hashes the lowest.
+    leftmost = lowest_in_window(texts.hashes(at, at + ANCHOR) & ~PLACES | at.astype(np.uint64))
     owner = np.repeat(np.arange(len(texts)), np.diff(texts.offsets))[:len(leftmost)]
     start = np.flatnonzero(np.arange(len(leftmost)) + WINDOW <= texts.offsets[owner + 1])
     anchor = leftmost[start] >> PLACE_BITS
@@ -92,7 +91,7 @@ def passages(texts: Texts) -> tuple[np.ndarray, ...]:
     first = np.flatnonzero(new)
     n = np.diff(np.append(first, len(start)))
     begin = start[first]
-    periodic = (leftmost[begin] & PLACES) != PLACES - (rightmost[begin + n - 1] & PLACES)
+    periodic = leftmost[begin] != leftmost[begin + n - 1]
     return owner[begin], begin, n, anchor[first], texts.hashes(begin, begin + n + WINDOW - 1), periodic
 
 
@@ -244,7 +243,7 @@ def repeats_in_passages(documents: DataFrame, differing: DataFrame) -> DataFrame
 
 def repeated_spans(documents: DataFrame) -> DataFrame:
     """Spans (doc_id, start, end) in bytes that cover all repeated text; they may overlap."""
-    found = passage_table(documents)
+    found = stored(passage_table(documents), "passages")
     anchors = stored(found.groupBy("anchor").agg(F.count("*").alias("n"), F.max("periodic").alias("periodic"))
                      .where("n > 1 OR periodic").select("anchor"), "repeated-anchors")
     if anchors.count() <= BROADCAST_ROWS:
