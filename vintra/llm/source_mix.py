@@ -11,7 +11,8 @@ than ``MOST_REPEATS`` times.
 
 The same documents give the same mix.  Null texts have no words, and documents
 without words take part in nothing; null is a source of its own.  Documents are
-told apart by doc_id.
+told apart by doc_id: rows that share one, or have none, each get the stretches
+of all of them, as far as their text goes.
 """
 
 from __future__ import annotations
@@ -231,7 +232,8 @@ def cut_text(text: str | Column, parts: str | Column) -> Column:
                         else:
                             end = start + words
                             stretches.append([start, end])
-                out.append([texts.data[at[a]:at[b]].tobytes().decode() for a, b in stretches])
+                last = len(at) - 1
+                out.append([texts.data[at[a]:at[min(b, last)]].tobytes().decode() for a, b in stretches if a < last])
         return pa.array(out, pa.list_(pa.string()))
 
     cut.__annotations__ = {"column": pa.Array, "taken": pa.Array, "return": pa.Array}
