@@ -38,6 +38,8 @@ def same_value(a, b, rel=1e-9, abs_tol=1e-12) -> bool:
         return a is None and b is None
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(same_value(x, y, rel, abs_tol) for x, y in zip(a, b))
+    if isinstance(a, int) and isinstance(b, int):
+        return a == b
     if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
         return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_tol)
     if hasattr(a, "isoformat") and hasattr(b, "isoformat"):

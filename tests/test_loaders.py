@@ -72,11 +72,33 @@ def test_registration_merge_is_idempotent(spark, small_folder, scratch):
 
 def test_score_merge_equals_full_pass_and_restarts(spark, small_folder, scratch):
     scores = read_table(spark, small_folder, "drive_scores")
-    parts = score_merge.month_increments(scores)
-    # a stopped run: only the first two increments were committed
-    score_merge.upsert_current_scores(spark, parts[:2], scratch)
-    got = score_merge.upsert_current_scores(spark, parts, scratch)
+    # The first run ends in the middle of a month that gets more rows before the second.
+    score_merge.upsert_current_scores(spark, scores.where("loaded_at < '2026-04-15'"), scratch)
+    got = score_merge.upsert_current_scores(spark, scores, scratch)
     want = upsert_summary(scores)
     assert mismatches(got.toPandas(), want.toPandas(), ["drive_id"]) == []
-    commits = [r[0] for r in spark.read.parquet(f"{scratch}/commits").collect()]
-    assert sorted(commits) == list(range(len(parts)))
+    commits = spark.read.parquet(f"{scratch}/commits").count()
+    score_merge.upsert_current_scores(spark, scores, scratch)
+    assert spark.read.parquet(f"{scratch}/commits").count() == commits
+
+
+def test_model_names_and_models_that_go(spark, scratch):
+    # made-up score lines; writers escape the colon in the name of a model= folder
+    lines = spark.createDataFrame([("HGST HMS5C", "2026-03-01,10,0.25,0"), ("A:B+C", "2026-03-01,11,0.5,0"),
+                                   ("007", "2026-03-01,12,0.75,1")], "model string, value string")
+    lines.write.partitionBy("model").text(f"{scratch}/in")
+    got = positional.load_drive_scores(spark, f"{scratch}/in", f"{scratch}/out")
+    assert {(r["model"], r["drive_id"]) for r in got.collect()} == {("HGST HMS5C", 10), ("A:B+C", 11), ("007", 12)}
+    lines.where("model = '007'").write.partitionBy("model").text(f"{scratch}/less")
+    got = positional.load_drive_scores(spark, f"{scratch}/less", f"{scratch}/out")
+    assert [r["model"] for r in got.collect()] == ["007"]
+
+
+def test_sample_files_with_their_own_column_order(spark, scratch):
+    # made-up export lines, the second file with its columns reversed
+    other = GOOD.replace("1;", "2;", 1)
+    write_text(spark, f"{scratch}/in/a", [HEADER, GOOD])
+    write_text(spark, f"{scratch}/in/b", [";".join(reversed(x.split(";"))) for x in (HEADER, other)])
+    loaded = delimited.load_wine_samples(spark, f"{scratch}/in/*", f"{scratch}/out").drop("sample_id")
+    rows = loaded.collect()
+    assert len(rows) == 2 and rows[0] == rows[1]

@@ -11,6 +11,7 @@ checkpoint location (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vintra.operators import (drives as drv, features, metrics, risk, samples, selection,
                               splits, tuning)
@@ -216,7 +217,7 @@ def approx_calibrated_quantiles(spark, folder):
 
 def upsert_current_scores(spark, folder):
     scores = _t(spark, folder).drive_scores
-    return score_merge.upsert_current_scores(spark, score_merge.month_increments(scores),
+    return score_merge.upsert_current_scores(spark, scores,
                                              run_dir(spark, "current-scores"))
 
 
@@ -287,11 +288,21 @@ def capture_rate_by_model(spark, folder):
     return selection.capture_rate_by_model(_walk(spark, folder))
 
 
-def selective_verification_job(spark, folder, factor: float = 2):
+def selective_verification_job(spark, folder, factor: float = 2, output_dir: str | None = None):
+    """One run; give the same ``output_dir`` again to add to its results log."""
     t = _t(spark, folder)
     return verification_jobs.selective_verification_job(
         t.files, t.drives, t.drive_scores, t.drive_models, factor,
-        output_dir=run_dir(spark, "selective-verification"))
+        output_dir=output_dir or run_dir(spark, "selective-verification"))
+
+
+def verification_run_log(spark, folder, factors=(2, 10, 100, 2)):
+    """The results log after one run for each of ``factors``; a repeated factor adds nothing."""
+    output_dir = run_dir(spark, "verification-log")
+    for factor in factors:
+        selective_verification_job(spark, folder, factor, output_dir)
+    return verification_jobs.read_log(spark, output_dir).select(
+        F.col("factor").cast("int"), "workload", F.col("batch_id").cast("string"), "overhead", "capture_rate")
 
 
 def verification_factor_sweep(spark, folder):

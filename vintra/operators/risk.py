@@ -140,6 +140,9 @@ def error_bound(factor: float, target: float = 1e-15, slack: float = 0.1) -> flo
     """Per-bit error rate a batch may keep: target/factor with a relative slack."""
     if factor < 0:
         raise ValueError(f"factor must be >= 0, got {factor}")
+    if factor != int(factor):
+        # Results are kept by whole factor; 0.5 would be filed as 0.
+        raise ValueError(f"factor must be a whole number, got {factor}")
     if factor == 0:
         return float("inf")
     return (1.0 + slack) * target / factor

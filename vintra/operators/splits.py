@@ -120,8 +120,10 @@ def stratified_split(samples: DataFrame, label: str = LABEL, test_share: float =
                   .withColumn("_first", first)
                   .withColumn("_n", F.sum(once(F.col("_total"))).over(whole))
                   .withColumn("_m", F.ceil(F.col("_n") * F.lit(test_share)))
-                  .withColumn("_base", F.expr("(_total * _m) div _n"))
-                  .withColumn("_rem", F.col("_total") * F.col("_m") - F.col("_base") * F.col("_n"))
+                  .withColumn("_base", F.expr("(CAST(_total AS DECIMAL(19,0)) * CAST(_m AS DECIMAL(19,0))) div _n"))
+                  .withColumn("_rem", F.expr(
+                      "CAST(_total AS DECIMAL(19,0)) * CAST(_m AS DECIMAL(19,0))"
+                      " - CAST(_base AS DECIMAL(19,0)) * CAST(_n AS DECIMAL(19,0))"))
                   .withColumn("_left", F.col("_m") - F.sum(once(F.col("_base"))).over(whole))
                   .withColumn("_order", F.dense_rank().over(
                       whole.orderBy(F.desc("_rem"), F.asc(label))))

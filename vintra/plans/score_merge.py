@@ -4,25 +4,28 @@ State under ``output_dir``:
 
 * ``rows/increment=i``   the distinct score rows first seen in increment i;
 * ``current/increment=i`` the per-drive table after merging increment i;
-* ``commits``             one row per finished increment, appended last.
+* ``commits``             one row per finished increment and its month, appended last.
 
 Merging increment i drops rows already seen (null-safe anti join on the
 whole row, against the earlier rows of the drives it touches), summarizes
 the new rows per drive and combines that with the previous table: the
 current row is the greatest (score_date, loaded_at, score) struct, the
-failure flag the greater flag, the row count the sum.  A restart skips
-committed increments and redoes the first uncommitted one, whose outputs are
+failure flag the greater flag, the row count the sum.  A later run begins with
+the last committed month, which may have got more rows since; those already
+merged are dropped.  The outputs of an increment that was not committed are
 overwritten, so nothing is counted twice.  Merging in any split by loaded_at
 equals one full pass.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vintra.sources.registrations import in_month, increment_bounds
 from vintra.sources.sinks import read_if_exists
 from vintra.sources.tables import DRIVE_SCORES
 
@@ -51,16 +54,16 @@ def combine(previous: DataFrame | None, delta: DataFrame) -> DataFrame:
                      + F.coalesce(F.col("d.n_rows"), F.lit(0))).alias("n_rows")))
 
 
-def committed(spark: SparkSession, output_dir: str) -> int:
-    """Number of the last finished increment, or -1."""
+def committed(spark: SparkSession, output_dir: str) -> tuple[int, datetime | None]:
+    """Number and month of the last finished increment, or (-1, None)."""
     log = read_if_exists(spark, f"{output_dir}/commits")
-    if log is None:
-        return -1
-    last = log.agg(F.max("increment")).first()[0]
-    return -1 if last is None else int(last)
+    last = None if log is None else log.agg(F.max(F.struct("increment", "month"))).first()[0]
+    return (-1, None) if last is None else (last["increment"], last["month"])
 
 
-def merge_increment(spark: SparkSession, increment: DataFrame, i: int, output_dir: str) -> None:
+def merge_increment(spark: SparkSession, increment: DataFrame, month: datetime, i: int,
+                    output_dir: str) -> bool:
+    """Merge the new rows of ``increment`` as number ``i``; False if there are none."""
     distinct = increment.select(*ROW_COLUMNS).dropDuplicates()
     previous = None
     if i > 0:
@@ -73,15 +76,18 @@ def merge_increment(spark: SparkSession, increment: DataFrame, i: int, output_di
         previous = (spark.read.parquet(f"{output_dir}/current")
                     .where(F.col("increment") == i - 1).drop("increment"))
     distinct.write.mode("overwrite").parquet(f"{output_dir}/rows/increment={i}")
-    new_rows = spark.read.parquet(f"{output_dir}/rows/increment={i}")
+    new_rows = spark.read.schema(DRIVE_SCORES).parquet(f"{output_dir}/rows/increment={i}")
+    if new_rows.isEmpty():
+        return False
     combine(previous, summarize_rows(new_rows)).write.mode("overwrite").parquet(
         f"{output_dir}/current/increment={i}")
-    spark.createDataFrame([(i,)], "increment int").write.mode("append").parquet(
+    spark.createDataFrame([(i, month)], "increment int, month timestamp").write.mode("append").parquet(
         f"{output_dir}/commits")
+    return True
 
 
 def current_table(spark: SparkSession, output_dir: str) -> DataFrame:
-    last = committed(spark, output_dir)
+    last, _ = committed(spark, output_dir)
     return (spark.read.parquet(f"{output_dir}/current")
             .where(F.col("increment") == last)
             .where(F.col("current").isNotNull())
@@ -89,18 +95,10 @@ def current_table(spark: SparkSession, output_dir: str) -> DataFrame:
                     "failed_ever", "n_rows"))
 
 
-def month_increments(scores: DataFrame) -> list[DataFrame]:
-    """The score table cut into calendar months of loaded_at, oldest first."""
-    months = (scores.select(F.date_trunc("month", "loaded_at").alias("m")).distinct()
-              .orderBy("m").collect())
-    return [scores.where(F.date_trunc("month", "loaded_at") == F.lit(r["m"])) for r in months]
-
-
-def upsert_current_scores(spark: SparkSession, increments: list[DataFrame],
-                          output_dir: str) -> DataFrame:
-    """Merge ``increments`` in order, resuming after the last committed one."""
-    done = committed(spark, output_dir)
-    for i, increment in enumerate(increments):
-        if i > done:
-            merge_increment(spark, increment, i, output_dir)
+def upsert_current_scores(spark: SparkSession, scores: DataFrame, output_dir: str) -> DataFrame:
+    """Merge ``scores`` month by month of loaded_at, from the last committed month on."""
+    done, since = committed(spark, output_dir)
+    for month in increment_bounds(scores, "loaded_at"):
+        if since is None or month >= since:
+            done += merge_increment(spark, scores.where(in_month("loaded_at", month)), month, done + 1, output_dir)
     return current_table(spark, output_dir)

@@ -32,7 +32,7 @@ def selective_verification_job(files: DataFrame, drives: DataFrame, scores: Data
 
     One row per batch with an eligible file.  With ``output_dir`` the run also
     writes ``quarantine/`` (ineligible files and why), ``selected/`` (chosen
-    files per batch in rank order) and appends to ``results/`` (partitioned
+    files per batch in rank order, by factor) and appends to ``results/`` (partitioned
     by factor and workload); a batch already logged for this factor is not
     appended again, so a restarted run adds no duplicates.
     """
@@ -45,9 +45,11 @@ def selective_verification_job(files: DataFrame, drives: DataFrame, scores: Data
     if output_dir:
         orphan_files(files, drives, scores, models).write.mode("overwrite").parquet(
             f"{output_dir}/quarantine")
-        (selected_files(walk, factor).repartition("batch_id")
-         .sortWithinPartitions("batch_id", "rank")
-         .write.mode("overwrite").parquet(f"{output_dir}/selected"))
+        # By range, so that a large batch is spread over several files.
+        (selected_files(walk, factor).withColumn("factor", F.lit(int(factor)))
+         .repartitionByRange("batch_id", "rank").sortWithinPartitions("batch_id", "rank")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("factor").parquet(f"{output_dir}/selected"))
         append_once(results, f"{output_dir}/results", keys=["factor", "batch_id"],
                     partition_by=["factor", "workload"])
     return results

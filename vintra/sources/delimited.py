@@ -11,6 +11,8 @@ with the reason instead of failing the load or silently becoming null.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,13 +41,28 @@ def column_mapping(header: list[str], schema: T.StructType = WINE_SAMPLES) -> di
 
 
 def read_sample_text(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
-    """All fields of the files at ``path`` as strings under the table's column names."""
-    header = spark.read.text(path).first()[0].split(sep)
-    mapping = column_mapping(header)
+    """All fields of the files at ``path`` as strings under the table's column names.
+
+    Files are read together with those that have the same header line, so each
+    may have its columns in its own order.
+    """
+    first_lines = (spark.read.text(path).where("_metadata.file_block_start = 0")
+                   .select(F.col("_metadata.file_path").alias("file"), "value",
+                           F.monotonically_increasing_id().alias("line"))
+                   .groupBy("file").agg(F.min_by("value", "line").alias("header")))
+    files = first_lines.groupBy("header").agg(F.collect_list("file").alias("files")).collect()
+    if not files:
+        raise ValueError(f"no header line in {path}")
+    return reduce(DataFrame.unionByName, [
+        _read_alike(spark, path if len(files) == 1 else row["files"], row["header"].split(sep), sep)
+        for row in sorted(files)])
+
+
+def _read_alike(spark: SparkSession, paths: str | list[str], header: list[str], sep: str) -> DataFrame:
     raw_schema = T.StructType([T.StructField(f"_f{i}", T.StringType()) for i in range(len(header))])
-    raw = spark.read.csv(path, sep=sep, header=True, schema=raw_schema, enforceSchema=True,
+    raw = spark.read.csv(paths, sep=sep, header=True, schema=raw_schema, enforceSchema=True,
                          mode="PERMISSIVE", encoding="UTF-8")
-    return raw.select(*[F.col(f"_f{i}").alias(name) for i, name in mapping.items()])
+    return raw.select(*[F.col(f"_f{i}").alias(name) for i, name in column_mapping(header).items()])
 
 
 def typed_samples(text: DataFrame) -> DataFrame:

@@ -25,11 +25,19 @@ SCORE_FILE = T.StructType([
 ])
 
 
+def _decoded(name: F.Column) -> F.Column:
+    """``name`` without %-escapes; a plus sign stays one."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+
 def read_score_lines(spark: SparkSession, root: str) -> DataFrame:
     """Raw positional fields of every file under ``root/<model folder>/``, with the model."""
-    folder = F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/[^/]*$", 1)
+    folder = _decoded(F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/[^/]*$", 1))
+    # Writers of ``model=`` folders escape special characters in the value once more.
+    model = (F.when(folder.startswith("model="), _decoded(F.regexp_replace(folder, r"^model=", "")))
+             .otherwise(folder))
     return (spark.read.csv(f"{root.rstrip('/')}/*/", schema=RAW, header=False, sep=",")
-            .select(F.regexp_replace(folder, r"^model=", "").alias("model"), *RAW.fieldNames()))
+            .select(model.alias("model"), *RAW.fieldNames()))
 
 
 def typed_scores(lines: DataFrame) -> DataFrame:
@@ -54,14 +62,14 @@ def typed_scores(lines: DataFrame) -> DataFrame:
 def load_drive_scores(spark: SparkSession, root: str, output_dir: str) -> DataFrame:
     """Load the score files under ``root`` into ``output_dir``.
 
-    ``scores/`` is partitioned by model and written with dynamic partition
-    overwrite, so a rerun replaces each model's rows instead of adding to
-    them; ``quarantine/`` holds rejected lines and why.
+    ``scores/`` is partitioned by model.  A rerun replaces all of it, so a model
+    that is gone from the input is gone from the table too.  ``quarantine/``
+    holds rejected lines and why.
     """
     typed = typed_scores(read_score_lines(spark, root))
     (typed.where(F.col("reason").isNull()).select(*SCORE_FILE.fieldNames())
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("model").parquet(f"{output_dir}/scores"))
     (typed.where(F.col("reason").isNotNull()).select("model", "line", "reason")
      .write.mode("overwrite").parquet(f"{output_dir}/quarantine"))
-    return spark.read.parquet(f"{output_dir}/scores").select(*SCORE_FILE.fieldNames())
+    return spark.read.schema(SCORE_FILE).parquet(f"{output_dir}/scores").select(*SCORE_FILE.fieldNames())

@@ -10,6 +10,8 @@ drive or a size cannot enter risk selection; they are kept, flagged
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,6 +50,12 @@ def merge_registrations(increment: DataFrame, output_dir: str) -> None:
     _append_new(fresh.where(~F.col("usable")), f"{output_dir}/quarantine")
 
 
+def in_month(column: str, start) -> F.Column:
+    """Whether a timestamp is in the month that begins at ``start``, as a range that scans can skip by."""
+    following = (start.replace(day=1) + timedelta(days=32)).replace(day=1)
+    return (F.col(column) >= F.lit(start)) & (F.col(column) < F.lit(following))
+
+
 def increment_bounds(files: DataFrame, column: str = "registered_at") -> list:
     """Calendar months of ``column``, the natural increments of a registration feed."""
     months = files.select(F.date_trunc("month", column).alias("m")).distinct().orderBy("m")
@@ -57,6 +65,6 @@ def increment_bounds(files: DataFrame, column: str = "registered_at") -> list:
 def load_file_registrations(spark: SparkSession, files: DataFrame, output_dir: str) -> DataFrame:
     """Load ``files`` month by month of registration, merging each month on file_id."""
     for month in increment_bounds(files):
-        merge_registrations(files.where(F.date_trunc("month", "registered_at") == F.lit(month)),
+        merge_registrations(files.where(in_month("registered_at", month)),
                             output_dir)
     return spark.read.parquet(f"{output_dir}/files").select(*COLUMNS, "usable")

@@ -7,12 +7,17 @@ from pyspark.sql.utils import AnalysisException
 
 
 def read_if_exists(source: DataFrame | SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing has been written there yet."""
+    """The Parquet table at ``path``, or None when nothing has been written there yet.
+
+    A table that exists but can't be read is an error, not an empty table.
+    """
     spark = source if isinstance(source, SparkSession) else source.sparkSession
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def append_once(rows: DataFrame, path: str, keys, partition_by=()) -> int:

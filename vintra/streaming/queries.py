@@ -38,12 +38,11 @@ from vintra.sources.tables import LABEL, MEASUREMENTS, SCHEMAS
 
 def table_stream(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` (``name.parquet`` files) in ``folder``."""
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    """Stream table ``name`` of ``folder``: one ``name.parquet`` file, or a folder of part files."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet*")
 
 
 def folder_stream(spark: SparkSession, path: str, name: str,
