@@ -31,7 +31,7 @@ def foldered(spark, small_folder):
 @pytest.mark.parametrize("name, key", [
     ("stream_grade_counts", ["quality"]), ("stream_batch_totals", ["batch_id"]),
     ("stream_current_scores", ["drive_id"]), ("stream_quality_scoring", ["sample_id"]),
-    ("stream_orphan_files", ["file_id"]), ("stream_batch_selection", ["batch_id", "rank"])])
+    ("stream_orphan_files", ["file_id"]), ("stream_batch_selection", ["batch_id"])])
 def test_streams_read_folders_like_files(spark, small_folder, foldered, name, key):
     one, many = (getattr(catalog, name)(spark, folder).toPandas() for folder in (small_folder, foldered))
     assert len(one) > 0

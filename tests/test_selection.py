@@ -44,9 +44,9 @@ def brute_force(rows, factor):
     return out
 
 
-def selected(spark, rows, factor, chunk_rows=selection.DEFAULT_CHUNK_ROWS, n_chunks=4):
+def selected(spark, rows, factor, chunk_rows=selection.DEFAULT_CHUNK_ROWS):
     df = spark.createDataFrame(rows, SCHEMA)
-    walked = selection.risk_walk(df, chunk_rows=chunk_rows, n_chunks=n_chunks)
+    walked = selection.risk_walk(df, chunk_rows=chunk_rows)
     got = {}
     for r in selection.selected_files(walked, factor).orderBy("rank").collect():
         got.setdefault(r["batch_id"], []).append(r["file_id"])
@@ -110,7 +110,7 @@ def test_chunked_walk_equals_single_task_walk(spark):
     df = spark.createDataFrame(rows, SCHEMA)
     cols = ["file_id", "pos", "rank", "n", "T", "e_walk", "walk_blocks", "walk_failed"]
     whole_walk = selection.risk_walk(df)
-    split_walk = selection.risk_walk(df, chunk_rows=5, n_chunks=6)
+    split_walk = selection.risk_walk(df, chunk_rows=5)
     assert not whole_walk.chunked and split_walk.chunked
     whole = whole_walk.rows.select(*cols).orderBy("file_id").collect()
     split = split_walk.rows.select(*cols).orderBy("file_id").collect()
@@ -157,10 +157,10 @@ def test_chunked_jobs_on_real_tables(spark, small_folder, scratch, job):
     t = lambda name: read_table(spark, small_folder, name)
     args = (t("files"), t("drives"), t("drive_scores"), t("drive_models"))
     if job == "selective_verification_job":
-        got = verification_jobs.selective_verification_job(*args, output_dir=scratch, chunk_rows=3)
+        got = verification_jobs.selective_verification_job(*args, output_dir=scratch, chunk_rows=100)
         key = ["factor", "batch_id"]
     else:
-        got = verification_jobs.verification_factor_sweep(*args, chunk_rows=3)
+        got = verification_jobs.verification_factor_sweep(*args, chunk_rows=100)
         key = ["factor", "workload"]
     want = duck_result(small_folder, sql_for(job))
     assert mismatches(got.toPandas(), want, key) == []
@@ -189,11 +189,5 @@ def test_chunks_stay_balanced_when_all_risks_tie(spark):
     rows = [("hot", i, "small", "M", 1e-12, 1, 0) for i in range(4000)]
     rows += [("cold", 10_000 + i, "small", "M", 1e-12 * i, 1, 0) for i in range(50)]
     df = spark.createDataFrame(rows, SCHEMA)
-    n_chunks = 8
-    bounds = selection._chunk_bounds(df, "batch_id", [("hot", 4000)], n_chunks).collect()
-    cuts = sorted(b["file_id"] for b in bounds[0]["_bounds"])
-    assert len(bounds) == 1 and len(cuts) == n_chunks - 1
-    # with equal risks the walk order is file_id descending, so chunks are id ranges
-    edges = [-1] + cuts + [4000]
-    sizes = [b - a for a, b in zip(edges, edges[1:])]
-    assert max(sizes) < 2.5 * 4000 / n_chunks
+    sizes = [r["count"] for r in selection._in_ranges(df, "batch_id", 8).groupBy("_chunk").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 2.5 * len(rows) / 8

@@ -140,17 +140,23 @@ def error_bound(factor: float, target: float = 1e-15, slack: float = 0.1) -> flo
     """Per-bit error rate a batch may keep: target/factor with a relative slack."""
     if factor < 0:
         raise ValueError(f"factor must be >= 0, got {factor}")
-    if factor != int(factor):
-        # Results are kept by whole factor; 0.5 would be filed as 0.
-        raise ValueError(f"factor must be a whole number, got {factor}")
     if factor == 0:
         return float("inf")
     return (1.0 + slack) * target / factor
 
 
+def check_factors(factors) -> None:
+    """Reject factors that results can't be kept by: negative ones, and 0.5, which would be filed as 0."""
+    for factor in factors:
+        error_bound(factor)
+        if factor != int(factor):
+            raise ValueError(f"factor must be a whole number, got {factor}")
+
+
 def batches_within_budget(eligible: DataFrame, factors=(1, 2, 10, 100),
                           bits_per_unit: int = 8) -> DataFrame:
     """Per batch and factor: whether the unverified per-bit error rate already meets the target."""
+    check_factors(factors)
     per_batch = batch_error(eligible).withColumn(
         "rate", F.try_divide(F.col("exactly_one"), F.col("total_blocks") * bits_per_unit))
     flags = F.array(*[F.struct(F.lit(int(f)).alias("factor"),

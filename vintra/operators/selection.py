@@ -15,11 +15,11 @@ files with ``pos > keep`` are the selection.  Because E is not monotone for
 large risks, filtering rows on the predicate would be wrong; the maximum is.
 
 A window over a whole batch would hand a hot batch (one may hold a third of
-all files) to a single task.  :func:`risk_walk` therefore cuts every batch
-larger than ``chunk_rows`` into contiguous ranges of the walk order, at cut
-points taken from a hash sample of the batch, runs the window per (batch,
-chunk), and adds the totals of the preceding chunks, which come from a small
-per-chunk table.
+all files) to a single task.  Where a batch has more than ``chunk_rows`` files,
+:func:`risk_walk` therefore range-partitions all files once by batch and walk
+order, so that a batch lies in as many partitions as its size asks for, and
+stores them.  The window runs per batch and partition, and the totals of the
+partitions before come from a small table.
 """
 
 from __future__ import annotations
@@ -33,8 +33,6 @@ from vintra.operators.risk import error_bound, error_terms, exactly_one
 
 # Largest batch walked by a single window task; bigger ones are cut in chunks.
 DEFAULT_CHUNK_ROWS = 2_000_000
-# Number of risk ranges a batch larger than the chunk size is cut into.
-DEFAULT_CHUNKS = 64
 
 _SUMS = ("_log_keep", "_odds", "_certain", "size_blocks", "_failed")
 
@@ -45,15 +43,6 @@ def group_sizes(rows: DataFrame, group: str = "batch_id") -> DataFrame:
     return rows.groupBy(group).agg(F.count(F.lit(1)).alias("_rows"))
 
 
-def hot_groups(sizes: DataFrame, group: str, chunk_rows: int) -> list:
-    """(group, rows) of the groups with more than ``chunk_rows`` rows.
-
-    Their number is at most total rows / chunk_rows, which bounds what this
-    brings to the Spark driver.
-    """
-    return [(r[group], r["_rows"]) for r in sizes.where(F.col("_rows") > chunk_rows).collect()]
-
-
 @dataclass(frozen=True)
 class RiskWalk:
     """Walked files of every batch, and whether hot batches were cut into chunks.
@@ -70,7 +59,7 @@ class RiskWalk:
 
 
 def risk_walk(eligible: DataFrame, group: str = "batch_id", chunk_rows: int = DEFAULT_CHUNK_ROWS,
-              n_chunks: int = DEFAULT_CHUNKS, sizes: DataFrame | None = None) -> RiskWalk:
+              sizes: DataFrame | None = None) -> RiskWalk:
     """Each eligible file with its walk position and running sums within its batch.
 
     Adds: pos (1-based, risk ascending then file_id descending), n and T (the
@@ -79,9 +68,8 @@ def risk_walk(eligible: DataFrame, group: str = "batch_id", chunk_rows: int = DE
     running size ``walk_blocks`` and failed-file count ``walk_failed``.
 
     When no batch has more than ``chunk_rows`` files this is one window pass
-    (one shuffle on the batch key).  Otherwise the hot batches are cut into
-    ``n_chunks`` ranges of the walk order and walked chunk by chunk, see the
-    module notes.  ``sizes`` (see :func:`group_sizes`) may give upper bounds
+    (one shuffle on the batch key).  Otherwise all batches are walked range by
+    range, see the module notes; the results are the same.  ``sizes`` (see :func:`group_sizes`) may give upper bounds
     on the batch sizes from a cheaper source, such as the raw registrations,
     so that finding hot batches does not run the eligibility joins twice.
     """
@@ -91,10 +79,11 @@ def risk_walk(eligible: DataFrame, group: str = "batch_id", chunk_rows: int = DE
                            .alias("_failed"))
     if sizes is None:
         sizes = group_sizes(rows, group)
-    hot = hot_groups(sizes, group, chunk_rows)
-    if not hot:
+    largest, total = sizes.agg(F.max("_rows"), F.sum("_rows")).first()
+    if (largest or 0) <= chunk_rows:
         return RiskWalk(_walk_whole(rows, group, terms), False, group)
-    return RiskWalk(_walk_chunked(rows, group, hot, n_chunks, terms), True, group)
+    # Ranges come from a sample, so they are planned at half the size that they may have.
+    return RiskWalk(_walk_chunked(rows, group, 2 * total // chunk_rows + 1, terms), True, group)
 
 
 def _finish(walked: DataFrame, total: dict, terms) -> DataFrame:
@@ -119,44 +108,14 @@ def _walk_whole(rows: DataFrame, group: str, terms) -> DataFrame:
             .drop(*terms, "_failed", *[f"_r{c}" for c in _SUMS]))
 
 
-def _chunk_bounds(rows: DataFrame, group: str, hot: list, n_chunks: int,
-                  sample_per_chunk: int = 64) -> DataFrame:
-    """Per hot group, ``n_chunks - 1`` cut points in walk order (risk, then file_id descending).
+def _in_ranges(rows: DataFrame, group: str, n_ranges: int) -> DataFrame:
+    """``rows`` in ``n_ranges`` stored ranges of the walk order, numbered by ``_chunk``."""
+    return (rows.repartitionByRange(n_ranges, F.col(group), F.asc("risk"), F.desc("file_id"))
+            .withColumn("_chunk", F.spark_partition_id()).checkpoint())
 
-    Cut points come from a deterministic hash sample of each hot group's rows
-    (about ``sample_per_chunk`` rows per chunk), ordered by the full walk key,
-    as a range partitioner samples its input.  Because file_id breaks ties,
-    chunks stay balanced even when many files share one risk value.  The
-    result has at most (hot groups x n_chunks) rows.
-    """
-    spark = rows.sparkSession
-    want = n_chunks * sample_per_chunk
-    rates = spark.createDataFrame([(k, min(1.0, want / n)) for k, n in hot],
-                                  [group, "_rate"])
-    draw = F.pmod(F.xxhash64(F.col("file_id")), F.lit(1 << 31)) / F.lit(float(1 << 31))
-    sample = (rows.select(group, "risk", "file_id").join(F.broadcast(rates), group)
-              .where(draw < F.col("_rate")))
-    order = Window.partitionBy(group).orderBy(F.asc("risk"), F.desc("file_id"))
-    ranked = sample.select(group, "risk", "file_id",
-                           F.row_number().over(order).alias("_i"),
-                           F.count(F.lit(1)).over(Window.partitionBy(group)).alias("_m"))
-    # a cut wherever the sample position crosses a multiple of m / n_chunks
-    share = lambda i: F.floor(i * n_chunks / F.col("_m"))
-    cuts = ranked.where((share(F.col("_i")) != share(F.col("_i") - 1))
-                        & (F.col("_i") < F.col("_m")))
-    return cuts.groupBy(group).agg(
-        F.collect_list(F.struct("risk", "file_id")).alias("_bounds"))
-
-
-def _walk_chunked(rows: DataFrame, group: str, hot: list, n_chunks: int, terms) -> DataFrame:
-    bounds = _chunk_bounds(rows, group, hot, n_chunks)
-    # a row's chunk is the number of cut points it comes after in walk order
-    after = lambda b: (b["risk"] < F.col("risk")) | (
-        (b["risk"] == F.col("risk")) & (b["file_id"] > F.col("file_id")))
-    chunk = F.coalesce(F.size(F.filter("_bounds", after)), F.lit(0))
-    tagged = rows.join(F.broadcast(bounds), group, "left").withColumn("_chunk", chunk) \
-        .drop("_bounds")
 
+def _walk_chunked(rows: DataFrame, group: str, n_ranges: int, terms) -> DataFrame:
+    tagged = _in_ranges(rows, group, n_ranges)
     stats = tagged.groupBy(group, "_chunk").agg(
         F.count(F.lit(1)).alias("_c_n"), *[F.sum(c).alias(f"_c{c}") for c in _SUMS])
     before = Window.partitionBy(group).orderBy("_chunk").rowsBetween(

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintra.operators.risk import eligible_files, error_bound, orphan_files
+from vintra.operators.risk import check_factors, eligible_files, orphan_files
 from vintra.operators.selection import (DEFAULT_CHUNK_ROWS, batch_selection_summary,
                                        group_sizes, risk_walk, selected_files)
 from vintra.sources.sinks import append_once
@@ -36,13 +36,14 @@ def selective_verification_job(files: DataFrame, drives: DataFrame, scores: Data
     by factor and workload); a batch already logged for this factor is not
     appended again, so a restarted run adds no duplicates.
     """
-    error_bound(factor)  # rejects a negative factor before any work is done
+    check_factors([factor])
     eligible = eligible_files(files, drives, scores, models)
     if output_dir:
         eligible = eligible.checkpoint()
     walk = risk_walk(eligible, chunk_rows=chunk_rows)
     results = batch_selection_summary(walk, [factor])
     if output_dir:
+        results = results.checkpoint()  # one row per batch, for the log and the caller
         orphan_files(files, drives, scores, models).write.mode("overwrite").parquet(
             f"{output_dir}/quarantine")
         # By range, so that a large batch is spread over several files.
@@ -63,6 +64,7 @@ def verification_factor_sweep(files: DataFrame, drives: DataFrame, scores: DataF
     All factors come out of one walk and one aggregation: each factor's
     selection is the walk prefix above its own largest passing position.
     """
+    check_factors(factors)
     eligible = eligible_files(files, drives, scores, models)
     walk = risk_walk(eligible, chunk_rows=chunk_rows, sizes=group_sizes(files))
     per_batch = batch_selection_summary(walk, factors)
