@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from vintra.operators import (drives as drv, features, metrics, risk, samples, selection,
                               splits, tuning)
 from vintra.operators.linear import Penalty
-from vintra.plans import forest_jobs, linear_jobs, score_merge, verification_jobs
+from vintra.plans import forest_jobs, linear_jobs, model_selection, score_merge, verification_jobs
 from vintra.session import run_dir
 from vintra.sources import registrations
 from vintra.sources.tables import LABEL, Tables
@@ -147,10 +147,16 @@ def elastic_net_quality_job(spark, folder):
 
 
 def prediction_preview(spark, folder):
-    split = splits.random_split(samples.graded_samples(_t(spark, folder).wine_samples))
-    fit = linear_jobs.fit_linear(split.where("split = 'train'"), linear_jobs.ELASTIC_NET)
-    test = split.where("split = 'test'")
-    return metrics.preview(test.withColumn("prediction", fit.prediction()))
+    return metrics.preview(elastic_net_predictions(spark, folder))
+
+
+def elastic_net_predictions(spark, folder):
+    return linear_jobs.elastic_net_predictions(_t(spark, folder).wine_samples)
+
+
+def quality_model_selection_job(spark, folder):
+    return model_selection.quality_model_selection_job(spark, _t(spark, folder).wine_samples,
+                                                       run_dir(spark, "quality-model"))
 
 
 def hashed_elastic_net_job(spark, folder):
@@ -215,6 +221,11 @@ def approx_calibrated_quantiles(spark, folder):
     return drv.approx_calibrated_quantiles(*_fleet(spark, folder))
 
 
+def failure_score_auc(spark, folder):
+    t = _t(spark, folder)
+    return drv.failure_score_auc(t.drives, t.drive_scores)
+
+
 def upsert_current_scores(spark, folder):
     scores = _t(spark, folder).drive_scores
     return score_merge.upsert_current_scores(spark, scores,
@@ -255,7 +266,8 @@ def batches_within_budget(spark, folder):
 
 
 def drive_risk_exposure(spark, folder):
-    return risk.drive_risk_exposure(_eligible(spark, folder))
+    t = _t(spark, folder)
+    return risk.drive_risk_exposure(t.files, t.drives, t.drive_scores, t.drive_models)
 
 
 def approx_risk_quantiles(spark, folder):
@@ -311,6 +323,16 @@ def verification_factor_sweep(spark, folder):
                                                        t.drive_models)
 
 
+def selection_backtest_job(spark, folder):
+    t = _t(spark, folder)
+    return verification_jobs.selection_backtest(t.files, t.drives, t.drive_scores, t.drive_models)
+
+
+def drive_read_queues_job(spark, folder):
+    t = _t(spark, folder)
+    return verification_jobs.drive_read_queues(t.files, t.drives, t.drive_scores, t.drive_models)
+
+
 # --- streams ----------------------------------------------------------------------
 
 def stream_grade_counts(spark, folder):

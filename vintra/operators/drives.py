@@ -10,11 +10,12 @@ failed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vintra.functions.columns import calibrated_probability, normalized_model
 from vintra.operators.joins import bounded_broadcast
+from vintra.operators.running import sums_before
 
 # Drive models are a small dimension table; broadcasting it is only done
 # after its row count has been checked against this bound.
@@ -122,6 +123,46 @@ def approx_calibrated_quantiles(drives: DataFrame, scores: DataFrame, models: Da
             .select("model", F.inline(pairs)))
 
 
+def score_history(scores: DataFrame) -> DataFrame:
+    """Each drive's current score as it was known over time.
+
+    One row per drive and load time with a score: ``score`` is the current one
+    from ``known_from`` until just before ``known_until`` (null: until now).
+    """
+    by_load = (scores.where(F.col("score").isNotNull()).groupBy("drive_id", "loaded_at")
+               .agg(F.max(F.struct("score_date", "loaded_at", "score")).alias("_row")))
+    order = Window.partitionBy("drive_id").orderBy("loaded_at")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return by_load.select("drive_id", F.col("loaded_at").alias("known_from"),
+                          F.lead("loaded_at").over(order).alias("known_until"),
+                          F.max("_row").over(so_far)["score"].alias("score"))
+
+
+def failure_score_auc(drives: DataFrame, scores: DataFrame) -> DataFrame:
+    """Per drive model: how often a failed drive-day has a higher score than a healthy one.
+
+    A drive-day's score is the last loaded non-null one, then the highest.  Days
+    are counted per model and score first, so equal scores are one row; each
+    failed day then beats the healthy days of lower scores and half of its own.
+    """
+    scored = F.max(F.when(F.col("score").isNotNull(), F.struct("loaded_at", "score")))
+    days = (scores.groupBy("drive_id", "score_date")
+            .agg(scored.alias("_last"), F.coalesce(F.max(F.col("failed") == 1), F.lit(False)).alias("_failed"))
+            .where(F.col("_last").isNotNull()))
+    models = (drives.select("drive_id", normalized_model("model").alias("model"))
+              .where(F.col("model").isNotNull()))
+    counts = (days.join(models, "drive_id").groupBy("model", F.col("_last.score").alias("score"))
+              .agg(F.count_if("_failed").alias("failed"), F.count_if(~F.col("_failed")).alias("healthy")))
+    won = F.col("failed") * (F.col("healthy_before") + F.col("healthy") / 2)
+    return (sums_before(counts, "model", [F.asc("score")], ["healthy"])
+            .groupBy("model")
+            .agg(F.sum(F.col("failed") + F.col("healthy")).alias("n_days"),
+                 F.sum("failed").alias("failed_days"), F.sum(won).alias("_won"),
+                 F.sum("healthy").cast("double").alias("_healthy"))
+            .select("model", "n_days", "failed_days",
+                    F.try_divide("_won", F.col("failed_days") * F.col("_healthy")).alias("auc")))
+
+
 def upsert_summary(scores: DataFrame) -> DataFrame:
     """Current row, failure flag and distinct-row count per scored drive."""
     distinct_rows = scores.dropDuplicates()

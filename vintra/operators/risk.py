@@ -21,7 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vintra.operators.drives import current_scores, drive_table
+from vintra.functions.columns import calibrated_probability
+from vintra.operators.drives import attach_priors, current_scores, drive_table, score_history
 
 # Divisor turning calibrated probability times size into a per-file risk.
 RISK_DIVISOR = 2e10
@@ -37,18 +38,54 @@ def unique_files(files: DataFrame, columns=None) -> DataFrame:
     return (files.select(*columns) if columns else files).distinct()
 
 
-def eligible_files(files: DataFrame, drives: DataFrame, scores: DataFrame,
-                   models: DataFrame, divisor: float = RISK_DIVISOR) -> DataFrame:
+#: What selection needs to know of a file.
+FILE_COLUMNS = ("file_id", "batch_id", "workload", "drive_id", "size_blocks")
+
+
+def sized_files(files: DataFrame, columns=FILE_COLUMNS) -> DataFrame:
+    """One row per file that has a size and a drive."""
+    return (unique_files(files, columns)
+            .where(F.col("size_blocks").isNotNull() & F.col("drive_id").isNotNull()))
+
+
+def calibrated_drives(drives: DataFrame, scores: DataFrame, models: DataFrame) -> DataFrame:
+    """Drives with a current score and priors: model, outcome and calibrated probability."""
+    return (drive_table(drives, scores, models)
+            .where(F.col("known") & F.col("score").isNotNull())
+            .select("drive_id", "model", "outcome", "calibrated"))
+
+
+def eligible_files(files: DataFrame, drives: DataFrame, scores: DataFrame, models: DataFrame,
+                   divisor: float = RISK_DIVISOR, columns=FILE_COLUMNS) -> DataFrame:
     """Files that can enter risk selection, with their drive's outcome, calibration and risk."""
-    per_drive = (drive_table(drives, scores, models)
-                 .where(F.col("known") & F.col("score").isNotNull())
-                 .select("drive_id", "model", "outcome", "calibrated"))
-    return (unique_files(files, ["file_id", "batch_id", "workload", "drive_id", "size_blocks"])
-            .where(F.col("size_blocks").isNotNull() & F.col("drive_id").isNotNull())
-            .join(per_drive, "drive_id")
+    return (sized_files(files, columns)
+            .join(calibrated_drives(drives, scores, models), "drive_id")
             .withColumn("risk", F.col("calibrated") * F.col("size_blocks") / F.lit(divisor)))
 
 
+def eligible_when_written(files: DataFrame, drives: DataFrame, scores: DataFrame, models: DataFrame,
+                          divisor: float = RISK_DIVISOR) -> DataFrame:
+    """Eligible files by the scores loaded when each was written; outcome is what came later.
+
+    ``outcome`` is 1 when the drive failed on or after the (UTC) day of the
+    file's creation.  A file meets exactly one row of its drive's score history.
+    """
+    failures = (scores.where(F.col("failed") == 1).groupBy("drive_id")
+                .agg(F.max("score_date").alias("last_failure")))
+    history = (score_history(scores)
+               .join(attach_priors(drives, models).where("known"), "drive_id")
+               .join(failures, "drive_id", "left")
+               .select("drive_id", "model", "known_from", "known_until", "last_failure",
+                       calibrated_probability("score", "pi", "rho").alias("calibrated")))
+    written = F.date_from_unix_date(F.floor(F.unix_seconds("created_at") / 86400).cast("int"))
+    return (sized_files(files, [*FILE_COLUMNS, "created_at"]).join(history, "drive_id")
+            .where((F.col("created_at") >= F.col("known_from"))
+                   & (F.col("known_until").isNull() | (F.col("created_at") < F.col("known_until"))))
+            .withColumn("outcome", F.coalesce((F.col("last_failure") >= written).cast("int"), F.lit(0)))
+            .withColumn("risk", F.col("calibrated") * F.col("size_blocks") / F.lit(divisor))
+            .drop("known_from", "known_until", "last_failure", "created_at"))
+
+
 def item_risk(files: DataFrame, drives: DataFrame, scores: DataFrame,
               models: DataFrame) -> DataFrame:
     return eligible_files(files, drives, scores, models).select(
@@ -167,14 +204,20 @@ def batches_within_budget(eligible: DataFrame, factors=(1, 2, 10, 100),
             .select("batch_id", "factor", "rate", "within_budget"))
 
 
-def drive_risk_exposure(eligible: DataFrame) -> DataFrame:
-    """Files, batches, blocks and summed risk held on each drive."""
-    return (eligible.groupBy("drive_id")
-            .agg(F.count(F.lit(1)).alias("n_files"),
-                 F.countDistinct("batch_id").alias("n_batches"),
-                 F.sum("size_blocks").cast("long").alias("total_blocks"),
-                 F.sum("risk").alias("total_risk"),
-                 F.max("outcome").alias("outcome")))
+def drive_risk_exposure(files: DataFrame, drives: DataFrame, scores: DataFrame, models: DataFrame,
+                        divisor: float = RISK_DIVISOR) -> DataFrame:
+    """Files, batches, blocks and summed risk held on each drive.
+
+    Files are summed per drive before the join, so a drive holding many of them
+    meets its score as one row.
+    """
+    held = (sized_files(files).groupBy("drive_id")
+            .agg(F.count(F.lit(1)).alias("n_files"), F.countDistinct("batch_id").alias("n_batches"),
+                 F.sum("size_blocks").cast("long").alias("total_blocks")))
+    return (held.join(calibrated_drives(drives, scores, models), "drive_id")
+            .select("drive_id", "n_files", "n_batches", "total_blocks",
+                    (F.col("calibrated") * F.col("total_blocks") / F.lit(divisor)).alias("total_risk"),
+                    "outcome"))
 
 
 def approx_risk_quantiles(eligible: DataFrame, accuracy: int = 10_000) -> DataFrame:

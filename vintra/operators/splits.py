@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from vintra.functions.columns import SPLIT_SEED, seeded_uniform
 from vintra.sources.tables import LABEL
 
-DEFAULT_BUCKETS = 1024
+#: Tasks that rank the samples at most; at 10^11 samples each ranks about 6 million.
+DEFAULT_BUCKETS = 16_384
 
 
 def with_draw(df: DataFrame, key: str = "sample_id", seed: int = SPLIT_SEED,

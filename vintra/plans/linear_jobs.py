@@ -62,6 +62,13 @@ def elastic_net_quality_job(spark: SparkSession, wine: DataFrame) -> DataFrame:
         "n_train bigint, n_test bigint, r2 double, weighted_f1 double")
 
 
+def elastic_net_predictions(wine: DataFrame) -> DataFrame:
+    """Held-out samples with the grade that the elastic net of the training split predicts."""
+    split = random_split(graded_samples(wine))
+    fit = fit_linear(split.where("split = 'train'"), ELASTIC_NET)
+    return split.where("split = 'test'").select("sample_id", fit.prediction().alias("prediction"), LABEL)
+
+
 def score_unlabelled_samples(wine: DataFrame, output_path: str | None = None) -> DataFrame:
     """Predict grades of ungraded samples with the elastic net fitted on all graded ones.
 

@@ -14,9 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintra.operators.risk import check_factors, eligible_files, orphan_files
+from vintra.operators.risk import (FILE_COLUMNS, check_factors, eligible_files, eligible_when_written,
+                                   orphan_files)
+from vintra.operators.running import sums_before
 from vintra.operators.selection import (DEFAULT_CHUNK_ROWS, batch_selection_summary,
-                                       group_sizes, risk_walk, selected_files)
+                                       group_sizes, risk_walk, selected_files, selection_flags)
 from vintra.sources.sinks import append_once
 
 # Factors compared by the sweep: how much lower than the base target the
@@ -74,5 +76,37 @@ def verification_factor_sweep(files: DataFrame, drives: DataFrame, scores: DataF
                  F.avg("capture_rate").alias("mean_capture_rate")))
 
 
+def selection_backtest(files: DataFrame, drives: DataFrame, scores: DataFrame, models: DataFrame,
+                       factor: int = 2, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Select with the scores known when each file was written; count later failures caught.
+
+    One row per batch: ``hits`` files lie on drives that failed on or after the
+    day the file was written, and ``captured`` of them were selected.
+    """
+    eligible = eligible_when_written(files, drives, scores, models)
+    walk = risk_walk(eligible, chunk_rows=chunk_rows, sizes=group_sizes(files))
+    return batch_selection_summary(walk, [factor]).select(
+        "batch_id", "n_files", "n_selected", F.col("failures").alias("hits"), "captured", "overhead",
+        "capture_rate")
+
+
+def drive_read_queues(files: DataFrame, drives: DataFrame, scores: DataFrame, models: DataFrame,
+                      factor: int = 2, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """The selected files of all batches as one read queue per drive, largest file first.
+
+    On one drive the larger file is the riskier one.  ``bytes_before`` is what
+    the drive reads before it reaches the file, for timing the run.
+    """
+    eligible = eligible_files(files, drives, scores, models, columns=[*FILE_COLUMNS, "block_bytes"])
+    walk = risk_walk(eligible, chunk_rows=chunk_rows, sizes=group_sizes(files))
+    selected = selection_flags(walk, factor).where("selected").select(
+        "drive_id", "file_id", "batch_id", "size_blocks",
+        (F.col("size_blocks") * F.col("block_bytes")).alias("bytes"), F.lit(1).alias("files"))
+    queued = sums_before(selected, "drive_id", [F.desc("size_blocks"), F.asc("file_id")], ["bytes", "files"])
+    return queued.join(drives.select("drive_id", "datacenter"), "drive_id").select(
+        "datacenter", "drive_id", (F.col("files_before") + 1).alias("position"), "file_id", "batch_id",
+        "bytes", "bytes_before")
+
+
 def read_log(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.parquet(f"{output_dir}/results")

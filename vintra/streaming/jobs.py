@@ -26,8 +26,8 @@ def stream_grade_counts(spark: SparkSession, folder: str, root: str) -> DataFram
 
 def stream_batch_totals(spark: SparkSession, folder: str, root: str) -> DataFrame:
     totals = q.batch_totals_stream(q.table_stream(spark, folder, "files"))
-    q.run_available(q.write_state(totals, f"{root}/table", f"{root}/checkpoint"))
-    return spark.read.parquet(f"{root}/table")
+    q.run_available(q.write_changes(totals, f"{root}/table", f"{root}/checkpoint"))
+    return q.latest_rows(spark, f"{root}/table", "batch_id")
 
 
 def stream_current_scores(spark: SparkSession, folder: str, root: str) -> DataFrame:

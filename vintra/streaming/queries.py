@@ -3,13 +3,12 @@
 Every query keeps its progress in a checkpoint folder, so a restart resumes
 from the last committed micro-batch and applies no row twice:
 
-* small running aggregates (grade counts, batch totals) are stateful
-  aggregations whose full result is written by ``foreachBatch`` on each
-  trigger (the output table always equals the state; replaying a batch
-  rewrites the same rows);
-* the per-drive current score is upserted: update mode hands each trigger
-  only the drives it changed, stored per epoch, and the keyed table is each
-  drive's latest stored row;
+* grade counts are a small stateful aggregation whose full result is written
+  by ``foreachBatch`` on each trigger (the output table always equals the
+  state; replaying a batch rewrites the same rows);
+* per-drive current scores and per-batch totals are upserted: update mode
+  hands each trigger only the keys it changed, stored per epoch, and the keyed
+  table is each key's latest stored row;
 * per-row outputs (scored samples, quarantined files) go to the Parquet file
   sink, which is exactly-once with a checkpoint;
 * repeated rows are removed by ``dropDuplicates`` on the key.  No watermark
@@ -30,8 +29,8 @@ from pyspark.sql import functions as F
 from vintra.functions.columns import all_not_null, round_half_away
 from vintra.operators.drives import drive_table
 from vintra.operators.linear import LinearFit
-from vintra.operators.selection import batch_selection_summary, risk_walk
-from vintra.operators.risk import eligible_files
+from vintra.operators.selection import batch_selection_summary, group_sizes, risk_walk
+from vintra.operators.risk import FILE_COLUMNS, eligible_files
 from vintra.sources.sinks import read_if_exists
 from vintra.sources.tables import LABEL, MEASUREMENTS, SCHEMAS
 
@@ -216,7 +215,9 @@ class BatchSelectionSink:
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         stored = f"{self.root}/seen/epoch={epoch}"
-        (batch.withColumn("bucket", self._bucket()).repartition("bucket")
+        # A large batch is one bucket, so its files are spread over several tasks.
+        (batch.select(*FILE_COLUMNS).withColumn("bucket", self._bucket())
+         .repartition("bucket", F.pmod(F.xxhash64("file_id"), F.lit(8)))
          .write.mode("overwrite").partitionBy("bucket").parquet(stored))
         arrived = spark.read.parquet(stored)
         touched = arrived.select("batch_id").distinct()
@@ -226,7 +227,8 @@ class BatchSelectionSink:
                 .where((F.col("epoch") <= epoch) & F.col("bucket").isin(hit))
                 .drop("epoch", "bucket"))
         files = seen.join(touched, "batch_id", "left_semi")
-        walk = risk_walk(eligible_files(files, self.drives, self.scores, self.models))
+        walk = risk_walk(eligible_files(files, self.drives, self.scores, self.models),
+                         sizes=group_sizes(files))
         summary = batch_selection_summary(walk, [self.factor])
         summary.write.mode("overwrite").parquet(f"{self.root}/lists/epoch={epoch}")
 
