@@ -1,13 +1,16 @@
 """Model choice, score ranking, read queues and the backtest against plain recomputations."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from vintra import catalog
 from vintra.operators import risk
 from vintra.operators.running import sums_before
+from vintra.operators.samples import graded_samples
+from vintra.operators.tuning import lasso_grid_search
 from vintra.plans import model_selection
-from vintra.sources.tables import read_table
+from vintra.sources.tables import MEASUREMENTS, read_table
 
 
 @pytest.fixture(params=["small_folder", "odd_folder"])
@@ -108,3 +111,18 @@ def test_best_model_grades_every_ungraded_sample(spark, small_folder, scratch):
     unlabelled = catalog.score_unlabelled_samples(spark, small_folder)
     assert sorted(r[0] for r in grades.select("sample_id").collect()) == sorted(
         r[0] for r in unlabelled.select("sample_id").collect())
+
+
+def test_written_lasso_is_the_optimum_for_the_chosen_alpha(spark, small_folder, scratch):
+    wine = read_table(spark, small_folder, "wine_samples")
+    grid = lasso_grid_search(spark, wine, coefficients_path=f"{scratch}/terms").where("best").collect()
+    terms = {r[0]: r[1] for r in spark.read.parquet(f"{scratch}/terms").collect()}
+    rows = graded_samples(wine).toPandas()
+    x, slopes = rows[list(MEASUREMENTS)].to_numpy(), np.array([terms[m] for m in MEASUREMENTS])
+    fitted = x @ slopes
+    left = rows.quality - rows.quality.mean() - (fitted - fitted.mean())
+    pull = (x - x.mean(axis=0)).T @ left.to_numpy() / len(rows)
+    alpha = grid[0]["alpha"]
+    # A slope in use is pulled by exactly alpha towards its sign, an unused one by no more.
+    assert len(grid) == 1 and np.allclose(pull[slopes != 0], alpha * np.sign(slopes[slopes != 0]), rtol=1e-6)
+    assert (np.abs(pull[slopes == 0]) <= alpha * (1 + 1e-6)).all()
