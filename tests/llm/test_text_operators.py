@@ -245,8 +245,11 @@ def test_token_ids_and_counts_equal_the_libraries(spark, documents, texts):
     assert {i: r["n"] for i, r in got.items()} == {i: len(model.encode(t or "")) for i, t in texts.items()}
 
 
-def test_search_finds_the_best(spark, documents, texts, monkeypatch):
+@pytest.mark.parametrize("broadcast_bytes", [ranked_search.BROADCAST_BYTES, 0])
+def test_search_finds_the_best(spark, documents, texts, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(ranked_search, "BLOCK_DOCUMENTS", 4)
+    monkeypatch.setattr(ranked_search, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(ranked_search, "QUERY_BLOCK", 3)
     terms = {i: Counter(re.findall(r"[0-9a-z\x80-\U0010ffff]+", (t or "").translate(SMALL_LETTERS)))
              for i, t in texts.items()}
     n, mean = len(texts), sum(sum(c.values()) for c in terms.values()) / len(texts)

@@ -41,8 +41,9 @@ CLOSE = 1e-6
 BYTES = np.arange(256)
 NO_TERM = ~((BYTES >= 128) | np.isin(BYTES, list(b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")))
 
-INDEX = ("shard bigint, n_documents bigint, n_words bigint, doc_ids binary, lengths binary, terms binary, starts binary, "
-         "documents binary, counts binary")
+#: Arrays of an index shard.
+LISTS = ("doc_ids", "lengths", "terms", "starts", "documents", "counts")
+INDEX = "shard bigint, n_documents bigint, n_words bigint, " + ", ".join(f"{name} binary" for name in LISTS)
 
 
 def term_counts(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -75,8 +76,8 @@ def build_index(documents: DataFrame) -> DataFrame:
                 "terms": distinct.tobytes(), "starts": starts.astype(np.int64).tobytes(),
                 "documents": owner[order].astype(np.int32).tobytes(),
                 "counts": counts[order].astype(np.int32).tobytes()}],
-                schema=pa.schema([*((c, pa.int64()) for c in ("shard", "n_documents", "n_words")), *((c, pa.binary()) for c in (
-                    "doc_ids", "lengths", "terms", "starts", "documents", "counts"))]))
+                schema=pa.schema([*((c, pa.int64()) for c in ("shard", "n_documents", "n_words")),
+                                  *((c, pa.binary()) for c in LISTS)]))
 
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
@@ -199,29 +200,39 @@ def search(documents: DataFrame, queries: DataFrame, top: int = TOP) -> DataFram
     n_blocks, size = blocks.agg(F.max("query_block") + 1, F.sum(F.octet_length("terms") * 2)).first()
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        loaded, shard = None, None
+        place, shards = None, []
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
-                if loaded != row["shard"]:
-                    loaded, shard = row["shard"], Shard(row, mean_length)
+                if row["place"] != place:
+                    place, shards = row["place"], []
+                if row["query_block"] < 0:
+                    shards.append(Shard(row, mean_length))
+                    continue
+                if row["ids"] is None:
+                    continue
                 ids, ends = (np.frombuffer(row[c], np.int64) for c in ("ids", "ends"))
                 terms, weights = np.frombuffer(row["query_terms"], np.uint64), np.frombuffer(row["weights"])
-                found = [shard.search(terms[a:b], weights[a:b], top) for a, b in zip(np.append(0, ends[:-1]), ends)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(ids, [len(d) for d, _ in found])),
-                     pa.array(np.concatenate([d for d, _ in found])), pa.array(np.concatenate([s for _, s in found]))],
-                    names=["query_id", "doc_id", "score"])
-
-    # Every shard meets every block of queries.
+                for shard in shards:
+                    found = [shard.search(terms[a:b], weights[a:b], top) for a, b in zip(np.append(0, ends[:-1]), ends)]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.repeat(ids, [len(d) for d, _ in found])),
+                         pa.array(np.concatenate([d for d, _ in found])),
+                         pa.array(np.concatenate([s for _, s in found]))], names=["query_id", "doc_id", "score"])
+
+    # Every shard comes once, as block -1, with every block of queries after it.
     blocks = blocks.withColumnRenamed("terms", "query_terms")
-    meetings = index.withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit((n_blocks or 1) - 1))))
     if (size or 0) <= BROADCAST_BYTES:
-        meetings = meetings.join(F.broadcast(blocks), "query_block")
+        turns = F.explode(F.sequence(F.lit(-1).cast("bigint"), F.lit((n_blocks or 0) - 1).cast("bigint")))
+        meetings = (index.withColumnRenamed("shard", "place").withColumn("query_block", turns)
+                    .select("place", "query_block", *(F.when(F.col("query_block") < 0, F.col(c)).alias(c) for c in LISTS))
+                    .join(F.broadcast(blocks), "query_block", "left"))
     else:
-        place = F.pmod(F.xxhash64("shard"), F.lit(n_shards))
-        blocks = blocks.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
-        meetings = meetings.withColumn("place", place).join(blocks, ["query_block", "place"])
+        places = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n_shards - 1).cast("bigint")))
+        meetings = (index.select(F.pmod(F.xxhash64("shard"), F.lit(n_shards)).alias("place"),
+                                 F.lit(-1).cast("bigint").alias("query_block"), *LISTS)
+                    .unionByName(blocks.withColumn("place", places), allowMissingColumns=True)
+                    .repartition("place").sortWithinPartitions("place", "query_block"))
     best = Window.partitionBy("query_id").orderBy(F.round("score", 6).desc(), "doc_id")
     return (meetings.mapInArrow(answer, "query_id bigint, doc_id bigint, score double")
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
