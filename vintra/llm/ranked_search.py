@@ -2,10 +2,11 @@
 
 Every shard indexes some thousand documents: for each term the documents that
 have it and how often, in blocks of neighbouring documents with the largest
-contribution that the term makes in each.  A query first adds up these maxima,
-which bounds the score of every document in a block.  Blocks are then scored
-from the highest bound down, and all those whose bound is below the k-th best
-score so far are skipped.  Scores use the document counts and lengths of the
+contribution that the term makes in each.  A query first scores its rarer terms
+everywhere, then adds up these maxima for its common ones, which bounds the
+score of every document in a block.  The common terms are then scored in the
+blocks with the highest bounds, and after that only in those whose bound
+reaches the k-th best score so far.  Scores use the document counts and lengths of the
 whole corpus, so the best k of all shards' best k are the true ones.
 
 Terms are runs of letters, digits and non-ASCII characters, A-Z lower-cased.
@@ -31,6 +32,8 @@ TOP = 10
 K1, B = 1.2, 0.75
 SHARD_WORDS = 4_000_000
 BLOCK_DOCUMENTS = 32
+#: Terms in more than one of this many documents of a shard are common: blocks are skipped for them.
+COMMON = 4
 #: Queries that are answered together.
 QUERY_BLOCK = 1000
 #: Size up to which the queries are sent to every executor; beyond it, they are dealt out with the shards.
@@ -157,30 +160,42 @@ class Shard:
         self.term_blocks = np.searchsorted(self.block_starts, self.starts)
         self.block_ends = np.append(self.block_starts[1:], len(block))
 
+    def add(self, scores: np.ndarray, starts: np.ndarray, ends: np.ndarray, weights: np.ndarray) -> None:
+        """Add what the postings in each range give, times the range's weight."""
+        postings, weight = ranges(starts, ends, weights)
+        scores += np.bincount(self.documents[postings], weight * self.parts[postings], minlength=len(scores))
+
     def search(self, terms: np.ndarray, weights: np.ndarray, top: int) -> tuple[np.ndarray, np.ndarray]:
         """The best ``top`` documents of the shard and their scores."""
         at = np.minimum(np.searchsorted(self.terms, terms), max(len(self.terms) - 1, 0))
         have = self.terms[at] == terms if len(self.terms) else np.zeros(len(terms), dtype=bool)
         at, weights = at[have], weights[have]
+        common = self.starts[at + 1] - self.starts[at] > len(self.doc_ids) // COMMON
+        scores = np.zeros(self.n_blocks * BLOCK_DOCUMENTS)
+        self.add(scores, self.starts[at[~common]], self.starts[at[~common] + 1], weights[~common])
+        at, weights = at[common], weights[common]
         lists, weight = ranges(self.term_blocks[at], self.term_blocks[at + 1], weights)
-        bounds = np.bincount(self.blocks[lists], weight * self.block_most[lists], minlength=self.n_blocks)
-        order = np.argsort(-bounds)
-        scores, least, done, step = np.zeros(len(self.doc_ids)), 0.0, 0, max(1, 2 * top // BLOCK_DOCUMENTS + 1)
-        while done < self.n_blocks and bounds[order[done]] > max(least - CLOSE, 0):
-            chosen = np.zeros(self.n_blocks, dtype=bool)
-            chosen[order[done:done + step]] = True
-            chosen &= bounds > max(least - CLOSE, 0)
-            own = chosen[self.blocks[lists]]
-            postings, value = ranges(self.block_starts[lists[own]], self.block_ends[lists[own]], weight[own])
-            scores += np.bincount(self.documents[postings], value * self.parts[postings], minlength=len(scores))
-            if len(scores) > top:
-                least = np.partition(scores, len(scores) - top)[-top]
-            done, step = done + step, 4 * step
+        blocks = self.blocks[lists]
+        bounds = (scores.reshape(-1, BLOCK_DOCUMENTS).max(axis=1)
+                  + np.bincount(blocks, weight * self.block_most[lists], minlength=self.n_blocks))
+        # Scores so far are too low where common terms are missing, so the k-th best is a safe limit.
+        least = kth_best(scores, top)
+        first = np.zeros(self.n_blocks, dtype=bool)
+        first[np.argsort(-bounds)[:2 * top]] = True
+        for chosen in (first, ~first):
+            own = np.flatnonzero((chosen & (bounds > max(least - CLOSE, 0)))[blocks])
+            self.add(scores, self.block_starts[lists[own]], self.block_ends[lists[own]], weight[own])
+            least = kth_best(scores, top)
+        scores = scores[:len(self.doc_ids)]
         found = np.flatnonzero(scores > max(least - CLOSE, 0))
         found = found[np.lexsort((self.doc_ids[found], -np.round(scores[found], 6)))][:top]
         return self.doc_ids[found], scores[found]
 
 
+def kth_best(scores: np.ndarray, k: int) -> float:
+    return float(np.partition(scores, -k)[-k]) if len(scores) >= k else 0.0
+
+
 def ranges(starts: np.ndarray, ends: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All numbers from each start up to its end, each with its range's value."""
     sizes = ends - starts
