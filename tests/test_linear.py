@@ -8,6 +8,7 @@ from pyspark.ml.regression import LinearRegression
 from vintra.operators import linear, tuning
 from vintra.operators.linear import Penalty, fit_linear
 from vintra.operators.samples import graded_samples
+from vintra.plans import linear_jobs
 from vintra.sources.tables import MEASUREMENTS, read_table
 
 
@@ -114,3 +115,12 @@ def test_grid_search_marks_one_best(spark, small_folder):
     best = [r for r in rows if r["best"]]
     assert len(best) == 1
     assert best[0]["mean_r2"] == max(r["mean_r2"] for r in rows)
+
+
+def test_hashed_pipeline_agrees_with_the_exact_elastic_net(spark, small_folder):
+    wine = read_table(spark, small_folder, "wine_samples")
+    hashed = linear_jobs.hashed_elastic_net_job(spark, wine, width=4096).first()
+    exact = linear_jobs.elastic_net_quality_job(spark, wine).first()
+    assert (hashed["n_train"], hashed["n_test"]) == (exact["n_train"], exact["n_test"])
+    assert hashed["r2"] == pytest.approx(exact["r2"], abs=1e-4)
+    assert hashed["weighted_f1"] == pytest.approx(exact["weighted_f1"], abs=0.02)
