@@ -14,6 +14,8 @@ from vintra.llm.tables import read_named, stored
 
 #: Words that the mix moves together: most documents then stay whole.
 MIX_BLOCK_WORDS = 1024
+#: Texts are copies if this percentage of their joint runs of so many words is in both.
+COPY_WORDS, COPY_PERCENT = 5, 80
 
 
 def like_documents(changed: DataFrame, columns: list[str]) -> DataFrame:
@@ -36,7 +38,7 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest doc_id."""
-    copies = (ngram_join.near_duplicates(docs).where("doc_id <> component_id")
+    copies = (ngram_join.near_duplicates(docs, COPY_WORDS, COPY_PERCENT).where("doc_id <> component_id")
               .select(F.col("doc_id").alias("_copy")))
     return docs.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
 

@@ -137,11 +137,12 @@ def test_suffixes_are_sorted():
     assert order.tolist() == sorted(range(len(data)), key=lambda i: data.tobytes()[i:])
 
 
-def test_near_duplicates(documents, texts):
+@pytest.mark.parametrize("n, percent", [(3, 90), (5, 80)])
+def test_near_duplicates(documents, texts, n, percent):
     sets = {}
     for i, text in texts.items():
         words = words_of((text or "").translate(SMALL_LETTERS))
-        sets[i] = set(zip(words, words[1:], words[2:])) if len(words) > 2 else {tuple(words)} - {()}
+        sets[i] = {tuple(words[k:k + n]) for k in range(max(1, len(words) - n + 1))} - {()}
     component = {i: i for i in sets}
     changed = True
     while changed:
@@ -149,9 +150,9 @@ def test_near_duplicates(documents, texts):
         for a in sets:
             for b in sets:
                 both = len(sets[a] & sets[b])
-                if component[a] > component[b] and both and 100 * both >= 90 * len(sets[a] | sets[b]):
+                if component[a] > component[b] and both and 100 * both >= percent * len(sets[a] | sets[b]):
                     component[a], changed = component[b], True
-    got = by_id(ngram_join.near_duplicates(documents))
+    got = by_id(ngram_join.near_duplicates(documents, n, percent))
     assert {i: (r["n_shingles"], r["component_id"]) for i, r in got.items()} == {
         i: (len(sets[i]), component[i]) for i in sets}
     assert len(set(component.values())) < len(sets) - 3

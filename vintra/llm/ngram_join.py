@@ -1,10 +1,15 @@
-"""Link documents whose sets of three-word shingles overlap by 90 per cent or more.
+"""Link documents whose sets of word shingles overlap by a given percentage or more.
 
-Documents with equal sets are one row of the join.  Two linked sets differ in
-at most a nineteenth of their joint size, so when both are cut into one part
-more than that by shingle hash, some part is equal in both.  The hashes of the
-parts put every two sets that may link into one cluster, and sets that share
-only common phrases stay apart.
+Documents with equal sets are one row of the join.  From 90 per cent on, two
+linked sets differ in at most a nineteenth of their joint size, so when both are
+cut into one part more than that by shingle hash, some part is equal in both.
+The hashes of the parts put every two sets that may link into one cluster, and
+sets that share only common phrases stay apart.
+
+Below 90 per cent parts would be so small that common phrases fill them.  There
+a set can miss only so many of its shingles in another one, so the two share one
+of their rarest shingles, as many as may be missing and one more.  Sets with more
+shingles of their own than may be missing link with nothing.
 
 Inside a cluster the overlaps of all sets are one sparse matrix product, of the
 sets by shingle incidence with its transpose, added up over blocks of
@@ -14,7 +19,7 @@ every two blocks meet in a task of their own.  Tasks return only as many links
 as it takes to connect what is linked.
 
 Null, empty and white-space texts have no shingles and link with nothing.
-Texts of one or two words are one shingle.  Rows without a doc_id take no part.
+Texts of fewer words than a shingle are one shingle.  Rows without a doc_id take no part.
 """
 
 from __future__ import annotations
@@ -23,12 +28,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vintra.llm.components import connected_components
 from vintra.llm.tables import stored
-from vintra.llm.text_arrays import Texts, mixed, texts_of, triples
+from vintra.llm.text_arrays import Texts, mixed, ngrams, texts_of
 
 #: Sets that meet in one task, about.
 BLOCK_ROWS = 1000
@@ -37,23 +42,31 @@ BLOCK_SHINGLES = 4096
 #: Cluster members, of some 50 bytes each, that are sent to every executor at most.
 BROADCAST_ROWS = 1_000_000
 
+SHINGLE_WORDS = 3
+PERCENT = 90
+#: From this percentage on, sets are cut into parts.
+PARTS_PERCENT = 90
+
 #: Sizes up to which sets are cut into the same number of parts.
 BANDS = np.unique(np.floor(9 * 1.5 ** np.arange(60)).astype(np.int64))
 
 
-def shingle_sets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+def shingle_sets(texts: Texts, shingle_words: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each text's distinct shingles, sorted within the text, and how many each has."""
     words, offsets = texts.hashes(*texts.words, lower=True), texts.word_offsets
     n_words = np.diff(offsets)
     owner = np.repeat(np.arange(len(texts)), n_words)
     found, owners = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    if len(words) > 2:
-        inside = owner[:-2] == owner[2:]
-        found, owners = triples(words)[inside], owner[:-2][inside]
-    short = np.flatnonzero((n_words == 1) | (n_words == 2))
+    if len(words) >= shingle_words:
+        first = owner[:len(words) - shingle_words + 1]
+        inside = first == owner[shingle_words - 1:]
+        found, owners = ngrams(words, shingle_words)[inside], first[inside]
+    short = np.flatnonzero((n_words > 0) & (n_words < shingle_words))
     if len(short):
-        first, last = words[offsets[short]], words[offsets[short + 1] - 1]
-        whole = mixed(first + mixed(last + n_words[short].astype(np.uint64)))
+        whole = mixed(n_words[short].astype(np.uint64))
+        for i in range(shingle_words - 1):
+            has = n_words[short] > i
+            whole[has] = mixed(words[offsets[short[has]] + i] + whole[has])
         at = np.searchsorted(owners, short)
         found, owners = np.insert(found, at, whole), np.insert(owners, at, short)
     ends = np.searchsorted(owners, np.arange(len(texts) + 1))
@@ -88,28 +101,46 @@ def part_keys(shingles: np.ndarray, sizes: np.ndarray, band: np.ndarray) -> tupl
             filled + np.bincount(sparse, minlength=len(sizes)))
 
 
-def signatures(documents: DataFrame) -> DataFrame:
-    """Per document: doc_id, n_shingles, a 128-bit hash of its set (set1, set2) and its part keys."""
+def all_part_keys(shingles: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the parts of each set in all bands where it may link, and the set that each is of."""
+    band = np.searchsorted(BANDS, sizes)
+    keys, counts = part_keys(shingles, sizes, band)
+    # A set within 90 per cent of the next band's sizes may link with sets there.
+    near = (10 * sizes // 9 > BANDS[band]) & (sizes > 0)
+    more, more_counts = part_keys(shingles[np.repeat(near, sizes)], sizes[near], band[near] + 1)
+    return np.concatenate([keys, more]), np.concatenate([np.repeat(np.arange(len(sizes)), counts),
+                                                         np.repeat(np.flatnonzero(near), more_counts)])
+
+
+def half_of_shingles(shingles: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The even shingles of each set, and the set that each is of.
+
+    Sets that may miss all their even shingles in a set they link with give the odd ones too.
+    """
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    even = shingles & np.uint64(1) == 0
+    few = np.bincount(owner[even], minlength=len(sizes)) <= (100 - percent) * sizes // 100
+    taken = even | few[owner]
+    return shingles[taken], owner[taken]
+
+
+def signatures(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
+    """Per document: doc_id, n_shingles, a 128-bit hash of its set (set1, set2) and its keys."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in texts_of(batch.column(1)):
-                shingles, sizes = shingle_sets(texts)
+                shingles, sizes = shingle_sets(texts, shingle_words)
                 ends = np.concatenate([[0], np.cumsum(sizes)])
                 sums = [np.concatenate([[0], np.cumsum(mixed(shingles ^ np.uint64(salt)))]).astype(np.uint64)
                         for salt in (1, 2)]
                 set1, set2 = (s[ends[1:]] - s[ends[:-1]] for s in sums)
-                band = np.searchsorted(BANDS, sizes)
-                keys, counts = part_keys(shingles, sizes, band)
-                # A set within 90 per cent of the next band's sizes may link with sets there.
-                near = (10 * sizes // 9 > BANDS[band]) & (sizes > 0)
-                more, more_counts = part_keys(shingles[np.repeat(near, sizes)], sizes[near], band[near] + 1)
-                owner = np.concatenate([np.repeat(np.arange(len(texts)), counts),
-                                        np.repeat(np.flatnonzero(near), more_counts)])
+                keys, owner = (all_part_keys(shingles, sizes) if percent >= PARTS_PERCENT
+                               else half_of_shingles(shingles, sizes, percent))
                 order = np.argsort(owner, kind="stable")
                 offsets = np.searchsorted(owner[order], np.arange(len(texts) + 1)).astype(np.int32)
                 keys = pa.ListArray.from_arrays(
-                    pa.array(offsets), pa.array(np.concatenate([keys, more])[order].view(np.int64)))
+                    pa.array(offsets), pa.array(keys[order].view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(texts.first_row, len(texts)), pa.array(sizes.astype(np.int64)),
                      pa.array(set1.view(np.int64)), pa.array(set2.view(np.int64)), keys],
@@ -119,10 +150,10 @@ def signatures(documents: DataFrame) -> DataFrame:
             .mapInArrow(sign, "doc_id bigint, n_shingles bigint, set1 bigint, set2 bigint, keys array<bigint>"))
 
 
-def linked_pairs(sizes: np.ndarray, owner: np.ndarray, column: np.ndarray) -> np.ndarray:
+def linked_pairs(sizes: np.ndarray, owner: np.ndarray, column: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     """Matrix of which sets link, from their sizes and the incidence (owner, column) of shared shingles."""
     n = len(sizes)
-    needed = -(-90 * (sizes[:, None] + sizes[None, :]) // 190)
+    needed = -(-percent * (sizes[:, None] + sizes[None, :]) // (100 + percent))
     overlap = np.zeros((n, n), dtype=np.int64)
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
@@ -154,43 +185,62 @@ def spanning_links(linked: np.ndarray) -> list[tuple[int, int]]:
     return links
 
 
-def links_in_cluster(ids: np.ndarray, shingles: np.ndarray, sizes: np.ndarray) -> list[tuple[int, int]]:
+def links_in_cluster(ids: np.ndarray, shingles: np.ndarray, sizes: np.ndarray,
+                     percent: int = PERCENT) -> list[tuple[int, int]]:
     """Spanning links (u, v) among the sets of one cluster."""
     _, column, count = np.unique(shingles, return_inverse=True, return_counts=True)
     owner = np.repeat(np.arange(len(sizes)), sizes)
     shared = count[column] > 1
     _, column = np.unique(column[shared], return_inverse=True)
-    return [(int(ids[a]), int(ids[b])) for a, b in spanning_links(linked_pairs(sizes, owner[shared], column))]
+    linked = linked_pairs(sizes, owner[shared], column, percent)
+    return [(int(ids[a]), int(ids[b])) for a, b in spanning_links(linked)]
 
 
-def links(members: DataFrame) -> DataFrame:
+def links(members: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """Links (u, v) among ``members`` (doc_id, text, cluster, block, bucket)."""
 
     def multiply(table: pa.Table) -> pa.Table:
         table = table.sort_by([("cluster", "ascending"), ("block", "ascending")]).combine_chunks()
         ids = table["doc_id"].to_numpy()
         group = np.stack([table["cluster"].to_numpy(), table["block"].to_numpy()])
-        parts = [shingle_sets(t) for t in texts_of(table["text"].combine_chunks())]
+        parts = [shingle_sets(t, shingle_words) for t in texts_of(table["text"].combine_chunks())]
         shingles, sizes = (np.concatenate(p) for p in zip(*parts))
         ends = np.concatenate([[0], np.cumsum(sizes)])
         starts = np.flatnonzero(np.concatenate([[True], (group[:, 1:] != group[:, :-1]).any(axis=0)]))
         found = []
         for a, b in zip(starts, np.append(starts[1:], len(ids))):
-            found += links_in_cluster(ids[a:b], shingles[ends[a]:ends[b]], sizes[a:b])
+            found += links_in_cluster(ids[a:b], shingles[ends[a]:ends[b]], sizes[a:b], percent)
         u, v = zip(*found) if found else ((), ())
         return pa.table({"u": pa.array(u, pa.int64()), "v": pa.array(v, pa.int64())})
 
     return members.groupBy("bucket").applyInArrow(multiply, "u bigint, v bigint")
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
-    """Per document: doc_id, n_shingles, and component_id, the smallest doc_id reachable by links."""
-    signed = stored(signatures(documents), "shingle-signatures")
+def rarest(keys: DataFrame, percent: int) -> DataFrame:
+    """The ``keys`` (doc_id, n_shingles, n_keys, key) of which every two linked sets share one: (doc_id, key)."""
+    often = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    own = Window.partitionBy("doc_id")
+    missing = F.floor((100 - percent) * F.col("n_shingles") / 100)
+    return (keys.join(often, "key")
+            .withColumn("alone", F.col("n_keys") - F.count("*").over(own))
+            .withColumn("place", F.row_number().over(own.orderBy("n", "key")))
+            # Where odd shingles are among the keys, any may be the shared one.
+            .where((F.col("n_keys") == F.col("n_shingles")) | (F.col("alone") + F.col("place") <= missing + 1))
+            .select("doc_id", "key"))
+
+
+def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
+    """Per document: doc_id, n_shingles, and component_id, the smallest doc_id reachable by links.
+
+    Documents link if ``percent`` of their joint shingles, each of ``shingle_words`` words, are in both.
+    """
+    signed = stored(signatures(documents, shingle_words, percent), "shingle-signatures")
     some = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     firsts = stored(some.groupBy("set1", "set2").agg(F.min("doc_id").alias("first_id")), "distinct-sets")
 
     keys = (some.join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-            .select("doc_id", F.explode("keys").alias("key")))
+            .select("doc_id", "n_shingles", F.size("keys").alias("n_keys"), F.explode("keys").alias("key")))
+    keys = keys.select("doc_id", "key") if percent >= PARTS_PERCENT else stored(rarest(keys, percent), "rarest-shingles")
     shared = (keys.groupBy("key").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n"))
               .where("n > 1").select("key", "hub"))
     candidates = (keys.join(shared, "key").where("doc_id <> hub")
@@ -215,7 +265,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     members = (documents.select(F.col("doc_id").cast("bigint"), "text")
                .join(placed, F.col("doc_id") == F.col("member"))
                .select("doc_id", "text", "cluster", "block", "bucket"))
-    components = connected_components(links(members))
+    components = connected_components(links(members, shingle_words, percent))
 
     same = signed.select("doc_id", "n_shingles", "set1", "set2").join(
         firsts, ["set1", "set2"], "left").withColumn(

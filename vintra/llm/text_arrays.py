@@ -144,10 +144,13 @@ def texts_of(column: pa.Array, piece_bytes: int = PIECE_BYTES, separators: np.nd
         row = end
 
 
-def triples(hashes: np.ndarray) -> np.ndarray:
-    """A hash of each word with its two successors, from the words' hashes."""
-    a, b, c = hashes[:-2], hashes[1:-1], hashes[2:]
-    return mixed(a * np.uint64(3) + mixed(b * np.uint64(5) + mixed(c)))
+def ngrams(hashes: np.ndarray, n: int) -> np.ndarray:
+    """A hash of each word with its ``n - 1`` successors, from the hashes of ``n`` words or more."""
+    starts = len(hashes) - n + 1
+    out = mixed(hashes[n - 1:])
+    for i in range(n - 2, -1, -1):
+        out = mixed(hashes[i:i + starts] * np.uint64(3) + out)
+    return out
 
 
 def repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -164,7 +167,7 @@ def in_repeated_windows(words: np.ndarray, owner: np.ndarray) -> np.ndarray:
     out = np.zeros(len(words), dtype=bool)
     if len(words) > 2:
         start = np.flatnonzero(owner[:-2] == owner[2:])
-        order, again = repeated(triples(words)[start] ^ mixed(owner[start]))
+        order, again = repeated(ngrams(words, 3)[start] ^ mixed(owner[start]))
         twice = again.copy()
         twice[:-1] |= again[1:]
         found = start[order[twice]]
