@@ -316,6 +316,11 @@ def test_page_text(spark):
     assert got[3] == "Plain words without a frame, and enough of them to be a text."
 
 
+def test_page_text_with_names_around_the_article():
+    body = PAGE.replace("<body class=home>", '<body class="has-sidebar widget"><div class="page with-header sidebar"><svg w="1"/>')
+    assert page_text.main_text(body) == page_text.main_text(PAGE) != ""
+
+
 def test_minimum_cut_equals_enumeration():
     rng = random.Random(4)
     for _ in range(60):

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 TOKEN = re.compile(r"""
     <!--.*?(?:-->|\Z)
+  | <svg(?=[\s/>])(?:[^>"']|"[^"]*"|'[^']*')*/>
   | <(?P<raw>script|style|title|noscript|template|textarea|iframe|svg|select)\b(?:[^>"']|"[^"]*"|'[^']*')*>
     .*?(?:</(?P=raw)\s*>|\Z)
   | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*)>
@@ -30,7 +31,6 @@ TOKEN = re.compile(r"""
   | (?P<text>[^<]+|<)
 """, re.VERBOSE | re.IGNORECASE | re.DOTALL)
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
-WORDS = re.compile(r"[a-z]+")
 
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark "
                    "q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -41,12 +41,16 @@ LOOSE = frozenset("p li dt dd tr td th option h1 h2 h3 h4 h5 h6".split())
 #: How much each element around a block speaks for content.
 TAG_EVIDENCE = {"article": 40, "main": 30, "nav": -90, "footer": -90, "aside": -90, "form": -90, "button": -90,
                 "menu": -90, "dialog": -90, "header": -50, "head": -90}
-#: Words in class names, ids and roles that mark boilerplate.
+#: Class names, ids and roles that mark boilerplate.
 BOILERPLATE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disqus footer header masthead menu modal nav navbar navigation newsletter notice notices pagination popup "
     "promo promoted recommended related reply replies respond share sharing sidebar social sponsor sponsored "
-    "subscribe toolbar widget".split())
+    "subscribe toolbar widget "
+    "ad-container ad-slot ad-wrapper breadcrumb-nav comment-list comment-section comments-area cookie-banner "
+    "cookie-bar cookie-consent cookie-notice main-menu main-nav main-navigation nav-menu newsletter-signup "
+    "page-footer page-header post-comments related-articles related-posts share-buttons sidebar-left sidebar-right "
+    "site-footer site-header site-nav social-links social-share widget-area".split())
 NAME_EVIDENCE = -90
 NEIGHBOURS, SAME_ELEMENT = 6, 6
 
@@ -54,8 +58,12 @@ NEIGHBOURS, SAME_ELEMENT = 6, 6
 @dataclass
 class Element:
     tag: str
-    evidence: int
+    tagged: int  # what the tag speaks for content
+    named: int  # what the names speak for it
     number: int
+    parent: Element | None = None
+    n_chars: int = 0
+    evidence: int = 0  # of this element and all around it
 
 
 @dataclass
@@ -71,15 +79,35 @@ class Block:
 
 def named_evidence(attributes: str) -> int:
     for values in NAMES.findall(attributes):
-        if not BOILERPLATE_NAMES.isdisjoint(WORDS.findall("".join(values).lower())):
+        if not BOILERPLATE_NAMES.isdisjoint("".join(values).lower().replace("_", "-").split()):
             return NAME_EVIDENCE
     return 0
 
 
+def weigh(elements: list[Element], blocks: list[Block]) -> None:
+    """Add up the evidence around each element, parents first.
+
+    Names on what holds the main element or the longest article tell of the page's layout, not of its text.
+    """
+    articles = [e for e in elements if e.tag == "article"]
+    if articles:
+        for block in blocks:
+            element = block.element
+            while element:
+                element.n_chars += sum(map(len, block.parts))
+                element = element.parent
+        articles = [max(articles, key=lambda e: e.n_chars)]
+    for element in articles + [e for e in elements if e.tag == "main"]:
+        while element := element.parent:
+            element.named = 0
+    for element in elements:
+        element.evidence = element.tagged + element.named + (element.parent.evidence if element.parent else 0)
+
+
 def blocks_of(page: str) -> list[Block]:
     """The page's pieces of text between block tags, in order."""
-    number = 0
-    open_elements = [Element("", 0, number)]
+    elements = [Element("", 0, 0, 0)]
+    open_elements = elements[:]
     blocks = [Block(open_elements[0], "")]
     links = 0
     for token in TOKEN.finditer(page):
@@ -104,11 +132,13 @@ def blocks_of(page: str) -> list[Block]:
                     del open_elements[depth:]
                     break
         elif tag not in VOID:
-            own = named_evidence(token["attributes"]) + TAG_EVIDENCE.get(tag, 0)
-            if tag not in LOOSE or own:
-                number += 1
-                open_elements.append(Element(tag, open_elements[-1].evidence + own, number))
+            named = 0 if tag in ("html", "body") else named_evidence(token["attributes"])
+            tagged = TAG_EVIDENCE.get(tag, 0)
+            if tag not in LOOSE or named + tagged:
+                elements.append(Element(tag, tagged, named, len(elements), open_elements[-1]))
+                open_elements.append(elements[-1])
         blocks.append(Block(open_elements[-1], "" if token["end"] else tag))
+    weigh(elements, blocks)
     return blocks
 
 
