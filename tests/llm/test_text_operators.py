@@ -204,6 +204,12 @@ def test_mix_reaches_targets(documents, texts):
     assert words == Counter({i: r["taken"] for i, r in got.items() if r["taken"]})
 
 
+def test_mix_counts_every_row_without_words(spark):
+    rows = [(1, "", "s"), (1, "", "s"), (None, None, "s"), (None, " ", "s"), (2, "some words", "s")]
+    parts, _, sources = source_mix.plan_mix(spark.createDataFrame(rows, "doc_id bigint, text string, source string"))
+    assert source_mix.taken_words(parts, sources).count() == len(rows)
+
+
 def test_targets_share_what_is_over():
     targets = source_mix.target_words(np.array([10, 100, 1000, 0]), np.array([1.0, 2.0, 3.0, 1.0]))
     assert targets.tolist() == [30, 300, 780, 0]

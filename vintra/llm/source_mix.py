@@ -148,37 +148,38 @@ def slot_blocks(spark, sources: Sources, shard_slots: int = SHARD_SLOTS, seed: i
 
 
 def streams(sizes: DataFrame, n_rows: int) -> DataFrame:
-    """``sizes`` (doc_id, source_no, size) with ``begin``, each document's first word in its source's stream."""
+    """``sizes`` (row, doc_id, source_no, size) with ``begin``, each document's first word in its source's stream."""
     buckets = n_rows // BUCKET_ROWS + 1
     sizes = sizes.withColumn("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(buckets)))
     earlier = Window.partitionBy("source_no").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = (sizes.groupBy("source_no", "bucket").agg(F.sum("size").alias("words"))
               .select("source_no", "bucket", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("start")))
-    inside = (Window.partitionBy("source_no", "bucket").orderBy("doc_id", "size")
+    inside = (Window.partitionBy("source_no", "bucket").orderBy("doc_id", "size", "row")
               .rowsBetween(Window.unboundedPreceding, -1))
     return (sizes.withColumn("before", F.coalesce(F.sum("size").over(inside), F.lit(0)))
             .join(starts, ["source_no", "bucket"])
-            .select("doc_id", "source_no", "size", (F.col("start") + F.col("before")).alias("begin")))
+            .select("row", "doc_id", "source_no", "size", (F.col("start") + F.col("before")).alias("begin")))
 
 
 def plan_mix(documents: DataFrame, block_words: int = BLOCK_WORDS, shard_slots: int = SHARD_SLOTS,
              seed: int = SEED) -> tuple[DataFrame, DataFrame, Sources]:
     """How often the mix takes each part of each document.
 
-    Returns the documents' parts (doc_id, source_no, size, begin, part_start,
-    part_words, times), where a part is what one block holds of a document
-    (null for those without words), the table of slots, and the sources, of
-    which the driver holds one row each.
+    Returns the documents' parts (row, doc_id, source_no, size, begin,
+    part_start, part_words, times), where a part is what one block holds of a
+    document (null for those without words) and ``row`` tells input rows apart,
+    the table of slots, and the sources, of which the driver holds one row each.
     """
     spark = documents.sparkSession
-    sizes = stored(documents.select("doc_id", "source", word_count("text").alias("size")), "word-counts")
+    sizes = stored(documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source",
+                                    word_count("text").alias("size")), "word-counts")
     totals = sizes.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).toPandas()
     totals["source"] = totals["source"].astype(object).where(totals["source"].notna(), None)
     sources = Sources.of(totals, block_words)
     numbers = spark.createDataFrame([(name, i) for i, name in enumerate(sources.names)],
                                     "source_name string, source_no int")
     numbered = (sizes.join(F.broadcast(numbers), F.col("source").eqNullSafe(F.col("source_name")))
-                .select("doc_id", "source_no", "size"))
+                .select("row", "doc_id", "source_no", "size"))
     slots = slot_blocks(spark, sources, shard_slots, seed)
     times = slots.groupBy("source_no", "block").agg(F.count("*").alias("times"))
     last_word = F.col("begin") + F.col("size") - 1
@@ -187,7 +188,7 @@ def plan_mix(documents: DataFrame, block_words: int = BLOCK_WORDS, shard_slots:
     start = F.greatest(F.col("block") * block_words, "begin")
     parts = (streams(numbered, int(totals["n"].sum())).withColumn("block", F.explode_outer(blocks))
              .join(times, ["source_no", "block"], "left")
-             .select("doc_id", "source_no", "size", "begin", (start - F.col("begin")).alias("part_start"),
+             .select("row", "doc_id", "source_no", "size", "begin", (start - F.col("begin")).alias("part_start"),
                      (F.least((F.col("block") + 1) * block_words - 1, last_word) - start + 1).alias("part_words"),
                      F.coalesce("times", F.lit(0)).alias("times")))
     return parts, slots, sources
@@ -198,7 +199,7 @@ def taken_words(parts: DataFrame, sources: Sources) -> DataFrame:
     facts = parts.sparkSession.createDataFrame(
         [(i, int(size), float(target)) for i, (size, target) in enumerate(zip(sources.sizes, sources.targets))],
         "source_no int, source_size bigint, target double")
-    return (parts.groupBy("doc_id", "source_no", "size", "begin")
+    return (parts.groupBy("row", "doc_id", "source_no", "size")
             .agg(F.coalesce(F.sum(F.col("part_words") * F.col("times")), F.lit(0)).alias("taken"))
             .join(F.broadcast(facts), "source_no")
             .select("doc_id", "size", "source_size", "target", "taken"))
