@@ -37,10 +37,16 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest doc_id."""
+    """One document of each group of near-duplicates, the one with the smallest doc_id, and one row of it."""
     copies = (ngram_join.near_duplicates(docs, COPY_WORDS, COPY_PERCENT).where("doc_id <> component_id")
               .select(F.col("doc_id").alias("_copy")))
-    return docs.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
+    kept = docs.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
+    # Only the texts of repeated ids need to be compared.
+    repeated = stored(docs.groupBy(F.col("doc_id").alias("_repeated")).count().where("count > 1")
+                      .select("_repeated"), "repeated-ids")
+    again = F.col("doc_id").eqNullSafe(F.col("_repeated"))
+    return (kept.join(repeated, again, "left_anti")
+            .union(kept.join(repeated, again, "left_semi").dropDuplicates(["doc_id", "text"])))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from vintra.llm import (line_crf, line_dedup, ngram_join, packing, page_text, quality_rules, ranked_search,
                         repeated_text, source_mix, token_counts)
 from vintra.llm.components import connected_components
@@ -158,6 +159,15 @@ def test_near_duplicates(documents, texts, n, percent):
     assert len(set(component.values())) < len(sets) - 3
 
 
+def test_one_row_of_each_document_is_kept(spark):
+    text = " ".join(f"word{i}" for i in range(60))
+    near = text.replace("word30 word31", "two others")  # 50 of 62 runs of five words are in both, 54 of 62 of three
+    rows = [(1, text), (1, text), (2, near), (3, "Another text"), (3, "Another text"), (3, "Its second text"), (None, "None")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = Counter(map(tuple, corpus_pipeline.keep_one_of_each(spark, docs, "").collect()))
+    assert kept == Counter({(1, text), (3, "Another text"), (3, "Its second text"), (None, "None")})
+
+
 def test_sets_that_may_link_share_a_part():
     rng = np.random.default_rng(3)
     for size in (9, 10, 11, 19, 20, 40, 150, 700, 2500):
