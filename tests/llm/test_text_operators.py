@@ -117,7 +117,7 @@ def test_shared_lines_stay_in_one_document(documents, texts):
     assert dropped > 10
 
 
-def test_repeated_text(documents, texts):
+def check_repeats(documents, texts):
     seen, got, total = set(), by_id(repeated_text.remove_repeats(documents)), 0
     for i, text in sorted(texts.items()):
         data = (text or "").encode()
@@ -129,7 +129,33 @@ def test_repeated_text(documents, texts):
         assert got[i]["repeats"]["kept"] == np.frombuffer(data, np.uint8)[~covered].tobytes()
         assert sum(s["end"] - s["start"] for s in got[i]["repeats"]["removed"]) == covered.sum()
         total += covered.sum()
-    assert total > 5000
+    return total
+
+
+def test_repeated_text(documents, texts):
+    assert check_repeats(documents, texts) > 5000
+
+
+def test_common_phrase_is_split(spark, monkeypatch):
+    rng, phrase, most = random.Random(8), "A phrase that many of the documents hold, between other words.", []
+
+    def noise(n):
+        return "".join(rng.choices("abcdefgh ", k=n))
+
+    around = [(noise(60), noise(60)) for _ in range(5)]
+    texts = {i: noise(rng.randint(50, 90)) + phrase + noise(rng.randint(50, 90)) for i in range(150)}
+    texts |= {i: noise(i % 7) + around[i % 5][0] + phrase + around[i % 3][1] + noise(i % 9) for i in range(150, 180)}
+    texts |= {i: "z" * i for i in range(180, 230)}
+    index = repeated_text.repeats_in_passages
+
+    def watched(documents, differing):
+        most.extend(r["count"] for r in differing.where("doc_id < 180").groupBy("anchor").count().collect())
+        return index(documents, differing)
+
+    monkeypatch.setattr(repeated_text, "INDEX_ROWS", 20)
+    monkeypatch.setattr(repeated_text, "repeats_in_passages", watched)
+    assert check_repeats(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string"), texts) > 3000
+    assert max(most) <= 20
 
 
 def test_suffixes_are_sorted():

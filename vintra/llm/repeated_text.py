@@ -14,6 +14,11 @@ anchor but differ are compared through a run-length index:
   matching place and the length of the match, which shrinks by one at each byte
   until the next sample.
 
+An anchor with too many different passages for one index, as a common phrase
+has, is split: its windows are grouped by where in them the anchor lies, and by
+all bytes around it that windows with it there have in common.  Equal windows
+agree in both.  At the last split these bytes are the whole window.
+
 Places that match over a window or more form chains, and all but the first
 place of a chain are repeats.
 
@@ -33,12 +38,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vintra.llm.tables import stored
-from vintra.llm.text_arrays import PIECE_BYTES, Texts, texts_of
+from vintra.llm.text_arrays import PIECE_BYTES, Texts, mixed, texts_of
 
 WINDOW = 100
 ANCHOR = 32
-#: Passages compared in one index, about 150 bytes each.
+#: Passages compared in one index, about 150 bytes each, and most of one anchor.
 INDEX_ROWS = 8000
+#: In how many stretches the places of an anchor in its windows are split, step by step.
+STRETCHES = (1, 8, WINDOW - ANCHOR + 1)
 #: Rows, of some 50 bytes each, that are sent to every executor at most.
 BROADCAST_ROWS = 4_000_000
 #: Between passages in an index; no UTF-8 text has this byte.
@@ -72,8 +79,8 @@ def lowest_in_window(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def passages(texts: Texts) -> tuple[np.ndarray, ...]:
-    """Runs of windows with one anchor.
+def passages(texts: Texts, stretches: int = 1) -> tuple[np.ndarray, ...]:
+    """Runs of windows with one anchor, which lies in the same of so many ``stretches`` of each window.
 
     Returns text number, first window, windows, anchor hash, content hash, and
     whether the anchor moves on in the passage, as it does where a window repeats there.
@@ -86,6 +93,12 @@ def passages(texts: Texts) -> tuple[np.ndarray, ...]:
     owner = np.repeat(np.arange(len(texts)), np.diff(texts.offsets))[:len(leftmost)]
     start = np.flatnonzero(np.arange(len(leftmost)) + WINDOW <= texts.offsets[owner + 1])
     anchor = leftmost[start] >> PLACE_BITS
+    if stretches > 1:
+        place, places = (leftmost[start] & PLACES).astype(np.int64), WINDOW - ANCHOR + 1
+        stretch = (place - start) * stretches // places
+        low, high = -(-stretch * places // stretches), -(-(stretch + 1) * places // stretches) - 1
+        # What all windows have in common that begin from ``low`` to ``high`` bytes before the anchor.
+        anchor = mixed(texts.hashes(place - low, place - high + WINDOW) + stretch.astype(np.uint64))
     new = np.ones(len(start), dtype=bool)
     new[1:] = (anchor[1:] != anchor[:-1]) | (start[1:] != start[:-1] + 1)
     first = np.flatnonzero(new)
@@ -113,6 +126,28 @@ def passage_table(documents: DataFrame) -> DataFrame:
         F.col("doc_id").cast("bigint"), "text").mapInArrow(find, PASSAGE)
 
 
+def split_passages(pieces: DataFrame, stretches: int) -> DataFrame:
+    """The passages in ``pieces`` (doc_id, start, data) when anchors are split, as ``PASSAGE``."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, starts = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            data = batch.column(2).to_pylist()
+            ends = np.concatenate([[0], np.cumsum([len(piece) for piece in data])]).astype(np.int64)
+            row = 0
+            while row < len(data):
+                last = max(row + 1, int(np.searchsorted(ends, ends[row] + PIECE_BYTES, side="right")) - 1)
+                texts = Texts(row, np.frombuffer(b"".join(data[row:last]), np.uint8), ends[row:last + 1] - ends[row])
+                owner, start, n, anchor, content, periodic = passages(texts, stretches)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x) for x in (ids[row + owner], starts[row + owner] + start - texts.offsets[owner],
+                                           n.astype(np.int64), anchor.view(np.int64), content.view(np.int64), periodic)],
+                    names=["doc_id", "start", "n_windows", "anchor", "content", "periodic"])
+                row = last
+
+    return pieces.select("doc_id", "start", "data").mapInArrow(find, PASSAGE)
+
+
 def suffix_order(text: np.ndarray) -> np.ndarray:
     """Starts of all suffixes of ``text`` (bytes) in sorted order.
 
@@ -194,16 +229,11 @@ def repeated_places(data: np.ndarray, longest: int, window: int = WINDOW) -> np.
     return first[top] < np.arange(len(data))
 
 
-def repeats_in_passages(documents: DataFrame, differing: DataFrame) -> DataFrame:
-    """Spans (doc_id, start, end) of repeated text in passages that share an anchor but differ.
-
-    ``differing`` has the first occurrence of each passage.
-    """
+def cut_passages(documents: DataFrame, differing: DataFrame) -> DataFrame:
+    """The bytes of passages: rows (doc_id, start, data, anchor)."""
     wanted = stored(differing.groupBy(F.col("doc_id").alias("_in")).agg(
         F.collect_list(F.struct("start", "n_windows", "anchor")).alias("_passages")), "passages-by-document")
-    rows = differing.count()
-    buckets = rows // INDEX_ROWS + 1
-    if rows <= BROADCAST_ROWS:
+    if differing.count() <= BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,7 +245,20 @@ def repeats_in_passages(documents: DataFrame, differing: DataFrame) -> DataFrame
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(start), batch.column(0)[row].as_py())), pa.array(start),
                      pa.array([data[a:a + k + WINDOW - 1] for a, k in zip(start.tolist(), n.tolist())], pa.binary()),
-                     pa.array(anchor % buckets)], names=["doc_id", "start", "data", "bucket"])
+                     pa.array(anchor)], names=["doc_id", "start", "data", "anchor"])
+
+    return (documents.select("doc_id", F.encode("text", "UTF-8").alias("text"))
+            .join(wanted, F.col("doc_id") == F.col("_in"))
+            .select(F.col("doc_id").cast("bigint"), "text", "_passages")
+            .mapInArrow(cut, "doc_id bigint, start bigint, data binary, anchor bigint"))
+
+
+def repeats_in_passages(documents: DataFrame, differing: DataFrame) -> DataFrame:
+    """Spans (doc_id, start, end) of repeated text in passages that share an anchor but differ.
+
+    ``differing`` has the first occurrence of each passage.
+    """
+    buckets = differing.count() // INDEX_ROWS + 1
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by([("doc_id", "ascending"), ("start", "ascending")])
@@ -234,16 +277,13 @@ def repeats_in_passages(documents: DataFrame, differing: DataFrame) -> DataFrame
         return pa.table({"doc_id": table["doc_id"].to_numpy()[passage[first]],
                          "start": start[first], "end": start[last] + WINDOW})
 
-    return (documents.select("doc_id", F.encode("text", "UTF-8").alias("text"))
-            .join(wanted, F.col("doc_id") == F.col("_in"))
-            .select(F.col("doc_id").cast("bigint"), "text", "_passages")
-            .mapInArrow(cut, "doc_id bigint, start bigint, data binary, bucket bigint")
+    return (cut_passages(documents, differing)
+            .select("doc_id", "start", "data", F.pmod("anchor", F.lit(buckets)).alias("bucket"))
             .groupBy("bucket").applyInArrow(compare, "doc_id bigint, start bigint, end bigint"))
 
 
-def repeated_spans(documents: DataFrame) -> DataFrame:
-    """Spans (doc_id, start, end) in bytes that cover all repeated text; they may overlap."""
-    found = stored(passage_table(documents), "passages")
+def copies_and_differing(found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Spans of the passages that equal an earlier one, and the firsts of those that share an anchor but differ."""
     anchors = stored(found.groupBy("anchor").agg(F.count("*").alias("n"), F.max("periodic").alias("periodic"))
                      .where("n > 1 OR periodic").select("anchor"), "repeated-anchors")
     if anchors.count() <= BROADCAST_ROWS:
@@ -257,10 +297,25 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     copies = (repeated.join(firsts.where("n > 1").select(*key, "first"), key)
               .where(F.struct("doc_id", "start") > F.col("first"))
               .select("doc_id", "start", (F.col("start") + F.col("n_windows") + WINDOW - 1).alias("end")))
-    mixed = (firsts.groupBy("anchor").agg(F.count("*").alias("kinds"), F.max("periodic").alias("periodic"))
-             .where("kinds > 1 OR periodic").select("anchor"))
-    differing = stored(firsts.join(mixed, "anchor").select("first.*", "n_windows", "anchor"), "differing-passages")
-    return copies.union(repeats_in_passages(documents, differing))
+    several = (firsts.groupBy("anchor").agg(F.count("*").alias("kinds"), F.max("periodic").alias("periodic"))
+               .where("kinds > 1 OR periodic").select("anchor"))
+    differing = stored(firsts.join(several, "anchor").select("first.*", "n_windows", "anchor"), "differing-passages")
+    return copies, differing
+
+
+def repeated_spans(documents: DataFrame) -> DataFrame:
+    """Spans (doc_id, start, end) in bytes that cover all repeated text; they may overlap."""
+    spans, differing = copies_and_differing(stored(passage_table(documents), "passages"))
+    for stretches in STRETCHES[1:]:
+        crowded = stored(differing.groupBy("anchor").count().where(F.col("count") > INDEX_ROWS).select("anchor"),
+                         "crowded-anchors")
+        if crowded.isEmpty():
+            break
+        spans = spans.union(repeats_in_passages(documents, differing.join(crowded, "anchor", "left_anti")))
+        pieces = cut_passages(documents, differing.join(crowded, "anchor", "left_semi"))
+        copies, differing = copies_and_differing(stored(split_passages(pieces, stretches), "passages"))
+        spans = spans.union(copies)
+    return spans.union(repeats_in_passages(documents, differing))
 
 
 def without_spans(text: str | Column, spans: str | Column) -> Column:
