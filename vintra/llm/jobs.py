@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintra.llm import line_crf, line_dedup, ngram_join, packing, page_text, quality_rules, ranked_search, repeated_text, source_mix, token_counts
+from vintra.llm import (byte_bpe, interval_search, line_crf, line_dedup, ngram_join, packing, page_text, quality_rules,
+                        ranked_search, repeated_text, source_mix, token_counts)
 from vintra.llm.tables import read_named
 
 TOKEN_LIMIT = 4096
@@ -84,3 +85,20 @@ def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every piece of every document in fixed-length training sequences."""
     pieces = packing.token_pieces(read_named(spark, folder, "documents"), packing.ranks_path())
     return packing.pack(pieces.drop("ids"))
+
+
+def encode_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids, and of the bytes that they are decoded to."""
+    ranks = byte_bpe.multilingual_ranks()
+    encoded = read_named(spark, folder, "documents").select("doc_id", byte_bpe.encode("text", ranks).alias("ids"))
+    return encoded.select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(byte_bpe.decode("ids", ranks), 256).alias("decoded_sha256"))
+
+
+def match_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    items = read_named(spark, folder, "benchmark").select(F.col("item_id").alias("query_id"), "text")
+    found = interval_search.search(read_named(spark, folder, "documents"), items)
+    return found.withColumnRenamed("query_id", "item_id")
