@@ -42,7 +42,7 @@ WIDEST = WIDTHS[-1]
 CELLS = 1 << 20
 #: Characters that are encoded at once, and characters of distinct stretches that a worker remembers.
 PART_CHARACTERS = 1 << 20
-REMEMBERED = 1 << 24
+REMEMBERED = 1 << 22
 NO_RANK = np.iinfo(np.int32).max
 EMPTY = -1
 
