@@ -188,10 +188,20 @@ def test_near_duplicates(documents, texts, n, percent):
 def test_one_row_of_each_document_is_kept(spark):
     text = " ".join(f"word{i}" for i in range(60))
     near = text.replace("word30 word31", "two others")  # 50 of 62 runs of five words are in both, 54 of 62 of three
-    rows = [(1, text), (1, text), (2, near), (3, "Another text"), (3, "Another text"), (3, "Its second text"), (None, "None")]
+    rows = [(1, near), (2, text), (2, text), (3, "Another text"), (3, "Another text"), (3, "Its second text"), (None, "None")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     kept = Counter(map(tuple, corpus_pipeline.keep_one_of_each(spark, docs, "").collect()))
-    assert kept == Counter({(1, text), (3, "Another text"), (3, "Its second text"), (None, "None")})
+    assert kept == Counter({(2, text), (3, "Another text"), (3, "Its second text"), (None, "None")})
+
+
+def test_shared_lines_outlive_the_removal_of_near_copies(spark):
+    text, shared = "\n".join(f"word{i} and word{i + 1}" for i in range(40)), "A sentence that many documents share."
+    rows = [(1, text), (2, f"Something else\n{shared}"), (3, f"{shared}\nMore"), (4, f"{text}\n{shared}")]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id bigint, text string, n_chars bigint")
+    left = corpus_pipeline.drop_shared_lines(spark, docs, "")
+    left = by_id(corpus_pipeline.keep_one_of_each(spark, left, ""))
+    assert set(left) == {2, 3, 4}
+    assert [i for i, r in left.items() if shared in r["text"]] == [4]
 
 
 def test_sets_that_may_link_share_a_part():

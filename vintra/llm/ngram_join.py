@@ -47,6 +47,9 @@ PERCENT = 90
 #: From this percentage on, sets are cut into parts.
 PARTS_PERCENT = 90
 
+#: Below it, sets are compared by one shingle in so many.
+ONE_IN = 3
+
 #: Sizes up to which sets are cut into the same number of parts.
 BANDS = np.unique(np.floor(9 * 1.5 ** np.arange(60)).astype(np.int64))
 
@@ -112,15 +115,15 @@ def all_part_keys(shingles: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray,
                                                          np.repeat(np.flatnonzero(near), more_counts)])
 
 
-def half_of_shingles(shingles: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """The even shingles of each set, and the set that each is of.
+def some_shingles(shingles: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of each set whose hash is divisible by ``ONE_IN``, and the set that each is of.
 
-    Sets that may miss all their even shingles in a set they link with give the odd ones too.
+    Sets that may miss all of those in a set they link with give all their shingles.
     """
     owner = np.repeat(np.arange(len(sizes)), sizes)
-    even = shingles & np.uint64(1) == 0
-    few = np.bincount(owner[even], minlength=len(sizes)) <= (100 - percent) * sizes // 100
-    taken = even | few[owner]
+    chosen = shingles % np.uint64(ONE_IN) == 0
+    few = np.bincount(owner[chosen], minlength=len(sizes)) <= (100 - percent) * sizes // 100
+    taken = chosen | few[owner]
     return shingles[taken], owner[taken]
 
 
@@ -136,7 +139,7 @@ def signatures(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
                         for salt in (1, 2)]
                 set1, set2 = (s[ends[1:]] - s[ends[:-1]] for s in sums)
                 keys, owner = (all_part_keys(shingles, sizes) if percent >= PARTS_PERCENT
-                               else half_of_shingles(shingles, sizes, percent))
+                               else some_shingles(shingles, sizes, percent))
                 order = np.argsort(owner, kind="stable")
                 offsets = np.searchsorted(owner[order], np.arange(len(texts) + 1)).astype(np.int32)
                 keys = pa.ListArray.from_arrays(
@@ -216,19 +219,31 @@ def links(members: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int =
     return members.groupBy("bucket").applyInArrow(multiply, "u bigint, v bigint")
 
 
-def rarest(keys: DataFrame, percent: int) -> DataFrame:
-    """The ``keys`` (doc_id, n_shingles, n_keys, key) of which every two linked sets share one: (doc_id, key)."""
+def rarest(keys: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """The ``keys`` (doc_id, key) of which every two linked sets share one.
+
+    ``sizes`` (doc_id, n_shingles, n_keys) joins late, so that the many keys stay narrow.
+    """
     often = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     own = Window.partitionBy("doc_id")
     missing = F.floor((100 - percent) * F.col("n_shingles") / 100)
-    return (keys.join(often, "key")
-            .withColumn("alone", F.col("n_keys") - F.count("*").over(own))
-            .withColumn("place", F.row_number().over(own.orderBy("n", "key")))
-            # Where odd shingles are among the keys, any may be the shared one.
-            .where((F.col("n_keys") == F.col("n_shingles")) | (F.col("alone") + F.col("place") <= missing + 1))
+    placed = (keys.join(often, "key").withColumn("n_shared", F.count("*").over(own))
+              .withColumn("place", F.row_number().over(own.orderBy("n", "key"))))
+    return (placed.join(sizes, "doc_id")
+            # A set that gives all its shingles may share any of them.
+            .where((F.col("n_keys") == F.col("n_shingles"))
+                   | (F.col("n_keys") - F.col("n_shared") + F.col("place") <= missing + 1))
             .select("doc_id", "key"))
 
 
+def without_repeated_sets(some: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Documents of ``some`` that are the first with their set; their keys are not moved while few are left out."""
+    same = ["doc_id", "set1", "set2"]
+    repeated = stored(some.select(*same).join(firsts, ["set1", "set2"]).where("doc_id <> first_id").select(*same),
+                      "repeated-sets")
+    return some.join(F.broadcast(repeated) if repeated.count() <= BROADCAST_ROWS else repeated, same, "left_anti")
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """Per document: doc_id, n_shingles, and component_id, the smallest doc_id reachable by links.
 
@@ -238,9 +253,12 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, pe
     some = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     firsts = stored(some.groupBy("set1", "set2").agg(F.min("doc_id").alias("first_id")), "distinct-sets")
 
-    keys = (some.join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-            .select("doc_id", "n_shingles", F.size("keys").alias("n_keys"), F.explode("keys").alias("key")))
-    keys = keys.select("doc_id", "key") if percent >= PARTS_PERCENT else stored(rarest(keys, percent), "rarest-shingles")
+    single = without_repeated_sets(some, firsts)
+    keys = single.select("doc_id", F.explode("keys").alias("key"))
+    if percent < PARTS_PERCENT:
+        # Rows that repeat a doc_id with another text count as one set here, the larger one.
+        counts = single.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"), F.max(F.size("keys")).alias("n_keys"))
+        keys = stored(rarest(keys, counts, percent), "rarest-shingles")
     shared = (keys.groupBy("key").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n"))
               .where("n > 1").select("key", "hub"))
     candidates = (keys.join(shared, "key").where("doc_id <> hub")
