@@ -37,9 +37,13 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest doc_id, and one row of it."""
-    copies = (ngram_join.near_duplicates(docs, COPY_WORDS, COPY_PERCENT).where("doc_id <> component_id")
-              .select(F.col("doc_id").alias("_copy")))
+    """One document of each group of near-duplicates, the one with the largest doc_id, and one row of it.
+
+    Lines that documents share were left in the one with the largest doc_id, so it is the one to keep.
+    """
+    groups = stored(ngram_join.near_duplicates(docs, COPY_WORDS, COPY_PERCENT).where("doc_id IS NOT NULL"), "copy-groups")
+    largest = groups.where("doc_id <> component_id").groupBy("component_id").agg(F.max("doc_id").alias("_kept"))
+    copies = groups.join(largest, "component_id").where("doc_id <> _kept").select(F.col("doc_id").alias("_copy"))
     kept = docs.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
     # Only the texts of repeated ids need to be compared.
     repeated = stored(docs.groupBy(F.col("doc_id").alias("_repeated")).count().where("count > 1")
