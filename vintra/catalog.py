@@ -333,6 +333,17 @@ def drive_read_queues_job(spark, folder):
     return verification_jobs.drive_read_queues(t.files, t.drives, t.drive_scores, t.drive_models)
 
 
+# --- more on samples and forests ---------------------------------------------------
+
+def leak_free_split(spark, folder):
+    return (splits.leak_free_split(samples.graded_samples(_t(spark, folder).wine_samples))
+            .select("sample_id", "group_id", "split"))
+
+
+def forest_rules_job(spark, folder):
+    return forest_jobs.forest_rules_job(spark, _t(spark, folder).wine_samples, run_dir(spark, "forest-rules"))
+
+
 # --- streams ----------------------------------------------------------------------
 
 def stream_grade_counts(spark, folder):

@@ -127,14 +127,13 @@ def score_history(scores: DataFrame) -> DataFrame:
     """Each drive's current score as it was known over time.
 
     One row per drive and load time with a score: ``score`` is the current one
-    from ``known_from`` until just before ``known_until`` (null: until now).
+    from ``known_from`` until the next row's.
     """
     by_load = (scores.where(F.col("score").isNotNull()).groupBy("drive_id", "loaded_at")
                .agg(F.max(F.struct("score_date", "loaded_at", "score")).alias("_row")))
     order = Window.partitionBy("drive_id").orderBy("loaded_at")
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return by_load.select("drive_id", F.col("loaded_at").alias("known_from"),
-                          F.lead("loaded_at").over(order).alias("known_until"),
                           F.max("_row").over(so_far)["score"].alias("score"))
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from vintra.functions.columns import calibrated_probability
 from vintra.operators.drives import attach_priors, current_scores, drive_table, score_history
+from vintra.operators.running import latest_before
 
 # Divisor turning calibrated probability times size into a per-file risk.
 RISK_DIVISOR = 2e10
@@ -68,22 +69,21 @@ def eligible_when_written(files: DataFrame, drives: DataFrame, scores: DataFrame
     """Eligible files by the scores loaded when each was written; outcome is what came later.
 
     ``outcome`` is 1 when the drive failed on or after the (UTC) day of the
-    file's creation.  A file meets exactly one row of its drive's score history.
+    file's creation.  Files and score versions are merged in one ordered pass.
     """
     failures = (scores.where(F.col("failed") == 1).groupBy("drive_id")
                 .agg(F.max("score_date").alias("last_failure")))
     history = (score_history(scores)
                .join(attach_priors(drives, models).where("known"), "drive_id")
                .join(failures, "drive_id", "left")
-               .select("drive_id", "model", "known_from", "known_until", "last_failure",
+               .select("drive_id", "model", F.col("known_from").alias("created_at"), "last_failure",
                        calibrated_probability("score", "pi", "rho").alias("calibrated")))
     written = F.date_from_unix_date(F.floor(F.unix_seconds("created_at") / 86400).cast("int"))
-    return (sized_files(files, [*FILE_COLUMNS, "created_at"]).join(history, "drive_id")
-            .where((F.col("created_at") >= F.col("known_from"))
-                   & (F.col("known_until").isNull() | (F.col("created_at") < F.col("known_until"))))
+    return (latest_before(sized_files(files, [*FILE_COLUMNS, "created_at"]), history, "drive_id", "created_at",
+                          ["model", "last_failure", "calibrated"])
             .withColumn("outcome", F.coalesce((F.col("last_failure") >= written).cast("int"), F.lit(0)))
             .withColumn("risk", F.col("calibrated") * F.col("size_blocks") / F.lit(divisor))
-            .drop("known_from", "known_until", "last_failure", "created_at"))
+            .drop("last_failure", "created_at"))
 
 
 def item_risk(files: DataFrame, drives: DataFrame, scores: DataFrame,

@@ -13,11 +13,14 @@ is split across as many tasks as there are buckets.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vintra.functions.columns import SPLIT_SEED, seeded_uniform
-from vintra.sources.tables import LABEL
+from vintra.operators.running import sums_before
+from vintra.sources.tables import LABEL, MEASUREMENTS
 
 #: Tasks that rank the samples at most; at 10^11 samples each ranks about 6 million.
 DEFAULT_BUCKETS = 16_384
@@ -144,3 +147,20 @@ def assign_folds(samples: DataFrame, k: int = 5, seed: int = SPLIT_SEED, key: st
                           rank="_rank", total="_n")
     return (ranked.withColumn(fold, contiguous_fold(F.col("_rank"), F.col("_n"), k))
             .drop("_rank", "_n"))
+
+
+def leak_free_split(samples: DataFrame, features=MEASUREMENTS, test_share: float = 0.2,
+                    seed: int = SPLIT_SEED, key: str = "sample_id") -> DataFrame:
+    """Samples with equal ``features`` stay on one side of the split.
+
+    Such samples form a group named by its smallest ``key`` (``group_id``).  The
+    test set is the shortest run of groups in the order of their draws that has
+    at least ceil(test_share * n) samples.
+    """
+    groups = (samples.groupBy(*features).agg(F.min(key).alias("group_id"), F.count(F.lit(1)).alias("_size"))
+              .withColumns({"_draw": seeded_uniform("group_id", seed), "_all": F.lit(0)}))
+    ordered = sums_before(groups, "_all", [F.asc("_draw"), F.asc("group_id")], ["_size"])
+    quota = math.ceil((ordered.agg(F.sum("_size")).first()[0] or 0) * test_share)
+    sides = ordered.select(*features, "group_id",
+                           F.when(F.col("_size_before") < quota, "test").otherwise("train").alias("split"))
+    return samples.join(sides, list(features))

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 
-def read_if_exists(source: DataFrame | SparkSession, path: str) -> DataFrame | None:
+def read_if_exists(source: DataFrame | SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing has been written there yet.
 
+    With a ``schema`` no file has to be opened to learn it.
+
     A table that exists but can't be read is an error, not an empty table.
     """
     spark = source if isinstance(source, SparkSession) else source.sparkSession
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as e:
         if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None

@@ -29,10 +29,9 @@ from pyspark.sql import functions as F
 from vintra.functions.columns import all_not_null, round_half_away
 from vintra.operators.drives import drive_table
 from vintra.operators.linear import LinearFit
-from vintra.operators.selection import batch_selection_summary, group_sizes, risk_walk
-from vintra.operators.risk import FILE_COLUMNS, eligible_files
 from vintra.sources.sinks import read_if_exists
 from vintra.sources.tables import LABEL, MEASUREMENTS, SCHEMAS
+from vintra.streaming.selection_sink import BatchSelectionSink
 
 
 def table_stream(spark: SparkSession, folder: str, name: str,
@@ -190,55 +189,6 @@ def orphan_files_stream(files: DataFrame, drives: DataFrame, scores: DataFrame,
             .where(F.col("reason").isNotNull()))
 
 
-class BatchSelectionSink:
-    """``foreachBatch`` sink that keeps every batch's verification list current.
-
-    Each micro-batch's registrations are stored under
-    ``seen/epoch=N/bucket=B``, B a hash bucket of batch_id (an overwrite, so a
-    replayed epoch stores the same rows).  The batches it touches are then
-    re-selected over all their files seen so far, reading only the buckets
-    those batches hash to (partition pruning), and their new summaries are
-    stored under ``lists/epoch=N``; a batch's current list is the one from
-    its latest epoch, replacing earlier ones.
-    """
-
-    def __init__(self, root: str, drives: DataFrame, scores: DataFrame, models: DataFrame,
-                 factor: float = 2, buckets: int = 64):
-        self.root = root
-        self.drives, self.scores, self.models = drives, scores, models
-        self.factor = factor
-        self.buckets = buckets
-
-    def _bucket(self):
-        return F.pmod(F.xxhash64("batch_id"), F.lit(self.buckets)).cast("int")
-
-    def __call__(self, batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        stored = f"{self.root}/seen/epoch={epoch}"
-        # A large batch is one bucket, so its files are spread over several tasks.
-        (batch.select(*FILE_COLUMNS).withColumn("bucket", self._bucket())
-         .repartition("bucket", F.pmod(F.xxhash64("file_id"), F.lit(8)))
-         .write.mode("overwrite").partitionBy("bucket").parquet(stored))
-        arrived = spark.read.parquet(stored)
-        touched = arrived.select("batch_id").distinct()
-        # at most `buckets` values: which bucket folders hold the touched batches
-        hit = [r[0] for r in arrived.select("bucket").distinct().collect()]
-        seen = (spark.read.parquet(f"{self.root}/seen")
-                .where((F.col("epoch") <= epoch) & F.col("bucket").isin(hit))
-                .drop("epoch", "bucket"))
-        files = seen.join(touched, "batch_id", "left_semi")
-        walk = risk_walk(eligible_files(files, self.drives, self.scores, self.models),
-                         sizes=group_sizes(files))
-        summary = batch_selection_summary(walk, [self.factor])
-        summary.write.mode("overwrite").parquet(f"{self.root}/lists/epoch={epoch}")
-
-    def current(self, spark: SparkSession) -> DataFrame:
-        lists = spark.read.parquet(f"{self.root}/lists")
-        latest = F.max_by(F.struct(*[c for c in lists.columns if c not in ("epoch", "batch_id")]),
-                          F.col("epoch"))
-        return lists.groupBy("batch_id").agg(latest.alias("s")).select("batch_id", "s.*")
-
-
 def batch_selection_stream(files: DataFrame, root: str, checkpoint: str, drives: DataFrame,
                            scores: DataFrame, models: DataFrame, factor: float = 2):
     """Writer that re-selects every batch touched by newly registered files."""
