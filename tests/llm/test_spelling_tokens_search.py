@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from test_text_operators import SCHEMA, SMALL_LETTERS, made_up_texts
-from vintra.llm import byte_bpe, interval_search, jobs, ranked_search, spelling
+from vintra.llm import byte_bpe, interval_search, jobs, packing, ranked_search, spelling
 
 
 @pytest.fixture(scope="module")
@@ -181,3 +181,12 @@ def test_jobs_on_a_folder(spark, small_folder):
     found = jobs.match_benchmark(spark, small_folder)
     assert found.columns == ["item_id", "rank", "doc_id", "score"]
     assert found.where("rank = 1").count() == spark.read.parquet(os.path.join(small_folder, "benchmark.parquet")).count()
+
+
+def test_packing_survives_long_white_space():
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    text = "One " + " " * 1_000_000 + "\n two<|endoftext|>" + "\n" * 300 + "three"
+    want = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")).encode(text, add_special_tokens=False).ids
+    assert packing.load_encoder(packing.ranks_path())(text) == want

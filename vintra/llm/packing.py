@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from array import array
 from collections import Counter
@@ -27,6 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vintra.llm import byte_bpe
 from vintra.llm.tables import stored
 
 CAPACITY = 2048
@@ -35,6 +37,9 @@ END_ID = 0
 #: How byte-level BPE vocabularies of this family split a text before merging.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
+#: The fast encoder gives up on runs of white space of about a million characters; texts with much shorter ones
+#: already go another way.
+LONG_SPACE = 100_000
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, ids binary, task int, nth bigint"
 
@@ -47,8 +52,17 @@ def load_encoder(ranks_file: str) -> Callable[[str], list[int]]:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     encoding = tiktoken.Encoding("ranks", pat_str=WORD_PATTERN, mergeable_ranks=ranks,
                                  special_tokens={END_OF_TEXT: len(ranks)})
+    long_space = re.compile(r"\s{%d}" % LONG_SPACE)
+
+    def encode_with_long_space(text: str) -> list[int]:
+        ids: list[int] = []
+        for part in text.split(END_OF_TEXT):
+            ids += [*byte_bpe.load_vocabulary(ranks_file).encode([part])[0].tolist(), len(ranks)]
+        return ids[:-1]
 
     def encode(text: str) -> list[int]:
+        if len(text) > LONG_SPACE and long_space.search(text):
+            return encode_with_long_space(text)
         if END_OF_TEXT in text:
             return encoding.encode(text, allowed_special="all")
         return encoding.encode_ordinary(text)
