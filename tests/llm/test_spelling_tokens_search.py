@@ -183,6 +183,12 @@ def test_jobs_on_a_folder(spark, small_folder):
     assert found.where("rank = 1").count() == spark.read.parquet(os.path.join(small_folder, "benchmark.parquet")).count()
 
 
+def test_quality_job_gives_its_verdict_before_further_counts(spark, small_folder):
+    checked = jobs.check_quality(spark, small_folder)
+    assert checked.columns[:8] == list(jobs.QUALITY_COLUMNS) and len(set(checked.columns)) == len(checked.columns)
+    assert checked.where("kept AND (base_failed OR n_words < 50)").count() == 0
+
+
 def test_packing_survives_long_white_space():
     from tokenizers import Tokenizer
 

@@ -9,6 +9,8 @@ from vintra.llm import (byte_bpe, interval_search, line_crf, line_dedup, ngram_j
                         ranked_search, repeated_text, source_mix, token_counts)
 from vintra.llm.tables import read_named
 
+#: What every check of document quality gives first; further counts follow.
+QUALITY_COLUMNS = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 TOKEN_LIMIT = 4096
 #: One document in this many is kept out of fitting, to measure the scores on.
 HELD_OUT = 5
@@ -20,7 +22,8 @@ def check_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Text counts of every document, and whether the learned quality rules keep it."""
     documents = read_named(spark, folder, "documents").select("doc_id", "text")
     rules = quality_rules.learn_rules(documents, read_named(spark, folder, "labels"))
-    return quality_rules.apply_rules(documents, rules).select("doc_id", "quality_check.*")
+    checked = quality_rules.apply_rules(documents, rules).select("doc_id", "quality_check.*")
+    return checked.select(*QUALITY_COLUMNS, *(c for c in checked.columns if c not in QUALITY_COLUMNS))
 
 
 def find_similar(spark: SparkSession, folder: str) -> DataFrame:
