@@ -13,10 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintra.operators import (drives as drv, features, metrics, risk, samples, selection,
+from vintra.operators import (drives as drv, features, metrics, read_budget, risk, samples, selection,
                               splits, tuning)
 from vintra.operators.linear import Penalty
-from vintra.plans import forest_jobs, linear_jobs, model_selection, score_merge, verification_jobs
+from vintra.plans import (calibration_jobs, forest_jobs, importance_jobs, linear_jobs, model_selection, score_merge,
+                          verification_jobs)
 from vintra.session import run_dir
 from vintra.sources import registrations
 from vintra.sources.tables import LABEL, Tables
@@ -333,6 +334,26 @@ def drive_read_queues_job(spark, folder):
     return verification_jobs.drive_read_queues(t.files, t.drives, t.drive_scores, t.drive_models)
 
 
+def verification_intervals(spark, folder):
+    t = _t(spark, folder)
+    return verification_jobs.verification_intervals(t.files, t.drives, t.drive_scores, t.drive_models)
+
+
+def verification_changes_job(spark, folder):
+    t = _t(spark, folder)
+    return verification_jobs.verification_changes(t.files, t.drives, t.drive_scores, t.drive_models,
+                                                  run_dir(spark, "kept-selection"))
+
+
+def read_budget_job(spark, folder, budget=0.05):
+    t = _t(spark, folder)
+    return read_budget.files_within_budget(t.files, t.drives, t.drive_scores, t.drive_models, budget)
+
+
+def calibration_refit_job(spark, folder):
+    return calibration_jobs.calibration_refit(*_fleet(spark, folder), run_dir(spark, "calibration"))
+
+
 # --- more on samples and forests ---------------------------------------------------
 
 def leak_free_split(spark, folder):
@@ -344,6 +365,18 @@ def forest_rules_job(spark, folder):
     return forest_jobs.forest_rules_job(spark, _t(spark, folder).wine_samples, run_dir(spark, "forest-rules"))
 
 
+def monthly_refit_job(spark, folder):
+    return linear_jobs.monthly_refit_job(spark, _t(spark, folder).wine_samples)
+
+
+def lasso_path(spark, folder):
+    return linear_jobs.lasso_path(spark, _t(spark, folder).wine_samples)
+
+
+def permutation_importances(spark, folder):
+    return importance_jobs.permutation_importances(_t(spark, folder).wine_samples)
+
+
 # --- streams ----------------------------------------------------------------------
 
 def stream_grade_counts(spark, folder):

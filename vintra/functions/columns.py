@@ -26,8 +26,12 @@ def seeded_uniform(key: str | Column, seed: int = SPLIT_SEED) -> Column:
     integer, divided by 2^32.  Unlike ``randomSplit`` it does not change when
     the data is repartitioned, reordered, or grows by other keys.
     """
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), col(key).cast("string")))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") / F.lit(4294967296.0)
+    return text_uniform(F.concat(F.lit(f"{seed}:"), col(key).cast("string")))
+
+
+def text_uniform(text: str | Column) -> Column:
+    """A draw in [0, 1) from the MD5 digest of ``text``."""
+    return F.conv(F.substring(F.md5(col(text)), 1, 8), 16, 10).cast("bigint") / F.lit(4294967296.0)
 
 
 def round_half_away(value: str | Column) -> Column:

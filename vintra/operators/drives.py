@@ -137,21 +137,28 @@ def score_history(scores: DataFrame) -> DataFrame:
                           F.max("_row").over(so_far)["score"].alias("score"))
 
 
-def failure_score_auc(drives: DataFrame, scores: DataFrame) -> DataFrame:
-    """Per drive model: how often a failed drive-day has a higher score than a healthy one.
+def scored_days(drives: DataFrame, scores: DataFrame) -> DataFrame:
+    """Drive-days with a score: model, score_date, score and whether the drive failed that day.
 
-    A drive-day's score is the last loaded non-null one, then the highest.  Days
-    are counted per model and score first, so equal scores are one row; each
-    failed day then beats the healthy days of lower scores and half of its own.
+    A drive-day's score is the last loaded non-null one, then the highest.
     """
     scored = F.max(F.when(F.col("score").isNotNull(), F.struct("loaded_at", "score")))
     days = (scores.groupBy("drive_id", "score_date")
-            .agg(scored.alias("_last"), F.coalesce(F.max(F.col("failed") == 1), F.lit(False)).alias("_failed"))
+            .agg(scored.alias("_last"), F.coalesce(F.max(F.col("failed") == 1), F.lit(False)).alias("failed"))
             .where(F.col("_last").isNotNull()))
     models = (drives.select("drive_id", normalized_model("model").alias("model"))
               .where(F.col("model").isNotNull()))
-    counts = (days.join(models, "drive_id").groupBy("model", F.col("_last.score").alias("score"))
-              .agg(F.count_if("_failed").alias("failed"), F.count_if(~F.col("_failed")).alias("healthy")))
+    return days.join(models, "drive_id").select("model", "score_date", F.col("_last.score").alias("score"), "failed")
+
+
+def failure_score_auc(drives: DataFrame, scores: DataFrame) -> DataFrame:
+    """Per drive model: how often a failed drive-day has a higher score than a healthy one.
+
+    Days are counted per model and score first, so equal scores are one row; each
+    failed day then beats the healthy days of lower scores and half of its own.
+    """
+    counts = (scored_days(drives, scores).groupBy("model", "score")
+              .agg(F.count_if("failed").alias("failed"), F.count_if(~F.col("failed")).alias("healthy")))
     won = F.col("failed") * (F.col("healthy_before") + F.col("healthy") / 2)
     return (sums_before(counts, "model", [F.asc("score")], ["healthy"])
             .groupBy("model")

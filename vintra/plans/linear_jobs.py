@@ -8,6 +8,9 @@ predictions for ungraded samples).
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +22,7 @@ from pyspark.ml.regression import LinearRegression
 
 from vintra.functions.columns import round_half_away
 from vintra.operators.features import HASH_WIDTH
+from vintra.operators.lasso_path import lasso_knots
 from vintra.operators.linear import Penalty, fit_from_moments, fit_linear, moments, merged
 from vintra.operators.linear import score_from_moments
 from vintra.operators.metrics import weighted_f1
@@ -125,6 +129,42 @@ def linear_model_study_job(spark: SparkSession, wine: DataFrame, k: int = 5,
     return spark.createDataFrame(rows, schema)
 
 
+def monthly_refit_job(spark: SparkSession, wine: DataFrame, penalty: Penalty = ELASTIC_NET) -> DataFrame:
+    """How a model fitted on all samples of earlier months does in each month (UTC) but the first.
+
+    Every month is summarized once, and the summaries are added up month by
+    month, so a refit reads no samples again.  Samples without a time of receipt are left out.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int"))
+    samples = (graded_samples(wine).where("received_at IS NOT NULL")
+               .select(F.trunc(day, "month").alias("month"), *MEASUREMENTS, LABEL))
+    per_month = moments(samples, by="month")
+    models, so_far = [], None
+    for month in sorted(per_month):
+        if so_far is not None:
+            fit = fit_from_moments(so_far, penalty)
+            models.append((month, int(so_far.n), fit.intercept, list(fit.coefficients)))
+        so_far = per_month[month] if so_far is None else so_far + per_month[month]
+    # One row for each month.
+    fits = spark.createDataFrame(models, "month date, n_train bigint, _intercept double, _slopes array<double>")
+    prediction = reduce(add, [F.col("_slopes")[i] * F.col(c) for i, c in enumerate(MEASUREMENTS)], F.col("_intercept"))
+    error = F.col("_error")
+    return (samples.join(F.broadcast(fits), "month").withColumn("_error", prediction - F.col(LABEL))
+            .groupBy("month", "n_train")
+            .agg(F.count("*").alias("n_test"), F.sqrt(F.avg(error * error)).alias("rmse"), F.avg(F.abs(error)).alias("mae"),
+                 F.avg(error).alias("bias"),
+                 F.when(F.min(LABEL) < F.max(LABEL), 1 - F.avg(error * error) / F.var_pop(LABEL)).alias("r2")))
+
+
+def lasso_path(spark: SparkSession, wine: DataFrame) -> DataFrame:
+    """The lasso's terms at every penalty where a measurement enters or leaves, from one summary of the samples."""
+    summary = moments(graded_samples(wine)).get(None)
+    rows = [(step, float(knot.alpha), term, float(estimate))
+            for step, knot in enumerate(lasso_knots(summary) if summary else [])
+            for term, estimate in zip(("intercept", *MEASUREMENTS), (knot.intercept, *knot.slopes))]
+    return spark.createDataFrame(rows, "step int, alpha double, term string, estimate double")
+
+
 def hashed_elastic_net_job(spark: SparkSession, wine: DataFrame, width: int = HASH_WIDTH,
                            max_iter: int = 1250) -> DataFrame:
     """The same question answered with MLlib end to end on hashed features.

@@ -11,19 +11,28 @@ cuts the lineage, so a lost executor does not replay the joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from itertools import accumulate
+from math import exp, factorial
+from operator import add
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vintra.functions.columns import text_uniform
 from vintra.operators.risk import (FILE_COLUMNS, check_factors, eligible_files, eligible_when_written,
                                    orphan_files)
 from vintra.operators.running import sums_before
 from vintra.operators.selection import (DEFAULT_CHUNK_ROWS, batch_selection_summary,
                                        group_sizes, risk_walk, selected_files, selection_flags)
 from vintra.sources.sinks import append_once
+from vintra.sources.versions import publish, read_current
 
 # Factors compared by the sweep: how much lower than the base target the
 # residual error rate must be.
 SWEEP_FACTORS = (1, 2, 10, 100)
+#: What came from then on is new to the first run that lists changes.
+FIRST_CHANGE = "2026-06-01T00:00:00Z"
 
 
 def selective_verification_job(files: DataFrame, drives: DataFrame, scores: DataFrame,
@@ -108,5 +117,74 @@ def drive_read_queues(files: DataFrame, drives: DataFrame, scores: DataFrame, mo
         "bytes", "bytes_before")
 
 
+def poisson_weight(draw: Column) -> Column:
+    """How often a row with ``draw`` in [0, 1) is in a sample that has each row once on average."""
+    terms = accumulate((exp(-1) / factorial(k) for k in range(20)))
+    return reduce(add, [(draw >= F.lit(total)).cast("int") for total in terms])
+
+
+def verification_intervals(files: DataFrame, drives: DataFrame, scores: DataFrame, models: DataFrame,
+                           factors=SWEEP_FACTORS, replicates: int = 1000,
+                           chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Mean overhead and capture rate per factor and workload, with 95% intervals.
+
+    The batches are drawn again ``replicates`` times: a hash of replicate and
+    batch tells how often a batch counts, so all replicates are summed in one pass
+    and reruns agree.
+    """
+    check_factors(factors)
+    eligible = eligible_files(files, drives, scores, models)
+    walk = risk_walk(eligible, chunk_rows=chunk_rows, sizes=group_sizes(files))
+    rates = ("overhead", "capture_rate")
+    per_batch = batch_selection_summary(walk, factors).select("factor", "workload", "batch_id", *rates).checkpoint()
+    # The weight of a batch is the same for all factors.
+    batches = per_batch.groupBy("workload", "batch_id").agg(F.collect_list(F.struct("factor", *rates)).alias("results"))
+    draw = text_uniform(F.concat_ws(":", F.col("replicate").cast("string"), "batch_id"))
+    means = (batches.withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))))
+             .withColumn("weight", poisson_weight(draw)).where("weight > 0")
+             .select("workload", "replicate", "weight", F.inline("results"))
+             .groupBy("factor", "workload", "replicate")
+             .agg(*[(F.sum(F.col("weight") * F.col(r)) / F.sum("weight")).alias(r) for r in rates]))
+    place = F.ceil(F.count("*") / 40).cast("int")
+    limits = means.groupBy("factor", "workload").agg(*[
+        F.element_at(F.array_sort(F.collect_list(r)), sign * place).alias(f"{r}_{end}")
+        for r in rates for end, sign in (("low", 1), ("high", -1))])
+    return (per_batch.groupBy("factor", "workload")
+            .agg(F.count("*").alias("n_batches"), *[F.avg(r).alias(f"mean_{r}") for r in rates])
+            .join(limits, ["factor", "workload"], "left")
+            .select("factor", "workload", "n_batches", "mean_overhead", "overhead_low", "overhead_high",
+                    "mean_capture_rate", F.col("capture_rate_low").alias("capture_low"),
+                    F.col("capture_rate_high").alias("capture_high")))
+
+
+def flagged_files(files: DataFrame, drives: DataFrame, scores: DataFrame, models: DataFrame,
+                  factor: float = 2, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Every eligible file with its risk and whether it is selected."""
+    walk = risk_walk(eligible_files(files, drives, scores, models), chunk_rows=chunk_rows, sizes=group_sizes(files))
+    return selection_flags(walk, factor).select("file_id", "batch_id", "risk", "selected")
+
+
+def verification_changes(files: DataFrame, drives: DataFrame, scores: DataFrame, models: DataFrame, root: str,
+                         cutoff: str = FIRST_CHANGE, factor: float = 2) -> DataFrame:
+    """Files that now have to be read again and did not before, and the other way round.
+
+    The selection is kept below ``root`` and the next run compares with it.  The
+    first run compares with what was known before ``cutoff``.  Readers of the kept
+    selection (``versions.read_current``) always see a whole one.
+    """
+    spark, then = files.sparkSession, F.lit(cutoff).cast("timestamp")
+    before = read_current(spark, root)
+    if before is None:
+        before = flagged_files(files.where(F.col("registered_at") < then), drives,
+                               scores.where(F.col("loaded_at") < then), models, factor)
+    after = publish(flagged_files(files, drives, scores, models, factor), root)
+    old, new = (df.select("file_id", *[F.col(c).alias(f"{c}_{time}") for c in ("batch_id", "risk", "selected")])
+                for df, time in ((before, "before"), (after, "after")))
+    was, is_now = (F.coalesce(f"selected_{time}", F.lit(False)) for time in ("before", "after"))
+    return (old.join(new, "file_id", "full").where(was != is_now)
+            .select("file_id", F.coalesce("batch_id_after", "batch_id_before").alias("batch_id"),
+                    F.when(is_now, "added").otherwise("dropped").alias("change"), "risk_before", "risk_after"))
+
+
 def read_log(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.parquet(f"{output_dir}/results")
