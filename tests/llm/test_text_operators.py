@@ -408,3 +408,25 @@ def test_rows_without_id_and_repeated_rows(spark):
     assert packing.pack(packing.token_pieces(table, packing.ranks_path())).count() == 5
     assert source_mix.mix_documents(table).count() > 0
     assert ranked_search.search(table, table).where("doc_id IS NULL").count() == 0
+
+
+WORDS = "some words of running text " * 8
+
+
+def test_page_text_without_spaces_or_article():
+    text = "".join(chr(0x3042 + i * 7 % 80) for i in range(150))  # made up: a Japanese paragraph
+    page = f"<nav><a href=x>ホーム</a></nav><div><h1>見出し</h1><p>{text}</p></div><footer>会社</footer>"
+    assert page_text.main_text(page) == f"見出し\n{text}"
+
+
+def test_page_text_keeps_links_inside_an_article():
+    links = [f"Source {i}" for i in range(8)]
+    items = "".join(f"<li><a href=/{i}>{link}</a></li>" for i, link in enumerate(links))
+    page = f"<nav><ul>{items}</ul></nav><article><h1>Title</h1><p>{WORDS}</p><ul>{items}</ul></article>"
+    assert page_text.main_text(page) == "\n".join(["Title", WORDS.strip(), *links])
+
+
+def test_page_text_keeps_a_heading_beside_a_notice():
+    for page in (f"<div><h2>Results</h2><p class=notice>We use cookies here.</p><p>{WORDS}</p></div>",
+                 f"<article><p class=notice>We use cookies here.</p><h2>Results</h2><p>{WORDS}</p></article>"):
+        assert page_text.main_text(page) == f"Results\n{WORDS.strip()}"

@@ -3,7 +3,7 @@
 A page becomes a list of text blocks.  Each block's tags, class names, links
 and length speak for content or against it; that is the capacity between the
 block and one of the two terminals.  Blocks that follow each other, and blocks
-in the same element, are joined by edges that it costs to cut.  The cheapest
+in the same element, are joined by edges that it costs to cut, unless tags or names set them apart.  The cheapest
 cut keeps doubtful blocks with their surroundings.
 
 A null or empty page gives an empty text.  Broken markup is read as far as it
@@ -52,6 +52,10 @@ BOILERPLATE_NAMES = frozenset(
     "page-footer page-header post-comments related-articles related-posts share-buttons sidebar-left sidebar-right "
     "site-footer site-header site-nav social-links social-share widget-area".split())
 NAME_EVIDENCE = -90
+#: Text that is all links speaks against content, but an article may well have a list of links.
+LINKS, LINKS_IN_ARTICLE = -40, -20
+#: Bytes that count as one word: not every language puts spaces between words.
+WORD_BYTES = 6
 NEIGHBOURS, SAME_ELEMENT = 6, 6
 
 
@@ -64,6 +68,7 @@ class Element:
     parent: Element | None = None
     n_chars: int = 0
     evidence: int = 0  # of this element and all around it
+    in_article: bool = False
 
 
 @dataclass
@@ -102,6 +107,7 @@ def weigh(elements: list[Element], blocks: list[Block]) -> None:
             element.named = 0
     for element in elements:
         element.evidence = element.tagged + element.named + (element.parent.evidence if element.parent else 0)
+        element.in_article = element.tag == "article" or bool(element.parent and element.parent.in_article)
 
 
 def blocks_of(page: str) -> list[Block]:
@@ -144,10 +150,16 @@ def blocks_of(page: str) -> list[Block]:
 
 def evidence(block: Block, text: str) -> int:
     """Capacity to the content terminal, or, if negative, to the boilerplate terminal."""
-    words = text.count(" ") + 1
+    size = len(text.encode("utf-8", "surrogatepass")) / WORD_BYTES
     linked = min(1.0, block.linked / len(text))
     heading = block.tag in ("h1", "h2", "h3", "h4", "h5", "h6")
-    return round(block.element.evidence - 12 + min(words, 40) + 6 * (block.tag == "p") + 10 * heading - 40 * linked)
+    links = LINKS_IN_ARTICLE if block.element.in_article else LINKS
+    return round(block.element.evidence - 12 + min(size, 40) + 6 * (block.tag == "p") + 12 * heading + links * linked)
+
+
+def set_apart(a: Block, b: Block) -> bool:
+    """Tags or names mark one of the two as boilerplate, but not the other."""
+    return abs(a.element.evidence - b.element.evidence) >= -NAME_EVIDENCE
 
 
 def content_side(capacities: list[int], edges: list[tuple[int, int, int]]) -> set[int]:
@@ -196,7 +208,7 @@ def main_text(page: str | None) -> str:
     found = [(block, text) for block in blocks_of(page or "") if (text := block.text())]
     edges, last_in = [], {}
     for i, (block, _) in enumerate(found):
-        if i:
+        if i and not set_apart(block, found[i - 1][0]):
             edges.append((i - 1, i, NEIGHBOURS))
         if block.element.number in last_in:
             edges.append((last_in[block.element.number], i, SAME_ELEMENT))
