@@ -3,6 +3,7 @@
 All texts are made up for the tests.
 """
 
+import hashlib
 import math
 import os
 import random
@@ -112,6 +113,19 @@ def test_byte_bpe_round_trip(documents, texts, encoding):
         assert bytes(row["back"]) == text.encode()
 
 
+def test_round_trip_digests(documents, nothing, texts, encoding):
+    digests = byte_bpe.round_trip_digests("text", byte_bpe.multilingual_ranks()).alias("d")
+    rows = documents.select("doc_id", digests).select("doc_id", "d.*").collect()
+    assert len(rows) == len(texts)
+    for doc_id, n_tokens, of_ids, of_bytes in rows:
+        text = texts[doc_id] or ""
+        ids = encoding.encode_ordinary(text)
+        assert n_tokens == len(ids)
+        assert of_ids == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
+        assert of_bytes == hashlib.sha256(text.encode()).hexdigest()
+    assert nothing.select(digests).collect() == []
+
+
 def test_byte_bpe_on_odd_characters(encoding):
     rng = random.Random(3)
     vocabulary = byte_bpe.load_vocabulary(byte_bpe.multilingual_ranks())

@@ -19,7 +19,9 @@ import base64
 import heapq
 import os
 import re
-from functools import lru_cache
+from collections.abc import Iterator
+from functools import cached_property, lru_cache
+from hashlib import sha256
 from itertools import chain
 
 import numpy as np
@@ -46,6 +48,8 @@ REMEMBERED = 1 << 22
 NO_RANK = np.iinfo(np.int32).max
 EMPTY = -1
 
+DIGESTS = "n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+
 
 class Ragged:
     """Arrays of different sizes, end to end."""
@@ -119,6 +123,12 @@ class Vocabulary:
         self.tokens = Ragged(np.frombuffer(b"".join(tokens), dtype=np.uint8), np.array([len(t) for t in tokens]))
         self.forget()
 
+    @cached_property
+    def decimals(self) -> Ragged:
+        """Each id as a decimal number and a comma."""
+        numbers = [b"%d," % i for i in range(len(self.known_ids))]
+        return Ragged(np.frombuffer(b"".join(numbers), dtype=np.uint8), np.array([len(n) for n in numbers]))
+
     def forget(self) -> None:
         self.numbers: dict[str, int] = {}  # of remembered stretches
         self.known = Ragged(np.zeros(0, np.int32), np.zeros(0, np.int64))  # their ids
@@ -235,25 +245,63 @@ def load_vocabulary(ranks_file: str) -> Vocabulary:
         return Vocabulary({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
 
 
+def encoded_parts(column: pa.Array, vocabulary: Vocabulary) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids of the texts in ``column``, some texts at a time, as ``Vocabulary.encode`` gives them."""
+    column = column.fill_null("")
+    sizes, row = np.cumsum(pa.compute.utf8_length(column).to_numpy(zero_copy_only=False)), 0
+    while row < len(column):
+        before = sizes[row - 1] if row else 0
+        end = max(row + 1, int(np.searchsorted(sizes, before + PART_CHARACTERS, side="right")))
+        yield vocabulary.encode(column.slice(row, end - row).to_pylist())
+        row = end
+
+
 def encode(text: str | Column, ranks_file: str) -> Column:
     """Token ids (array of int) of each whole text."""
 
     def run(column: pa.Array) -> pa.Array:
-        vocabulary, parts, row = load_vocabulary(ranks_file), [], 0
-        column = column.fill_null("")
-        sizes = np.cumsum(pa.compute.utf8_length(column).to_numpy(zero_copy_only=False))
-        while row < len(column):
-            before = sizes[row - 1] if row else 0
-            end = max(row + 1, int(np.searchsorted(sizes, before + PART_CHARACTERS, side="right")))
-            ids, ends = vocabulary.encode(column.slice(row, end - row).to_pylist())
-            parts.append(pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids)))
-            row = end
+        parts = [pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids))
+                 for ids, ends in encoded_parts(column, load_vocabulary(ranks_file))]
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     run.__annotations__ = {"column": pa.Array, "return": pa.Array}
     return F.arrow_udf(run, "array<int>")(text)
 
 
+def round_trip_digests(text: str | Column, ranks_file: str) -> Column:
+    """Encode each whole text, decode its ids again, and tell both apart by digests (``DIGESTS``).
+
+    ``ids_sha256`` is that of the ids as decimal numbers with commas between,
+    ``decoded_sha256`` that of the decoded bytes.  The ids themselves stay in the
+    worker, so long texts cost the JVM no memory.
+    """
+
+    def run(column: pa.Array) -> pa.Array:
+        vocabulary, counts, of_ids, of_bytes = load_vocabulary(ranks_file), [], [], []
+        for ids, ends in encoded_parts(column, vocabulary):
+            counts.append(np.diff(ends))
+            numbers = vocabulary.decimals.take(ids)
+            stops = running_sum(numbers.sizes)[ends]
+            # Every number has a comma after it; a text's last one is left out.
+            of_ids += digests(numbers.values, stops[:-1], np.maximum(stops[1:] - 1, stops[:-1]))
+            data, stops = vocabulary.decode(ids, ends)
+            of_bytes += digests(data, stops[:-1], stops[1:])
+        return pa.StructArray.from_arrays(
+            [pa.array(np.concatenate([np.zeros(0, np.int64), *counts]), pa.int64()),
+             pa.array(of_ids, pa.string()), pa.array(of_bytes, pa.string())],
+            names=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    run.__annotations__ = {"column": pa.Array, "return": pa.Array}
+    # Several columns are taken from the result; without this, each would encode the text again.
+    return F.arrow_udf(run, DIGESTS).asNondeterministic()(text)
+
+
+def digests(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> list[str]:
+    """SHA-256 in lowercase hex of each range of the bytes ``data``."""
+    view = memoryview(np.ascontiguousarray(data))
+    return [sha256(view[a:b]).hexdigest() for a, b in zip(begins.tolist(), ends.tolist())]
+
+
 def decode(ids: str | Column, ranks_file: str) -> Column:
     """The bytes that each array of token ids stands for."""
 

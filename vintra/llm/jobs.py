@@ -92,12 +92,9 @@ def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids, and of the bytes that they are decoded to."""
-    ranks = byte_bpe.multilingual_ranks()
-    encoded = read_named(spark, folder, "documents").select("doc_id", byte_bpe.encode("text", ranks).alias("ids"))
-    return encoded.select(
-        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode("ids", ranks), 256).alias("decoded_sha256"))
+    documents = read_named(spark, folder, "documents")
+    digests = byte_bpe.round_trip_digests("text", byte_bpe.multilingual_ranks())
+    return documents.select("doc_id", digests.alias("digests")).select("doc_id", "digests.*")
 
 
 def match_benchmark(spark: SparkSession, folder: str) -> DataFrame:

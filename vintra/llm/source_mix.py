@@ -143,8 +143,9 @@ def slot_blocks(spark, sources: Sources, shard_slots: int = SHARD_SLOTS, seed: i
                                 "block": permuted(index, blocks[source], key)})
 
     earlier = Window.partitionBy("source_no").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    # A source's draws are numbered in one task, but its slots, many for each draw, are spread by shard.
     return (drawn.withColumn("first", F.coalesce(F.sum("n").over(earlier), F.lit(0))).where("n > 0")
-            .mapInPandas(assign, "shard bigint, source_no int, block bigint"))
+            .repartition("shard").mapInPandas(assign, "shard bigint, source_no int, block bigint"))
 
 
 def streams(sizes: DataFrame, n_rows: int) -> DataFrame:
