@@ -334,6 +334,18 @@ def test_line_model_on_held_out_documents(spark):
     assert sum((r["s"] >= 0.3) == r["quality"] for r in held_out) >= 0.95 * len(held_out)
 
 
+def test_lines_for_fitting_are_bounded(spark):
+    # made-up documents of 1 to 40 lines, and one with far too many
+    sizes = {i: i % 40 + 1 for i in range(200)} | {200: 5000}
+    documents = spark.createDataFrame([(i, "\n".join(["a line"] * n)) for i, n in sizes.items()] + [(201, None)],
+                                      "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(202)], "doc_id bigint, quality int")
+    assert line_crf.fitting_sample(documents, labels).count() == 202
+    some = [r["doc_id"] for r in line_crf.fitting_sample(documents, labels, max_lines=1000).collect()]
+    assert 200 not in some
+    assert 900 < sum(sizes.get(i, 1) for i in some) <= 1000
+
+
 def test_line_probabilities_equal_enumeration():
     rng = np.random.default_rng(0)
     features, owner = rng.normal(size=(7, 2)), np.array([0, 0, 0, 0, 1, 2, 2])

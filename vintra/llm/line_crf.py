@@ -16,13 +16,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vintra.llm.text_arrays import Texts, in_repeated_windows, mixed, repeated, running_sum, texts_of
 
 #: Labelled documents that the model is fitted on at most, those with the smallest hash of their id.
 MAX_LABELLED = 6000
+#: Lines that they have together at most.  Documents with over a tenth of that are not used for fitting.
+MAX_LINES = 300_000
 STEPS = 300
 RATE = 0.15
 SHRINKAGE = 1e-3
@@ -186,14 +188,28 @@ def packed_features(text: str | Column) -> Column:
     return F.arrow_udf(pack, "binary")(text)
 
 
-def fit_line_model(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> LineModel:
+def fitting_sample(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED,
+                   max_lines: int = MAX_LINES) -> DataFrame:
+    """Rows of ``labels`` (doc_id, quality) to fit on, in the order of their ids' hashes until a limit is reached."""
+    chosen = (labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "quality")
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
+    n_lines = F.coalesce(F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))), F.lit(0)) + 1
+    sizes = (documents.join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.sum(n_lines).alias("n_lines"))
+             .where(F.col("n_lines") <= max_lines // 10))
+    # One task adds up the sizes, of which there are no more than labels chosen.
+    so_far = F.sum("n_lines").over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))
+    return chosen.join(sizes.withColumn("so_far", so_far).where(F.col("so_far") <= max_lines), "doc_id", "left_semi")
+
+
+def fit_line_model(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED,
+                   max_lines: int = MAX_LINES) -> LineModel:
     """Fit on the labelled documents (``labels``: doc_id and quality, 1 for good).
 
-    At most ``max_labelled`` documents are used, and the driver gets numbers for
-    their lines, not their texts.  Without labels every score is 0.5.
+    At most ``max_labelled`` documents of ``max_lines`` lines together are used,
+    and the driver gets numbers for their lines, some 200 bytes each, not their
+    texts.  Without labels every score is 0.5.
     """
-    chosen = (labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "quality")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
+    chosen = fitting_sample(documents, labels, max_labelled, max_lines)
     rows = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
             .select("doc_id", "quality", packed_features("text").alias("lines")).toPandas()
             .sort_values("doc_id"))
