@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintra.sources.sinks import read_if_exists
@@ -27,10 +27,12 @@ def clean_registrations(files: DataFrame) -> DataFrame:
             .withColumn("usable", F.col("drive_id").isNotNull() & F.col("size_blocks").isNotNull()))
 
 
-def _append_new(rows: DataFrame, path: str, partition_by=()) -> None:
-    """Append the rows whose file_id is not yet stored at ``path``."""
+def _append_new(rows: DataFrame, path: str, period: Column | None, partition_by=()) -> None:
+    """Append the rows whose file_id is not yet stored at ``path`` (in ``period``, if given)."""
     existing = read_if_exists(rows, path)
     if existing is not None:
+        if period is not None:
+            existing = existing.where(period)
         rows = rows.join(existing.select("file_id"), "file_id", "left_anti")
     writer = rows.write.mode("append")
     if partition_by:
@@ -38,16 +40,18 @@ def _append_new(rows: DataFrame, path: str, partition_by=()) -> None:
     writer.parquet(path)
 
 
-def merge_registrations(increment: DataFrame, output_dir: str) -> None:
+def merge_registrations(increment: DataFrame, output_dir: str, period: Column | None = None) -> None:
     """Merge an increment into ``output_dir/files`` and its quarantine on file_id.
 
     Each of the two appends skips files its table already holds, so loading
     an increment again, or resuming after a stop between the two writes,
-    adds no repeats.
+    adds no repeats.  ``period`` is a condition on registered_at that the whole
+    increment meets.  Copies of a file are identical, so only stored files of
+    that period can be the same ones, and scans skip the others.
     """
     fresh = clean_registrations(increment).select(*COLUMNS, "usable")
-    _append_new(fresh, f"{output_dir}/files", partition_by=["workload"])
-    _append_new(fresh.where(~F.col("usable")), f"{output_dir}/quarantine")
+    _append_new(fresh, f"{output_dir}/files", period, partition_by=["workload"])
+    _append_new(fresh.where(~F.col("usable")), f"{output_dir}/quarantine", period)
 
 
 def in_month(column: str, start) -> F.Column:
@@ -65,6 +69,6 @@ def increment_bounds(files: DataFrame, column: str = "registered_at") -> list:
 def load_file_registrations(spark: SparkSession, files: DataFrame, output_dir: str) -> DataFrame:
     """Load ``files`` month by month of registration, merging each month on file_id."""
     for month in increment_bounds(files):
-        merge_registrations(files.where(in_month("registered_at", month)),
-                            output_dir)
+        period = in_month("registered_at", month)
+        merge_registrations(files.where(period), output_dir, period)
     return spark.read.parquet(f"{output_dir}/files").select(*COLUMNS, "usable")
