@@ -250,6 +250,12 @@ def test_mix_reaches_targets(documents, texts):
     assert words == Counter({i: r["taken"] for i, r in got.items() if r["taken"]})
 
 
+def test_mix_does_not_broadcast_its_slots(documents):
+    parts, _, _ = source_mix.plan_mix(documents, block_words=8, shard_slots=50)
+    plan = parts._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert not [line for line in plan if "BroadcastHashJoin" in line and "LeftOuter" in line]
+
+
 def test_mix_counts_every_row_without_words(spark):
     rows = [(1, "", "s"), (1, "", "s"), (None, None, "s"), (None, " ", "s"), (2, "some words", "s")]
     parts, _, sources = source_mix.plan_mix(spark.createDataFrame(rows, "doc_id bigint, text string, source string"))
