@@ -34,9 +34,10 @@ def unique_files(files: DataFrame, columns=None) -> DataFrame:
 
     Repeated registrations are identical copies, so ``distinct`` over the
     kept columns is one row per file; it plans as a hash aggregate on the
-    projected columns only.
+    projected columns only.  Few rows repeat, so they are dealt out by file first:
+    looking for copies before that would hold nearly all rows of a task in memory.
     """
-    return (files.select(*columns) if columns else files).distinct()
+    return (files.select(*columns) if columns else files).repartition("file_id").distinct()
 
 
 #: What selection needs to know of a file.
