@@ -1,6 +1,7 @@
 """What selection over many files keeps, repeats and hands to one task."""
 
-from vintra.operators import risk
+from vintra.operators import risk, selection
+from vintra.plans import verification_jobs
 from vintra.sources.tables import Tables
 
 
@@ -9,3 +10,11 @@ def test_copies_of_files_are_looked_for_after_they_are_dealt_out(spark, small_fo
     lines = plan._jdf.queryExecution().sparkPlan().toString() + plan._jdf.queryExecution().executedPlan().toString()
     steps = [line for line in lines.splitlines() if "Exchange" in line or "HashAggregate" in line]
     assert "Exchange" in steps[-1]
+
+
+def test_stored_ranges_hold_only_what_selection_needs(spark, small_folder, monkeypatch):
+    columns, in_ranges = [], selection._in_ranges
+    monkeypatch.setattr(selection, "_in_ranges", lambda rows, *more: columns.extend(rows.columns) or in_ranges(rows, *more))
+    t = Tables(spark, small_folder)
+    verification_jobs.selective_verification_job(t.files, t.drives, t.drive_scores, t.drive_models, chunk_rows=100)
+    assert sorted(columns) == ["batch_id", "file_id", "outcome", "risk", "size_blocks", "workload"]

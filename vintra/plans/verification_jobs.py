@@ -4,9 +4,9 @@ The plan for one run is a single lazy pipeline:
 files -> eligible files (join drives, scores, priors) -> calibrated risk ->
 per-batch walk (risk order, chunked for hot batches) -> one aggregation that
 yields every factor's selection -> overhead and capture rate per batch.
-The eligible table feeds several outputs (quarantine, selected files,
-results), so it is checkpointed to the shared folder once per run; that also
-cuts the lineage, so a lost executor does not replay the joins.
+Where the walk feeds several outputs (selected files and results of each
+factor), it is stored in the shared folder once; that also cuts the lineage,
+so a lost executor does not replay the joins.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ from vintra.functions.columns import text_uniform
 from vintra.operators.risk import (FILE_COLUMNS, check_factors, eligible_files, eligible_when_written,
                                    orphan_files)
 from vintra.operators.running import sums_before
-from vintra.operators.selection import (DEFAULT_CHUNK_ROWS, batch_selection_summary,
-                                       group_sizes, risk_walk, selected_files, selection_flags)
+from vintra.operators.selection import (DEFAULT_CHUNK_ROWS, RiskWalk, batch_selection_summary,
+                                       group_sizes, risk_walk, selected_files, selection_flags, stored_walk)
 from vintra.sources.sinks import append_once
 from vintra.sources.versions import publish, read_current
 
@@ -47,16 +47,32 @@ def selective_verification_job(files: DataFrame, drives: DataFrame, scores: Data
     by factor and workload); a batch already logged for this factor is not
     appended again, so a restarted run adds no duplicates.
     """
-    check_factors([factor])
-    eligible = eligible_files(files, drives, scores, models)
+    return selective_verification_runs(files, drives, scores, models, [factor], output_dir, chunk_rows)[0]
+
+
+def selective_verification_runs(files: DataFrame, drives: DataFrame, scores: DataFrame, models: DataFrame, factors,
+                                output_dir: str | None = None,
+                                chunk_rows: int = DEFAULT_CHUNK_ROWS) -> list[DataFrame]:
+    """:func:`selective_verification_job` once for each of ``factors``, in this order.
+
+    The runs see the same files, so the files are put in order of their risk and
+    the ineligible ones are listed once for all of them.
+    """
+    check_factors(factors)
+    walk = risk_walk(without_drives(eligible_files(files, drives, scores, models)), chunk_rows=chunk_rows,
+                     sizes=group_sizes(files))
     if output_dir:
-        eligible = eligible.checkpoint()
-    walk = risk_walk(eligible, chunk_rows=chunk_rows)
+        walk = stored_walk(walk)
+        orphan_files(files, drives, scores, models).write.mode("overwrite").parquet(
+            f"{output_dir}/quarantine")
+    return [selection_run(walk, factor, output_dir) for factor in factors]
+
+
+def selection_run(walk: RiskWalk, factor: float, output_dir: str | None) -> DataFrame:
+    """Results of one factor; with ``output_dir``, its selected files are written and its results logged."""
     results = batch_selection_summary(walk, [factor])
     if output_dir:
         results = results.checkpoint()  # one row per batch, for the log and the caller
-        orphan_files(files, drives, scores, models).write.mode("overwrite").parquet(
-            f"{output_dir}/quarantine")
         # By range, so that a large batch is spread over several files.
         (selected_files(walk, factor).withColumn("factor", F.lit(int(factor)))
          .repartitionByRange("batch_id", "rank").sortWithinPartitions("batch_id", "rank")
@@ -67,6 +83,11 @@ def selective_verification_job(files: DataFrame, drives: DataFrame, scores: Data
     return results
 
 
+def without_drives(eligible: DataFrame) -> DataFrame:
+    """Eligible files without what only their drives are told by, which selection need not move."""
+    return eligible.drop("drive_id", "model", "calibrated")
+
+
 def verification_factor_sweep(files: DataFrame, drives: DataFrame, scores: DataFrame,
                               models: DataFrame, factors=SWEEP_FACTORS,
                               chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
@@ -76,7 +97,7 @@ def verification_factor_sweep(files: DataFrame, drives: DataFrame, scores: DataF
     selection is the walk prefix above its own largest passing position.
     """
     check_factors(factors)
-    eligible = eligible_files(files, drives, scores, models)
+    eligible = without_drives(eligible_files(files, drives, scores, models))
     walk = risk_walk(eligible, chunk_rows=chunk_rows, sizes=group_sizes(files))
     per_batch = batch_selection_summary(walk, factors)
     return (per_batch.groupBy("factor", "workload")
