@@ -1,5 +1,6 @@
 """What selection over many files keeps, repeats and hands to one task."""
 
+from vintra import catalog
 from vintra.operators import risk, selection
 from vintra.plans import verification_jobs
 from vintra.sources.tables import Tables
@@ -18,3 +19,12 @@ def test_stored_ranges_hold_only_what_selection_needs(spark, small_folder, monke
     t = Tables(spark, small_folder)
     verification_jobs.selective_verification_job(t.files, t.drives, t.drive_scores, t.drive_models, chunk_rows=100)
     assert sorted(columns) == ["batch_id", "file_id", "outcome", "risk", "size_blocks", "workload"]
+
+
+def test_runs_of_several_factors_share_one_order_of_files(spark, small_folder, monkeypatch):
+    walks, risk_walk = [], verification_jobs.risk_walk
+    monkeypatch.setattr(verification_jobs, "risk_walk", lambda *a, **k: walks.append(1) or risk_walk(*a, **k))
+    log = catalog.verification_run_log(spark, small_folder)
+    assert len(walks) == 1
+    assert log.count() == log.select("factor", "batch_id").distinct().count()
+    assert {r["factor"] for r in log.select("factor").distinct().collect()} == {2, 10, 100}

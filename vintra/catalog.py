@@ -311,9 +311,8 @@ def selective_verification_job(spark, folder, factor: float = 2, output_dir: str
 
 def verification_run_log(spark, folder, factors=(2, 10, 100, 2)):
     """The results log after one run for each of ``factors``; a repeated factor adds nothing."""
-    output_dir = run_dir(spark, "verification-log")
-    for factor in factors:
-        selective_verification_job(spark, folder, factor, output_dir)
+    t, output_dir = _t(spark, folder), run_dir(spark, "verification-log")
+    verification_jobs.selective_verification_runs(t.files, t.drives, t.drive_scores, t.drive_models, factors, output_dir)
     return verification_jobs.read_log(spark, output_dir).select(
         F.col("factor").cast("int"), "workload", F.col("batch_id").cast("string"), "overhead", "capture_rate")
 
