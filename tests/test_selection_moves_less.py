@@ -28,3 +28,11 @@ def test_runs_of_several_factors_share_one_order_of_files(spark, small_folder, m
     assert len(walks) == 1
     assert log.count() == log.select("factor", "batch_id").distinct().count()
     assert {r["factor"] for r in log.select("factor").distinct().collect()} == {2, 10, 100}
+
+
+def test_read_queues_keep_only_what_they_need(spark, small_folder, monkeypatch):
+    columns, in_ranges = [], selection._in_ranges
+    monkeypatch.setattr(selection, "_in_ranges", lambda rows, *more: columns.append(set(rows.columns)) or in_ranges(rows, *more))
+    t = Tables(spark, small_folder)
+    verification_jobs.drive_read_queues(t.files, t.drives, t.drive_scores, t.drive_models, chunk_rows=100)
+    assert columns == [{"batch_id", "block_bytes", "drive_id", "file_id", "outcome", "risk", "size_blocks", "workload"}]

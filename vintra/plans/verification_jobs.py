@@ -127,7 +127,7 @@ def drive_read_queues(files: DataFrame, drives: DataFrame, scores: DataFrame, mo
     On one drive the larger file is the riskier one.  ``bytes_before`` is what
     the drive reads before it reaches the file, for timing the run.
     """
-    eligible = eligible_files(files, drives, scores, models, columns=[*FILE_COLUMNS, "block_bytes"])
+    eligible = eligible_files(files, drives, scores, models, columns=[*FILE_COLUMNS, "block_bytes"]).drop("model", "calibrated")
     walk = risk_walk(eligible, chunk_rows=chunk_rows, sizes=group_sizes(files))
     selected = selection_flags(walk, factor).where("selected").select(
         "drive_id", "file_id", "batch_id", "size_blocks",
