@@ -30,6 +30,14 @@ def test_runs_of_several_factors_share_one_order_of_files(spark, small_folder, m
     assert {r["factor"] for r in log.select("factor").distinct().collect()} == {2, 10, 100}
 
 
+def test_changes_keep_only_what_selection_needs(spark, small_folder, monkeypatch):
+    columns, in_ranges = [], selection._in_ranges
+    monkeypatch.setattr(selection, "_in_ranges", lambda rows, *more: columns.append(set(rows.columns)) or in_ranges(rows, *more))
+    t = Tables(spark, small_folder)
+    verification_jobs.flagged_files(t.files, t.drives, t.drive_scores, t.drive_models, chunk_rows=100)
+    assert columns == [{"batch_id", "file_id", "outcome", "risk", "size_blocks", "workload"}]
+
+
 def test_read_queues_keep_only_what_they_need(spark, small_folder, monkeypatch):
     columns, in_ranges = [], selection._in_ranges
     monkeypatch.setattr(selection, "_in_ranges", lambda rows, *more: columns.append(set(rows.columns)) or in_ranges(rows, *more))
