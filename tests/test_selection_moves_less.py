@@ -1,5 +1,7 @@
 """What selection over many files keeps, repeats and hands to one task."""
 
+from pyspark.sql import functions as F
+
 from vintra import catalog
 from vintra.operators import risk, selection
 from vintra.plans import verification_jobs
@@ -44,3 +46,11 @@ def test_read_queues_keep_only_what_they_need(spark, small_folder, monkeypatch):
     t = Tables(spark, small_folder)
     verification_jobs.drive_read_queues(t.files, t.drives, t.drive_scores, t.drive_models, chunk_rows=100)
     assert columns == [{"batch_id", "block_bytes", "drive_id", "file_id", "outcome", "risk", "size_blocks", "workload"}]
+
+
+def test_weights_of_draws_follow_the_poisson_limits(spark):
+    # e^-1 and 2e^-1 times 2^32 are 5e2d58d8.9 and bc5ab1b1.1 in hex.
+    digests = {"00000000": 0, "5e2d58d8": 0, "5e2d58d9": 1, "bc5ab1b1": 1, "bc5ab1b2": 2, "ffffffff": 12}
+    rows = spark.createDataFrame([(d + "0" * 24,) for d in digests], "digest string")
+    got = {r[0][:8]: r[1] for r in rows.select("digest", verification_jobs.poisson_weight(F.col("digest"))).collect()}
+    assert got == digests

@@ -11,15 +11,12 @@ so a lost executor does not replay the joins.
 
 from __future__ import annotations
 
-from functools import reduce
 from itertools import accumulate
-from math import exp, factorial
-from operator import add
+from math import ceil, exp, factorial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintra.functions.columns import text_uniform
 from vintra.operators.risk import (FILE_COLUMNS, check_factors, eligible_files, eligible_when_written,
                                    orphan_files)
 from vintra.operators.running import sums_before
@@ -33,6 +30,8 @@ from vintra.sources.versions import publish, read_current
 SWEEP_FACTORS = (1, 2, 10, 100)
 #: What came from then on is new to the first run that lists changes.
 FIRST_CHANGE = "2026-06-01T00:00:00Z"
+#: Times that one task draws a batch again for intervals.
+TASK_DRAWS = 1_000_000
 
 
 def selective_verification_job(files: DataFrame, drives: DataFrame, scores: DataFrame,
@@ -138,10 +137,18 @@ def drive_read_queues(files: DataFrame, drives: DataFrame, scores: DataFrame, mo
         "bytes", "bytes_before")
 
 
-def poisson_weight(draw: Column) -> Column:
-    """How often a row with ``draw`` in [0, 1) is in a sample that has each row once on average."""
-    terms = accumulate((exp(-1) / factorial(k) for k in range(20)))
-    return reduce(add, [(draw >= F.lit(total)).cast("int") for total in terms])
+def poisson_weight(digest: Column) -> Column:
+    """How often a row is in a sample that has each row once on average.
+
+    The first 8 hex digits of ``digest``, as a share of 2^32, are the draw; they are
+    compared as text with the limits, and most draws are below the first two.
+    """
+    totals = accumulate(exp(-1) / factorial(k) for k in range(20))
+    limits = [f"{ceil(total * 2 ** 32):08x}" for total in totals if total * 2 ** 32 <= 2 ** 32 - 1]
+    weight = F.lit(len(limits))
+    for k, limit in reversed(list(enumerate(limits))):
+        weight = F.when(digest < limit, k).otherwise(weight)
+    return weight
 
 
 def verification_intervals(files: DataFrame, drives: DataFrame, scores: DataFrame, models: DataFrame,
@@ -154,18 +161,27 @@ def verification_intervals(files: DataFrame, drives: DataFrame, scores: DataFram
     and reruns agree.
     """
     check_factors(factors)
-    eligible = eligible_files(files, drives, scores, models)
+    eligible = without_drives(eligible_files(files, drives, scores, models))
     walk = risk_walk(eligible, chunk_rows=chunk_rows, sizes=group_sizes(files))
     rates = ("overhead", "capture_rate")
     per_batch = batch_selection_summary(walk, factors).select("factor", "workload", "batch_id", *rates).checkpoint()
-    # The weight of a batch is the same for all factors.
-    batches = per_batch.groupBy("workload", "batch_id").agg(F.collect_list(F.struct("factor", *rates)).alias("results"))
-    draw = text_uniform(F.concat_ws(":", F.col("replicate").cast("string"), "batch_id"))
-    means = (batches.withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))))
-             .withColumn("weight", poisson_weight(draw)).where("weight > 0")
-             .select("workload", "replicate", "weight", F.inline("results"))
-             .groupBy("factor", "workload", "replicate")
-             .agg(*[(F.sum(F.col("weight") * F.col(r)) / F.sum("weight")).alias(r) for r in rates]))
+    # The weight of a batch is the same for all factors, so it has one row with the rates of all.
+    names = {(f, r): f"{r}_{i}" for i, f in enumerate(dict.fromkeys(int(f) for f in factors)) for r in rates}
+    batches = per_batch.groupBy("workload", "batch_id").agg(*[
+        F.max(F.when(F.col("factor") == f, F.col(r))).alias(name) for (f, r), name in names.items()])
+    digest = F.md5(F.concat_ws(":", F.col("replicate").cast("string"), "batch_id"))
+    by_factor = F.inline(F.array(*[F.struct(F.lit(f).alias("factor"), *[F.col(names[f, r]).alias(r) for r in rates])
+                                   for f in dict.fromkeys(f for f, _ in names)]))
+    # Few small rows become many, so they are dealt to as many tasks as the draws ask for.
+    tasks = per_batch.count() * replicates // TASK_DRAWS + 1
+    means = (batches.repartition(tasks, "batch_id")
+             .withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))))
+             .withColumn("weight", poisson_weight(digest))
+             .groupBy("workload", "replicate")
+             .agg(F.sum("weight").alias("_all"), *[F.sum(F.col("weight") * F.col(c)).alias(c) for c in names.values()])
+             .where("_all > 0")
+             .select("workload", "replicate", *[(F.col(c) / F.col("_all")).alias(c) for c in names.values()])
+             .select("workload", "replicate", by_factor))
     place = F.ceil(F.count("*") / 40).cast("int")
     limits = means.groupBy("factor", "workload").agg(*[
         F.element_at(F.array_sort(F.collect_list(r)), sign * place).alias(f"{r}_{end}")
