@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vintra.functions.columns import text_uniform
-from vintra.operators.forest import SCREENING, ForestSpec, fit_forest
-from vintra.operators.features import dense_vectors
+from vintra.operators.deep_forest import DeepForest
+from vintra.operators.forest import SCREENING, ForestSpec
 from vintra.operators.linear import fit_linear
 from vintra.operators.running import sums_before
 from vintra.operators.samples import graded_samples
@@ -42,21 +42,18 @@ def permutation_importances(wine: DataFrame, spec: ForestSpec = SCREENING) -> Da
     """
     split = random_split(graded_samples(wine)).select("sample_id", *MEASUREMENTS, LABEL, "split").checkpoint()
     train, test = split.where("split = 'train'").drop("split"), split.where("split = 'test'").drop("split")
-    forest, net = fit_forest(train, spec), fit_linear(train, ELASTIC_NET)
-
-    def with_errors(rows: DataFrame, prefix: str) -> DataFrame:
-        """Squared errors of both models."""
-        scored = forest.transform(dense_vectors(rows, MEASUREMENTS))
-        predictions = {"forest": F.col(forest.getPredictionCol()), "elastic_net": net.prediction()}
-        return scored.select(*rows.columns, *[((predictions[m] - F.col(LABEL)) ** 2).alias(prefix + m) for m in MODELS])
-
-    base = with_errors(test, "base_").checkpoint()
+    net = fit_linear(train, ELASTIC_NET)
+    # The unchanged rows have no measurement.
+    asked = test.withColumn("measurement", F.lit(None).cast("string")).unionByName(scrambled(test))
+    errors = [((p - F.col(LABEL)) ** 2).alias(m) for m, p in zip(MODELS, (F.col("prediction"), net.prediction()))]
+    scored = DeepForest(train, spec, predict_rows=asked).predictions().select("sample_id", "measurement", *errors).checkpoint()
+    base = scored.where("measurement IS NULL").select("sample_id", *[F.col(m).alias(f"base_{m}") for m in MODELS])
     means = base.agg(*[F.avg(f"base_{m}").alias(m) for m in MODELS]).first()
     # Differences of single rows: where no prediction changes, their mean is exactly 0.
-    growth = [F.avg(F.col(f"new_{m}") - F.col(f"base_{m}")).alias(m) for m in MODELS]
+    growth = [F.avg(F.col(m) - F.col(f"base_{m}")).alias(m) for m in MODELS]
     by_model = F.inline(F.array(*[F.struct(F.lit(m).alias("model"), F.lit(means[m]).cast("double").alias("_mean"),
                                            F.col(m).alias("_growth")) for m in MODELS]))
     errors = F.sqrt("_mean").alias("base_rmse"), F.sqrt(F.greatest(F.col("_mean") + F.col("_growth"), F.lit(0.0))).alias("scrambled_rmse")
-    return (with_errors(scrambled(base), "new_").groupBy("measurement").agg(*growth).select("measurement", by_model)
+    return (scored.where("measurement IS NOT NULL").join(base, "sample_id").groupBy("measurement").agg(*growth).select("measurement", by_model)
             .select("model", "measurement", *errors)
             .withColumn("importance", F.col("scrambled_rmse") - F.col("base_rmse")))
