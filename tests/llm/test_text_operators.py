@@ -326,6 +326,20 @@ def test_search_finds_the_best(spark, documents, texts, monkeypatch, broadcast_b
         assert found[q] == [(i, round(-s, 4)) for s, i in sorted(scores)[:4]]
 
 
+def test_search_starts_from_the_best_of_earlier_shards(spark, documents, monkeypatch):
+    def found():
+        rows = ranked_search.search(documents.repartition(12), queries, top=2).orderBy("query_id", "rank").collect()
+        return [(r["query_id"], r["rank"], r["doc_id"], round(r["score"], 5)) for r in rows]
+
+    queries, made, search_shards = documents.where("doc_id % 5 = 0"), [], ranked_search.search_shards
+    whole = found()
+    monkeypatch.setattr(ranked_search, "WIDER", 3)
+    monkeypatch.setattr(ranked_search, "search_shards", lambda *given: made.append(search_shards(*given)) or made[-1])
+    assert found() == whole
+    rows = [m.count() for m in made]  # 12 shards could give 12 times as many rows as are wanted
+    assert len(rows) == 3 and sum(rows) < 6 * len(whole)
+
+
 def test_line_model_on_held_out_documents(spark):
     rng = random.Random(2)
     rows = []
